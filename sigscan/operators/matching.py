@@ -28,7 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sigscan.functions import ascii_fold, hex_lower, utf8_lossy
+from sigscan.functions import hex_lower, utf8_lossy
+from sigscan.functions.bytes import LOWER_ASCII as LOWER
+from sigscan.functions.bytes import UPPER_ASCII as UPPER
 
 # Needle rules are compiled into the scan, so their number is bounded.
 MAX_NEEDLE_RULES = 200_000
@@ -72,24 +74,35 @@ class CompiledNeedles:
         return h.hexdigest()
 
     def evidence_literals(self) -> Column:
-        """Array literal of one evidence struct per rule, indexed by position + 1."""
+        """Array literal of one evidence struct per rule, indexed by position + 1.
+
+        Built as one SQL expression: thousands of separate column objects would make
+        plan construction, not execution, the slowest part of a scan.
+        """
         items = []
         for r in self.rules:
             detail = r.needle.hex() if r.type == "pattern" else r.needle.decode("utf-8", "replace")
+            folded = "CAST(NULL AS BOOLEAN)" if r.type != "heuristic" else ("true" if r.folded else "false")
+            score = "CAST(NULL AS BIGINT)" if r.score is None else f"CAST({int(r.score)} AS BIGINT)"
             items.append(
-                F.struct(
-                    F.lit(r.feed_no).alias("feed_no"),
-                    F.lit(TYPE_ORDER[r.type]).alias("type_order"),
-                    F.lit(r.rule_index).cast("int").alias("rule_index"),
-                    F.lit(r.type).alias("type"),
-                    F.lit(r.name).cast("string").alias("name"),
-                    F.lit(r.threat_level).cast("string").alias("threat_level"),
-                    F.lit(detail).alias("detail"),
-                    F.lit(r.score).cast("long").alias("score"),
-                    F.lit(r.folded if r.type == "heuristic" else None).cast("boolean").alias("folded"),
-                )
+                "named_struct("
+                f"'feed_no', {r.feed_no}, 'type_order', {TYPE_ORDER[r.type]}, "
+                f"'rule_index', CAST({int(r.rule_index)} AS INT), 'type', {_sql_text(r.type)}, "
+                f"'name', {_sql_text(r.name)}, 'threat_level', {_sql_text(r.threat_level)}, "
+                f"'detail', {_sql_text(detail)}, 'score', {score}, 'folded', {folded})"
             )
-        return F.array(*items)
+        return F.expr(f"array({', '.join(items)})")
+
+
+def _sql_text(value: str | None) -> str:
+    """A SQL string literal for any text, written as UTF-8 bytes so nothing needs escaping."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return f"decode(X'{value.encode('utf-8').hex()}', 'UTF-8')"
+
+
+def _sql_bytes(value: bytes) -> str:
+    return f"X'{value.hex()}'"
 
 
 def compile_needles(needle_rules: DataFrame, feed_paths: list[str]) -> CompiledNeedles:
@@ -122,15 +135,19 @@ def compile_needles(needle_rules: DataFrame, feed_paths: list[str]) -> CompiledN
     return CompiledNeedles(tuple(rules))
 
 
-def _expr_hits(content: Column, compiled: CompiledNeedles) -> Column:
-    folded = ascii_fold(content) if any(r.folded for r in compiled.rules) else None
+def _expr_hits(content_col: str, compiled: CompiledNeedles) -> Column:
+    """``contains`` per rule, as one SQL expression over ``content_col``."""
+    c = f"`{content_col}`"
+    if not compiled.rules:
+        return F.expr(f"CASE WHEN {c} IS NOT NULL THEN CAST(array() AS ARRAY<INT>) END")
+    folded = (
+        f"encode(translate(decode({c}, 'ISO-8859-1'), '{UPPER}', '{LOWER}'), 'ISO-8859-1')"
+    )
     hits = [
-        F.when(F.contains(folded if r.folded else content, F.lit(bytearray(r.needle))), F.lit(i))
+        f"CASE WHEN contains({folded if r.folded else c}, {_sql_bytes(r.needle)}) THEN {i} END"
         for i, r in enumerate(compiled.rules)
     ]
-    if not hits:
-        return F.when(content.isNotNull(), F.array().cast("array<int>"))
-    return F.when(content.isNotNull(), F.array_compact(F.array(*hits)))
+    return F.expr(f"CASE WHEN {c} IS NOT NULL THEN array_compact(array({', '.join(hits)})) END")
 
 
 # Automata are built once per Python worker and rule set.
@@ -235,7 +252,7 @@ def with_needle_hits(
     """
     method = choose_method(compiled, method)
     if method == "expr":
-        return df.withColumn("_hits", _expr_hits(F.col(content_col), compiled)).drop(content_col)
+        return df.withColumn("_hits", _expr_hits(content_col, compiled)).drop(content_col)
     spark = df.sparkSession
     needles = [(r.needle, r.folded) for r in compiled.rules]
     bc = spark.sparkContext.broadcast(needles)

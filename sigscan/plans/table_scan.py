@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigscan.functions import clean_host
+from sigscan.functions import byte_length, clean_host
+from sigscan.operators import matching
 from sigscan.operators import scan as scan_ops
 from sigscan.sources.objects import version_order
 from sigscan.sources.rules import RuleSet
@@ -53,16 +54,18 @@ def scan_deliveries(
     return scan_ops.scan(objects, rules, cap=cap, method=method)
 
 
-def current_results(delivery_results: DataFrame) -> DataFrame:
+def current_results(delivery_results: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keep the result of each path's current version (see ``version_order``).
 
+    ``keys`` defaults to ``["path"]``; a multi-feed scan uses ``["path", "feed_path"]``.
     Copies of one delivery carry identical results, so whichever copy wins is right.
     """
-    rest = [c for c in delivery_results.columns if c != "path"]
+    keys = keys or ["path"]
+    rest = [c for c in delivery_results.columns if c not in keys]
     return (
-        delivery_results.groupBy("path")
+        delivery_results.groupBy(*keys)
         .agg(F.max_by(F.struct(*rest), version_order()).alias("r"))
-        .select("path", "r.*")
+        .select(*keys, "r.*")
     )
 
 
@@ -99,3 +102,54 @@ def skipped_and_errors(results: DataFrame) -> DataFrame:
         F.when(F.col("status") == "skipped", "skipped").otherwise("error").alias("kind"),
         F.col("message").alias("reason"),
     )
+
+
+def fingerprints(scan_objects: DataFrame, cap: int = scan_ops.DEFAULT_CAP) -> DataFrame:
+    """MD5 and SHA-256 of the current version of each scanned path.
+
+    Digests are computed on every delivery where it is read, then reduced by path; no
+    content crosses a shuffle.
+    """
+    size = F.coalesce(byte_length("content"), F.col("size_bytes").cast("long"))
+    within = F.col("content").isNotNull() & (size <= cap)
+    d = scan_objects.select(
+        "object_id",
+        "path",
+        "mtime",
+        "ingested_at",
+        F.when(within, F.md5("content")).alias("md5"),
+        F.when(within, F.sha2("content", 256)).alias("sha256"),
+    )
+    return current_results(d).filter(F.col("md5").isNotNull()).select("path", "md5", "sha256")
+
+
+def segment_hits(objects: DataFrame, rules: RuleSet, segment_size: int, method: str = "auto") -> DataFrame:
+    """Pattern and heuristic hits found over overlapping segments of each object.
+
+    ``objects``: ``path`` and ``content``. Each object is cut into segments of
+    ``segment_size`` bytes plus an overlap of the longest needle minus one, the
+    segments are spread over tasks, matched, and hits are reduced to one row per
+    path, rule type and rule index. The rows do not depend on the segment size.
+    """
+    feeds_ = sorted(r.feed_path for r in rules.thresholds.collect())
+    compiled = matching.compile_needles(rules.needle_rules, feeds_)
+    longest = max((len(r.needle) for r in compiled.rules), default=0)
+    segs = matching.segments(objects.select("path", "content"), "content", segment_size, max(longest - 1, 0))
+    spread = segs.repartition(F.col("path"), F.col("_offset"))
+    hits = matching.with_needle_hits(spread, "content", compiled, method)
+    long_form = matching.needle_hits_long(hits, compiled, ["path"])
+    return long_form.select("path", "type", "rule_index").distinct()
+
+
+def worst_per_key(results: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the infected or suspicious verdict to keep when a key was scanned twice.
+
+    Infected outranks suspicious; among equal verdicts the higher score is kept.
+    """
+    flagged = results.filter(F.col("status").isin("infected", "suspicious"))
+    rank = F.struct((F.col("status") == "infected").alias("infected"), F.col("heuristic_score"))
+    return (
+        flagged.groupBy(*keys)
+        .agg(F.max_by(F.struct("status", "heuristic_score"), rank).alias("r"))
+        .select(*keys, "r.status", "r.heuristic_score")
+    )
