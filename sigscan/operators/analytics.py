@@ -178,3 +178,49 @@ def bulk_hash_lookup(scan_objects: DataFrame, digest_rules: DataFrame) -> DataFr
     )
     rules = digest_rules.select("feed_path", "algorithm", "digest", "name")
     return probes.join(rules, ["algorithm", "digest"]).select("object_id", "feed_path", "algorithm", "digest", "name")
+
+
+# Reference SQL (DuckDB) for the analytics that need no scan.
+ORPHAN_RESULTS_SQL = """
+SELECT result_id, path, scanned_at FROM prior_results
+WHERE path NOT IN (SELECT path FROM scan_objects)
+"""
+
+LATE_DELIVERIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scan_objects)
+SELECT lower(trim(host)) AS host, count(*) AS deliveries,
+       CAST(count(*) FILTER (WHERE mtime IS NOT NULL
+                               AND epoch_us(ingested_at) - epoch_us(mtime) > 86400000000) AS BIGINT) AS late,
+       max(epoch_us(ingested_at) - epoch_us(mtime)) / 3600000000.0 AS max_lag_hours
+FROM d GROUP BY 1
+"""
+
+DUPLICATE_CONTENT_GROUPS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scan_objects),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY path
+    ORDER BY mtime IS NOT NULL DESC, mtime DESC, ingested_at DESC, object_id DESC) AS rn
+  FROM d)
+SELECT sha256(content) AS sha256, count(*) AS paths, count(DISTINCT lower(trim(host))) AS hosts,
+       max(octet_length(content)) AS bytes
+FROM r WHERE rn = 1 AND content IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+BULK_HASH_LOOKUP_SQL = """
+WITH v AS (
+  SELECT feed_path, algorithm, lower(digest) AS digest, name, seq
+  FROM digest_rules
+  WHERE ((algorithm = 'md5' AND regexp_full_match(digest, '[0-9A-Fa-f]{32}'))
+      OR (algorithm = 'sha256' AND regexp_full_match(digest, '[0-9A-Fa-f]{64}')))
+    AND name IS NOT NULL AND name <> ''),
+rules AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_path, algorithm, digest ORDER BY seq DESC) AS rn FROM v)
+  WHERE rn = 1),
+o AS (SELECT DISTINCT object_id, md5(content) AS md5, sha256(content) AS sha256
+      FROM scan_objects WHERE content IS NOT NULL)
+SELECT o.object_id, r.feed_path, r.algorithm, r.digest, r.name
+FROM o JOIN rules r
+  ON (r.algorithm = 'md5' AND r.digest = o.md5) OR (r.algorithm = 'sha256' AND r.digest = o.sha256)
+"""

@@ -153,3 +153,17 @@ def worst_per_key(results: DataFrame, keys: list[str]) -> DataFrame:
         .agg(F.max_by(F.struct("status", "heuristic_score"), rank).alias("r"))
         .select(*keys, "r.status", "r.heuristic_score")
     )
+
+
+# Reference SQL (DuckDB): digests of each scanned current object.
+FINGERPRINT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scan_objects),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY path
+    ORDER BY mtime IS NOT NULL DESC, mtime DESC, ingested_at DESC, object_id DESC) AS rn
+  FROM d)
+SELECT path, md5(content) AS md5, sha256(content) AS sha256
+FROM r
+WHERE rn = 1 AND content IS NOT NULL AND octet_length(content) <= 104857600
+"""

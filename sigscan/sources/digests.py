@@ -62,3 +62,26 @@ def write_digest_list(digest_rules: DataFrame, rules_path: str, quarantine_path:
     """Write the cleaned rule table and the quarantined rows as Parquet, replacing both."""
     ingest_digest_list(digest_rules).write.mode("overwrite").parquet(rules_path)
     quarantine_digest_rows(digest_rules).write.mode("overwrite").parquet(quarantine_path)
+
+
+# Reference SQL (DuckDB) for the bulk digest list.
+INGEST_DIGEST_LIST_SQL = """
+WITH v AS (
+  SELECT feed_path, algorithm, lower(digest) AS digest, name,
+         coalesce(threat_level, 'high') AS threat_level, coalesce(description, '') AS description, seq
+  FROM digest_rules
+  WHERE ((algorithm = 'md5' AND regexp_full_match(digest, '[0-9A-Fa-f]{32}'))
+      OR (algorithm = 'sha256' AND regexp_full_match(digest, '[0-9A-Fa-f]{64}')))
+    AND name IS NOT NULL AND name <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY feed_path, algorithm, digest ORDER BY seq DESC) AS rn FROM v)
+SELECT feed_path, algorithm, digest, name, threat_level, description, seq FROM r WHERE rn = 1
+"""
+
+QUARANTINE_DIGEST_ROWS_SQL = """
+SELECT seq, algorithm, digest, 'rejected' AS reason
+FROM digest_rules
+WHERE algorithm IN ('md5', 'sha256')
+  AND (NOT ((algorithm = 'md5' AND regexp_full_match(digest, '[0-9A-Fa-f]{32}'))
+         OR (algorithm = 'sha256' AND regexp_full_match(digest, '[0-9A-Fa-f]{64}')))
+       OR name IS NULL OR name = '')
+"""

@@ -101,3 +101,36 @@ def scan_errors(objects: DataFrame, cap: int, fallback: str) -> DataFrame:
 def text_objects(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
     """Objects from a text column: content is its UTF-8 bytes; null text gives no content."""
     return df.select(*keys, utf8_bytes(text_col).alias("content"))
+
+
+# Reference SQL (DuckDB) for the object-table queries, used by the tests as an
+# independent statement of what each returns.
+LATEST_OBJECT_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scan_objects),
+v AS (SELECT path, count(DISTINCT object_id) AS versions FROM d GROUP BY path),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY path
+    ORDER BY mtime IS NOT NULL DESC, mtime DESC, ingested_at DESC, object_id DESC) AS rn
+  FROM d)
+SELECT r.path, object_id, lower(trim(host)) AS host, source, size_bytes, content, read_error,
+       mtime, ingested_at, v.versions
+FROM r JOIN v USING (path) WHERE rn = 1
+"""
+
+READ_OBJECTS_SQL = (
+    "WITH cur AS (" + LATEST_OBJECT_VERSIONS_SQL + ") "
+    "SELECT path, content, coalesce(octet_length(content), size_bytes) AS size_bytes FROM cur"
+)
+
+SKIP_OVERSIZE_SQL = (
+    "WITH r AS (" + READ_OBJECTS_SQL + ") "
+    "SELECT path, size_bytes, 'File is larger than max_file_size_bytes=104857600' AS message "
+    "FROM r WHERE size_bytes > 104857600"
+)
+
+SCAN_ERRORS_SQL = (
+    "WITH cur AS (" + LATEST_OBJECT_VERSIONS_SQL + ") "
+    "SELECT path, coalesce(read_error, 'object content could not be read') AS message FROM cur "
+    "WHERE content IS NULL AND (size_bytes IS NULL OR size_bytes <= 104857600)"
+)
