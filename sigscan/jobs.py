@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigscan.operators import analytics, lifecycle
+from sigscan.operators import analytics, lifecycle, tree
 from sigscan.operators import scan as scan_ops
-from sigscan.plans import table_scan
+from sigscan.plans import reports, table_scan
+from sigscan.session import checkpoint_root
 from sigscan.session import table
 from sigscan.sources import digests, feeds, objects, rules
 
@@ -309,3 +310,95 @@ def incremental_rescan_selection(spark: SparkSession, tables_dir: str) -> DataFr
     meta = lifecycle.current_meta(_objects(spark, tables_dir))
     return lifecycle.rescan_selection(meta, table(spark, tables_dir, "prior_results"), version[0] if version else None)
 
+
+
+# ---------------------------------------------------------------- requests and trees
+
+
+def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tree.entries(table(spark, tables_dir, "tree_entries"))
+
+
+def _targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "scan_targets")
+
+
+def validate_scan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds")).select("feed_path")
+    return tree.validate_requests(_targets(spark, tables_dir), valid).drop("target")
+
+
+def resolve_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = tree.resolve_targets(_targets(spark, tables_dir), _entries(spark, tables_dir))
+    return r.select("target_id", "target", "kind", "message")
+
+
+def _listed(spark: SparkSession, tables_dir: str, resolved: DataFrame | None = None) -> DataFrame:
+    ents = _entries(spark, tables_dir)
+    resolved = resolved if resolved is not None else tree.resolve_targets(_targets(spark, tables_dir), ents)
+    dirs = resolved.filter(F.col("kind") == "dir").select("target_id", "target")
+    return tree.list_tree(dirs, ents)
+
+
+def list_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _listed(spark, tables_dir).select(*tree.ITEM_COLUMNS)
+
+
+def _manifest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    ents = _entries(spark, tables_dir)
+    resolved = tree.resolve_targets(_targets(spark, tables_dir), ents)
+    valid_feeds = feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds")).select("feed_path")
+    requests = tree.validate_requests(_targets(spark, tables_dir), valid_feeds).filter("valid")
+    items = tree.manifest(requests, resolved, _listed(spark, tables_dir, resolved))
+    return requests, items
+
+
+def target_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _manifest(spark, tables_dir)[1].select(*tree.ITEM_COLUMNS)
+
+
+def target_manifest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests, items = _manifest(spark, tables_dir)
+    return tree.manifest_counts(requests, items)
+
+
+def walk_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tree.walk_order(_manifest(spark, tables_dir)[1]).select("target_id", "path", "walk_rank")
+
+
+def skip_symlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ents = _entries(spark, tables_dir)
+    resolved = tree.resolve_targets(_targets(spark, tables_dir), ents)
+    return tree.skipped_links(resolved, _listed(spark, tables_dir, resolved))
+
+
+def file_inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tree.inventory(table(spark, tables_dir, "tree_entries"))
+
+
+# ---------------------------------------------------------------- runs and reports
+
+
+def table_scan_run(spark: SparkSession, tables_dir: str) -> reports.ScanRun:
+    """Scan the object table once with the core rules, as one audited run."""
+    header = feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds")).filter(F.col("feed_path") == CORE_FEED)
+    rows = header.select("name", "version").collect()
+    name, version = (rows[0].name, rows[0].version) if rows else (None, None)
+    return reports.ScanRun(_results(spark, tables_dir), "scan_objects", CORE_FEED, name, version)
+
+
+def _report_dir(spark: SparkSession, kind: str) -> str:
+    return f"{checkpoint_root(spark)}/sigscan-reports/{kind}"
+
+
+def scan_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = table_scan_run(spark, tables_dir)
+    return run.append_run_record(_report_dir(spark, "run-audit"))
+
+
+def scan_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_scan_run(spark, tables_dir).write_json(_report_dir(spark, "json"))
+
+
+def scan_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_scan_run(spark, tables_dir).write_text(_report_dir(spark, "text"))
