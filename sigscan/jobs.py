@@ -11,6 +11,8 @@ run would load its feed once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from sigscan.operators import analytics, lifecycle, tree
 from sigscan.operators import scan as scan_ops
 from sigscan.plans import reports, table_scan
 from sigscan.session import checkpoint_root
+from sigscan.streaming import scan_stream
 from sigscan.session import table
 from sigscan.sources import digests, feeds, objects, rules
 
@@ -402,3 +405,37 @@ def scan_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_scan_run(spark, tables_dir).write_text(_report_dir(spark, "text"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dir(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/sigscan-stream/{uuid.uuid4().hex}"
+
+
+def _delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = _objects(spark, tables_dir).schema
+    return scan_stream.delivery_stream(spark, tables_dir, schema, file_glob="scan_objects.parquet")
+
+
+def streaming_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark)
+    results = scan_stream.ResultsTable(f"{base}/results")
+    query = scan_stream.start_results_stream(
+        _delivery_stream(spark, tables_dir), core_rule_set(spark, tables_dir), results, f"{base}/checkpoint", CAP
+    )
+    query.processAllAvailable()
+    query.stop()
+    return scan_stream.results_view(results, spark)
+
+
+def streaming_findings_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark)
+    log = scan_stream.FindingsLog(f"{base}/findings")
+    query = scan_stream.start_findings_stream(
+        _delivery_stream(spark, tables_dir), core_rule_set(spark, tables_dir), log, f"{base}/checkpoint", CAP
+    )
+    query.processAllAvailable()
+    query.stop()
+    return spark.read.parquet(log.path)
