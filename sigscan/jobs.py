@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sigscan.operators import analytics, lifecycle, tree
 from sigscan.operators import scan as scan_ops
-from sigscan.plans import reports, table_scan
+from sigscan.plans import file_scan, reports, table_scan
 from sigscan.session import checkpoint_root
 from sigscan.streaming import scan_stream
 from sigscan.session import table
@@ -439,3 +439,13 @@ def streaming_findings_append(spark: SparkSession, tables_dir: str) -> DataFrame
     query.processAllAvailable()
     query.stop()
     return spark.read.parquet(log.path)
+
+
+def scan_file_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan each valid request's target path on the file system every executor sees."""
+    rule_feeds = table(spark, tables_dir, "rule_feeds")
+    valid_feeds = feeds.load_rule_feed(rule_feeds).select("feed_path")
+    requests = tree.validate_requests(_targets(spark, tables_dir), valid_feeds).join(
+        _targets(spark, tables_dir).select("target_id", "feed_path"), "target_id"
+    )
+    return file_scan.scan_requests(requests, all_feed_rule_set(spark, tables_dir))
