@@ -197,11 +197,12 @@ def _optional_string_checks(prefix: Column, names: list[str]) -> list[Column]:
     return out
 
 
-def violations_by_delivery(nodes: DataFrame) -> DataFrame:
+def violations_by_delivery(nodes: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Every format violation of each delivery: ``feed_id, field, problem``.
 
     One row per delivery and offending field; several problems of one field are joined
     with ``; ``. A body that is not one JSON object gives only the root row ``$``.
+    ``entries`` may pass in ``_entries(nodes)`` when it is already computed.
     """
     root = nodes.filter(F.col("path") == "$").select("feed_id", F.col("kind").alias("root_kind"))
     bad_root = root.filter(F.col("root_kind") != "object").select(
@@ -232,7 +233,7 @@ def violations_by_delivery(nodes: DataFrame) -> DataFrame:
         ).alias("v"),
     )
 
-    e = _entries(n)
+    e = (entries if entries is not None else _entries(nodes)).join(ok, "feed_id", "left_semi")
     entry = F.col("entry")
     is_hash = F.col("group").startswith("hashes.")
     is_rule = ~is_hash
@@ -287,26 +288,28 @@ def validate_rules(rule_feeds: DataFrame) -> DataFrame:
 class ValidFeeds:
     """Node rows of the valid current feeds, parsed once and shared by the loaders.
 
-    The parsed nodes and the violation rows are checkpointed to the session's
-    checkpoint folder, so every loader reads them instead of parsing the bodies again,
-    and a lost executor does not send the job back to the raw feeds.
+    The parsed nodes, the per-entry fields and the violation rows are checkpointed to
+    the session's checkpoint folder, so every loader reads them instead of parsing the
+    bodies again, and a lost executor does not send the job back to the raw feeds.
     """
 
     def __init__(self, rule_feeds: DataFrame, feed_paths: list[str] | None = None):
         cur = current_deliveries(rule_feeds)
         if feed_paths is not None:
             cur = cur.filter(F.col("feed_path").isin(feed_paths))
-        cur = cur.select("feed_id", "feed_path", "received_at", "body").checkpoint()
+        self.deliveries = cur.select("feed_id", "feed_path", "received_at")
         nodes = feed_nodes(cur).checkpoint()
-        self.deliveries = cur.drop("body")
+        entries = _entries(nodes).checkpoint()
         self.violations = (
-            violations_by_delivery(nodes)
-            .join(self.deliveries.select("feed_id", "feed_path"), "feed_id")
+            violations_by_delivery(nodes, entries)
+            .join(F.broadcast(self.deliveries.select("feed_id", "feed_path")), "feed_id")
             .checkpoint()
         )
         bad = self.violations.select("feed_id").distinct()
-        self.feeds = self.deliveries.join(bad, "feed_id", "left_anti")
-        self.nodes = nodes.join(self.feeds.select("feed_id"), "feed_id", "left_semi")
+        self.feeds = self.deliveries.join(F.broadcast(bad), "feed_id", "left_anti").checkpoint()
+        ok = F.broadcast(self.feeds.select("feed_id", "feed_path"))
+        self.nodes = nodes.join(ok.select("feed_id"), "feed_id", "left_semi")
+        self.entries = entries.join(ok, "feed_id")
 
     def require(self, feed_paths: list[str]) -> None:
         """Raise ``FeedError`` unless each named feed has a valid current delivery."""
@@ -341,7 +344,7 @@ class ValidFeeds:
         )
 
     def _entries(self) -> DataFrame:
-        return _entries(self.nodes).join(self.feeds.select("feed_id", "feed_path"), "feed_id")
+        return self.entries
 
     def hash_rules(self) -> DataFrame:
         e = self._entries().filter(F.col("group").startswith("hashes."))
