@@ -39,11 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder; create a local one only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Use the session's checkpoint folder; create a local one only when none is set.
+
+    ``spark.checkpoint.dir`` is fixed once the session exists, so a session started
+    without it gets a fresh local folder on its context instead (for local runs only).
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="sigscan-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
