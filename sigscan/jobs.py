@@ -5,8 +5,8 @@ tree_entries, scan_targets, rule_feeds, digest_rules, prior_results, and optiona
 pages and conversations. Each job reads whole tables and returns a DataFrame; nothing
 is collected except bounded rule metadata.
 
-Rule sets are loaded once per session and folder and reused by later jobs, as a scan
-run would load its feed once.
+Rule feeds are parsed once per session and folder, and rule sets loaded once, then
+reused by later jobs, as a long-running scan service would load its feeds once.
 """
 
 from __future__ import annotations
@@ -19,32 +19,44 @@ from pyspark.sql import functions as F
 from sigscan.operators import analytics, lifecycle, tree
 from sigscan.operators import scan as scan_ops
 from sigscan.plans import file_scan, reports, table_scan
-from sigscan.session import checkpoint_root
+from sigscan.session import checkpoint_root, table
 from sigscan.streaming import scan_stream
-from sigscan.session import table
 from sigscan.sources import digests, feeds, objects, rules
 
 CAP = scan_ops.DEFAULT_CAP
 CORE_FEED = rules.CORE_FEED
 
 _RULE_SETS: dict[tuple, rules.RuleSet] = {}
+_FEEDS: dict[tuple, feeds.ValidFeeds] = {}
+
+
+def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
+    return (id(spark), spark.sparkContext.applicationId, tables_dir, *rest)
+
+
+def parsed_feeds(spark: SparkSession, tables_dir: str) -> feeds.ValidFeeds:
+    """Every current feed delivery, parsed and validated once per session and folder."""
+    key = _key(spark, tables_dir)
+    if key not in _FEEDS:
+        _FEEDS[key] = feeds.ValidFeeds(table(spark, tables_dir, "rule_feeds"))
+    return _FEEDS[key]
 
 
 def core_rule_set(spark: SparkSession, tables_dir: str, feed_path: str = CORE_FEED) -> rules.RuleSet:
     """The core feed plus its bulk digest list, validated and materialised once."""
-    key = (id(spark), spark.sparkContext.applicationId, tables_dir, feed_path)
+    key = _key(spark, tables_dir, feed_path)
     if key not in _RULE_SETS:
         _RULE_SETS[key] = rules.load_core_rule_set(
-            table(spark, tables_dir, "rule_feeds"), table(spark, tables_dir, "digest_rules"), feed_path
+            parsed_feeds(spark, tables_dir), table(spark, tables_dir, "digest_rules"), feed_path
         )
     return _RULE_SETS[key]
 
 
 def all_feed_rule_set(spark: SparkSession, tables_dir: str) -> rules.RuleSet:
     """Every valid feed's own rules (no bulk list), materialised once."""
-    key = (id(spark), spark.sparkContext.applicationId, tables_dir, "*")
+    key = _key(spark, tables_dir, "*")
     if key not in _RULE_SETS:
-        _RULE_SETS[key] = rules.load_feed_rules(table(spark, tables_dir, "rule_feeds"))
+        _RULE_SETS[key] = rules.load_feed_rules(parsed_feeds(spark, tables_dir))
     return _RULE_SETS[key]
 
 
@@ -72,31 +84,31 @@ def _evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.validate_rules(table(spark, tables_dir, "rule_feeds"))
+    return parsed_feeds(spark, tables_dir).violations.select("feed_path", "field", "problem")
 
 
 def load_rule_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds"))
+    return feeds.load_rule_feed(parsed_feeds(spark, tables_dir))
 
 
 def load_hash_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.load_hash_rules(table(spark, tables_dir, "rule_feeds"))
+    return feeds.load_hash_rules(parsed_feeds(spark, tables_dir))
 
 
 def load_pattern_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.load_pattern_rules(table(spark, tables_dir, "rule_feeds"))
+    return feeds.load_pattern_rules(parsed_feeds(spark, tables_dir))
 
 
 def load_heuristic_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.load_heuristic_rules(table(spark, tables_dir, "rule_feeds"))
+    return feeds.load_heuristic_rules(parsed_feeds(spark, tables_dir))
 
 
 def max_needle_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.max_needle_length(table(spark, tables_dir, "rule_feeds"))
+    return feeds.max_needle_length(parsed_feeds(spark, tables_dir))
 
 
 def feed_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.feed_rule_counts(table(spark, tables_dir, "rule_feeds"))
+    return feeds.feed_rule_counts(parsed_feeds(spark, tables_dir))
 
 
 def feed_delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +266,11 @@ def bulk_hash_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
+def needle_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules of each valid feed that always hit together (equal needle, same case handling)."""
+    return analytics.needle_collisions(all_feed_rule_set(spark, tables_dir).needle_rules)
+
+
 def rule_hit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.rule_hit_stats(_evidence(spark, tables_dir))
 
@@ -303,12 +320,20 @@ def rescan_on_feed_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge a full scan into a stored results table and write that table in place.
+
+    The stored table starts as the latest earlier result of each path, written below
+    the checkpoint folder (input tables are never written), and is then replaced by
+    the merge.
+    """
+    table_path = f"{checkpoint_root(spark)}/sigscan-results/{uuid.uuid4().hex}"
     stored = lifecycle.latest_prior(table(spark, tables_dir, "prior_results"))
-    return lifecycle.merge_results(_results(spark, tables_dir), stored)
+    stored.select("path", "status", "threat_level", "heuristic_score").write.parquet(table_path)
+    return lifecycle.write_merged_results(_results(spark, tables_dir), table_path, spark.read.parquet(table_path))
 
 
 def incremental_rescan_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    header = feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds")).filter(F.col("feed_path") == CORE_FEED)
+    header = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).filter(F.col("feed_path") == CORE_FEED)
     version = [r.version for r in header.select("version").collect()]
     meta = lifecycle.current_meta(_objects(spark, tables_dir))
     return lifecycle.rescan_selection(meta, table(spark, tables_dir, "prior_results"), version[0] if version else None)
@@ -327,7 +352,7 @@ def _targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_scan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds")).select("feed_path")
+    valid = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).select("feed_path")
     return tree.validate_requests(_targets(spark, tables_dir), valid).drop("target")
 
 
@@ -350,7 +375,7 @@ def list_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _manifest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     ents = _entries(spark, tables_dir)
     resolved = tree.resolve_targets(_targets(spark, tables_dir), ents)
-    valid_feeds = feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds")).select("feed_path")
+    valid_feeds = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).select("feed_path")
     requests = tree.validate_requests(_targets(spark, tables_dir), valid_feeds).filter("valid")
     items = tree.manifest(requests, resolved, _listed(spark, tables_dir, resolved))
     return requests, items
@@ -384,7 +409,7 @@ def file_inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_scan_run(spark: SparkSession, tables_dir: str) -> reports.ScanRun:
     """Scan the object table once with the core rules, as one audited run."""
-    header = feeds.load_rule_feed(table(spark, tables_dir, "rule_feeds")).filter(F.col("feed_path") == CORE_FEED)
+    header = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).filter(F.col("feed_path") == CORE_FEED)
     rows = header.select("name", "version").collect()
     name, version = (rows[0].name, rows[0].version) if rows else (None, None)
     return reports.ScanRun(_results(spark, tables_dir), "scan_objects", CORE_FEED, name, version)
@@ -443,8 +468,7 @@ def streaming_findings_append(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def scan_file_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan each valid request's target path on the file system every executor sees."""
-    rule_feeds = table(spark, tables_dir, "rule_feeds")
-    valid_feeds = feeds.load_rule_feed(rule_feeds).select("feed_path")
+    valid_feeds = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).select("feed_path")
     requests = tree.validate_requests(_targets(spark, tables_dir), valid_feeds).join(
         _targets(spark, tables_dir).select("target_id", "feed_path"), "target_id"
     )

@@ -224,3 +224,27 @@ SELECT o.object_id, r.feed_path, r.algorithm, r.digest, r.name
 FROM o JOIN rules r
   ON (r.algorithm = 'md5' AND r.digest = o.md5) OR (r.algorithm = 'sha256' AND r.digest = o.sha256)
 """
+
+
+def needle_collisions(needle_rules: DataFrame) -> DataFrame:
+    """Needle rules of one feed that always hit together, so their hits double-count.
+
+    Two rules hit exactly the same objects when their stored needles are equal and
+    both match against the same view of the content (raw bytes, or ASCII-folded for
+    case-insensitive heuristics). One row per such rule: feed_path, type, rule_index,
+    name, needle as lowercase hex, and ``shared_by``, the number of rules of the feed
+    with that needle and view. Groups are counted by aggregation (partial on the map
+    side) and joined back, so one very common needle is never a single task's list.
+    """
+    folded = (F.col("type") == "heuristic") & (F.col("case_sensitive") == F.lit(False))
+    keyed = needle_rules.select(
+        "feed_path", "type", "rule_index", "name", "needle", F.coalesce(folded, F.lit(False)).alias("folded")
+    )
+    shared = (
+        keyed.groupBy("feed_path", "needle", "folded")
+        .agg(F.count("*").alias("shared_by"))
+        .filter(F.col("shared_by") >= 2)
+    )
+    return keyed.join(shared, ["feed_path", "needle", "folded"]).select(
+        "feed_path", "type", "rule_index", "name", F.lower(F.hex("needle")).alias("needle_hex"), "shared_by"
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigscan.functions import byte_length, label_for_rank, oversize_message, threat_rank
-from sigscan.operators.joins import broadcast_if_bounded
+from sigscan.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 from sigscan.operators.matching import (
     CompiledNeedles,
     compile_needles,
@@ -142,7 +142,12 @@ def scan(
     hits = with_needle_hits(prepared, "_content", compiled, method, memo_col="sha256")
 
     for algorithm in ("sha256", "md5"):
-        index = broadcast_if_bounded(_hash_index(rules, feed_no, algorithm))
+        index = _hash_index(rules, feed_no, algorithm)
+        # An index has at most one row per hash rule, so a known rule count bounds it.
+        if rules.hash_rule_count is not None and rules.hash_rule_count <= BROADCAST_MAX_ROWS:
+            index = F.broadcast(index)
+        elif rules.hash_rule_count is None:
+            index = broadcast_if_bounded(index)
         hits = hits.join(index, F.col(algorithm) == F.col(f"_{algorithm}_digest"), "left").drop(
             f"_{algorithm}_digest"
         )

@@ -22,10 +22,12 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigscan.functions import ascii_fold
+from sigscan.operators.joins import broadcast_if_bounded
 
 DEFAULT_FEED_NAME = "sigscan rules"
 DEFAULT_FEED_VERSION = "1.0"
@@ -288,29 +290,36 @@ def validate_rules(rule_feeds: DataFrame) -> DataFrame:
 class ValidFeeds:
     """Node rows of the valid current feeds, parsed once and shared by the loaders.
 
-    The parsed nodes, the per-entry fields and the violation rows are checkpointed to
-    the session's checkpoint folder, so every loader reads them instead of parsing the
-    bodies again, and a lost executor does not send the job back to the raw feeds.
+    The parsed nodes, the per-entry fields, the violation rows and the valid feeds are
+    persisted (memory, then disk), so every loader reads them instead of parsing the
+    bodies again. Their lineage is one read and one parse, so a block lost with an
+    executor is simply recomputed; no lineage needs cutting here.
     """
 
     def __init__(self, rule_feeds: DataFrame, feed_paths: list[str] | None = None):
         cur = current_deliveries(rule_feeds)
         if feed_paths is not None:
             cur = cur.filter(F.col("feed_path").isin(feed_paths))
-        self.deliveries = cur.select("feed_id", "feed_path", "received_at")
-        nodes = feed_nodes(cur).checkpoint()
-        entries = _entries(nodes).checkpoint()
+        self.deliveries = cur.select("feed_id", "feed_path", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
+        nodes = feed_nodes(cur).persist(StorageLevel.MEMORY_AND_DISK)
+        entries = _entries(nodes).persist(StorageLevel.MEMORY_AND_DISK)
         self.violations = (
             violations_by_delivery(nodes, entries)
-            .join(F.broadcast(self.deliveries.select("feed_id", "feed_path")), "feed_id")
-            .checkpoint()
+            .join(self.deliveries.select("feed_id", "feed_path"), "feed_id")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         bad = self.violations.select("feed_id").distinct()
-        self.feeds = self.deliveries.join(F.broadcast(bad), "feed_id", "left_anti").checkpoint()
-        ok = F.broadcast(self.feeds.select("feed_id", "feed_path"))
+        self.feeds = self.deliveries.join(bad, "feed_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached = [self.deliveries, nodes, entries, self.violations, self.feeds]
+        ok = broadcast_if_bounded(self.feeds.select("feed_id", "feed_path"))
         self.nodes = nodes.join(ok.select("feed_id"), "feed_id", "left_semi")
         self.entries = entries.join(ok, "feed_id")
 
+    def unpersist(self) -> None:
+        """Release the persisted parse."""
+        for df in self._cached:
+            df.unpersist()
+
     def require(self, feed_paths: list[str]) -> None:
         """Raise ``FeedError`` unless each named feed has a valid current delivery."""
         present = {r.feed_path for r in self.deliveries.select("feed_path").collect()}
@@ -388,29 +397,34 @@ class ValidFeeds:
         )
 
 
-def load_rule_feed(rule_feeds: DataFrame) -> DataFrame:
+def valid_feeds(rule_feeds: "DataFrame | ValidFeeds") -> ValidFeeds:
+    """Parse ``rule_feeds``, or reuse it when it is already a parsed ``ValidFeeds``."""
+    return rule_feeds if isinstance(rule_feeds, ValidFeeds) else ValidFeeds(rule_feeds)
+
+
+def load_rule_feed(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:
     """Header of each valid current feed: name, version and threshold with defaults."""
-    return ValidFeeds(rule_feeds).header().drop("feed_id")
+    return valid_feeds(rule_feeds).header().drop("feed_id")
 
 
-def load_hash_rules(rule_feeds: DataFrame) -> DataFrame:
+def load_hash_rules(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:
     """One row per valid feed, algorithm and lowercase digest."""
-    return ValidFeeds(rule_feeds).hash_rules()
+    return valid_feeds(rule_feeds).hash_rules()
 
 
-def load_pattern_rules(rule_feeds: DataFrame) -> DataFrame:
+def load_pattern_rules(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:
     """Pattern rules of each valid feed in list order, needles as bytes."""
-    return ValidFeeds(rule_feeds).pattern_rules()
+    return valid_feeds(rule_feeds).pattern_rules()
 
 
-def load_heuristic_rules(rule_feeds: DataFrame) -> DataFrame:
+def load_heuristic_rules(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:
     """Heuristic rules of each valid feed; needles of case-insensitive rules are folded."""
-    return ValidFeeds(rule_feeds).heuristic_rules()
+    return valid_feeds(rule_feeds).heuristic_rules()
 
 
-def max_needle_length(rule_feeds: DataFrame) -> DataFrame:
+def max_needle_length(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:
     """Longest needle, in bytes, over each valid feed's pattern and heuristic rules."""
-    vf = ValidFeeds(rule_feeds)
+    vf = valid_feeds(rule_feeds)
     needles = vf.pattern_rules().select("feed_path", "needle").unionByName(
         vf.heuristic_rules().select("feed_path", "needle")
     )
@@ -420,9 +434,9 @@ def max_needle_length(rule_feeds: DataFrame) -> DataFrame:
     )
 
 
-def feed_rule_counts(rule_feeds: DataFrame) -> DataFrame:
+def feed_rule_counts(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:
     """Per valid feed: rules of each kind and the threshold, as a load check."""
-    vf = ValidFeeds(rule_feeds)
+    vf = valid_feeds(rule_feeds)
     hashes = vf.hash_rules().groupBy("feed_path").agg(
         F.count_if(F.col("algorithm") == "md5").alias("md5_rules"),
         F.count_if(F.col("algorithm") == "sha256").alias("sha256_rules"),

@@ -45,13 +45,16 @@ class RuleSet:
     hash_rules: DataFrame
     needle_rules: DataFrame
     thresholds: DataFrame
+    # Number of hash rules, once known; bounds every digest index built from them.
+    hash_rule_count: int | None = None
 
     def materialize(self) -> "RuleSet":
         """Compute the rules once and cut their lineage.
 
         Needle rules and thresholds come from feeds, which are small documents; their
         count is checked and they become local relations. Hash rules grow with the
-        digest lists and are checkpointed to the session's checkpoint folder instead.
+        digest lists and are checkpointed to the session's checkpoint folder instead;
+        their count is kept so scans can decide on a broadcast without counting again.
         """
         spark = self.thresholds.sparkSession
         n = self.needle_rules.count()
@@ -59,7 +62,8 @@ class RuleSet:
             raise ValueError(f"{n} needle rules exceed the limit of {MAX_NEEDLE_RULES}")
         needles = spark.createDataFrame(self.needle_rules.collect(), self.needle_rules.schema)
         thresholds = spark.createDataFrame(self.thresholds.collect(), self.thresholds.schema)
-        return RuleSet(self.hash_rules.checkpoint(), needles, thresholds)
+        hashes = self.hash_rules.checkpoint()
+        return RuleSet(hashes, needles, thresholds, hashes.count())
 
     @staticmethod
     def from_tables(
@@ -111,9 +115,9 @@ class RuleSet:
         return RuleSet(hash_rules.select(*HASH_RULE_COLUMNS), needles, thresholds)
 
 
-def load_feed_rules(rule_feeds: DataFrame) -> RuleSet:
+def load_feed_rules(rule_feeds: "DataFrame | feeds.ValidFeeds") -> RuleSet:
     """Rules of every valid current feed, each feed on its own (no bulk list)."""
-    vf = feeds.ValidFeeds(rule_feeds)
+    vf = feeds.valid_feeds(rule_feeds)
     return RuleSet.from_tables(
         vf.hash_rules(),
         vf.pattern_rules(),
@@ -122,15 +126,22 @@ def load_feed_rules(rule_feeds: DataFrame) -> RuleSet:
     ).materialize()
 
 
-def load_core_rule_set(rule_feeds: DataFrame, digest_rules: DataFrame | None, feed_path: str = CORE_FEED) -> RuleSet:
+def load_core_rule_set(
+    rule_feeds: "DataFrame | feeds.ValidFeeds", digest_rules: DataFrame | None, feed_path: str = CORE_FEED
+) -> RuleSet:
     """The rule set of table scans: one feed plus its bulk digest list.
 
-    Raises ``FeedError`` when the feed has no delivery or its current delivery is
-    invalid, so a scan never runs with a broken or empty rule set.
+    ``rule_feeds`` is the raw feed table (only ``feed_path`` is parsed) or an already
+    parsed ``ValidFeeds``. Raises ``FeedError`` when the feed has no delivery or its
+    current delivery is invalid, so a scan never runs with a broken or empty rule set.
     """
-    vf = feeds.ValidFeeds(rule_feeds, [feed_path])
+    if isinstance(rule_feeds, feeds.ValidFeeds):
+        vf = rule_feeds
+    else:
+        vf = feeds.ValidFeeds(rule_feeds, [feed_path])
     vf.require([feed_path])
-    hashes = vf.hash_rules().select(*HASH_RULE_COLUMNS, F.lit(0).alias("src"))
+    mine = F.col("feed_path") == feed_path
+    hashes = vf.hash_rules().filter(mine).select(*HASH_RULE_COLUMNS, F.lit(0).alias("src"))
     if digest_rules is not None:
         listed = digests.ingest_digest_list(digest_rules.filter(F.col("feed_path") == feed_path))
         hashes = hashes.unionByName(listed.select(*HASH_RULE_COLUMNS, F.lit(1).alias("src")))
@@ -142,9 +153,9 @@ def load_core_rule_set(rule_feeds: DataFrame, digest_rules: DataFrame | None, fe
     )
     return RuleSet.from_tables(
         hashes,
-        vf.pattern_rules(),
-        vf.heuristic_rules(),
-        vf.header().select("feed_path", "heuristic_threshold"),
+        vf.pattern_rules().filter(mine),
+        vf.heuristic_rules().filter(mine),
+        vf.header().filter(mine).select("feed_path", "heuristic_threshold"),
     ).materialize()
 
 

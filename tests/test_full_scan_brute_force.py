@@ -113,3 +113,121 @@ def test_full_scan_equals_brute_force(spark, folder):
         for p, hits in want_evidence.items()
         for h in hits
     )
+
+
+def clean_host(h):
+    return h.strip(" ").lower()
+
+
+def naive(ts):
+    """UTC timestamps as Spark returns them: without a time zone."""
+    return ts.replace(tzinfo=None) if ts is not None and ts.tzinfo is not None else ts
+
+
+@pytest.fixture(scope="module")
+def brute(spark):
+    """Per folder: the raw rows, the rule table and the brute-force scan of current versions."""
+    out = {}
+    for folder in folders():
+        rows = pq.read_table(os.path.join(folder, "scan_objects.parquet")).to_pylist()
+        rules = [r.asDict() for r in jobs.load_core_rules(spark, folder).collect()]
+        out[folder] = (rows, rules, *brute_scan(rows, rules))
+    return out
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_per_object_queries_equal_brute_force(spark, brute, folder):
+    rows, rules, want, evidence = brute[folder]
+    scanned = {p: w for p, w in want.items() if w["status"] in ("clean", "infected", "suspicious")}
+    assert rows_of(jobs.heuristic_score(spark, folder)) == sorted((p, w["heuristic_score"]) for p, w in scanned.items())
+    assert rows_of(jobs.highest_threat(spark, folder)) == sorted((p, w["threat_level"]) for p, w in scanned.items())
+    sig = {p: sum(1 for h in evidence[p] if h[0] != "heuristic") for p in scanned}
+    assert rows_of(jobs.signature_match_count(spark, folder)) == sorted(sig.items())
+    assert rows_of(jobs.classify(spark, folder)) == sorted(
+        (p, sig[p], w["heuristic_score"], w["status"]) for p, w in scanned.items()
+    )
+    got = {r.path: (r.match_count, [tuple(m) for m in r.matches]) for r in jobs.collect_matches(spark, folder).collect()}
+    assert got == {
+        p: (len(evidence[p]), [(h[0], h[2], h[3], h[4], h[5]) for h in evidence[p]]) for p in scanned if evidence[p]
+    }
+    cols = ["path", "status", "threat_level", "size_bytes", "md5", "sha256", "heuristic_score", "heuristic_threshold", "match_count"]
+    assert rows_of(jobs.findings(spark, folder)) == sorted(
+        tuple(w[c] for c in cols) for w in want.values() if w["status"] in ("infected", "suspicious")
+    )
+    statuses = [w["status"] for w in want.values()]
+    n = {s: statuses.count(s) for s in ("clean", "infected", "suspicious", "skipped", "error")}
+    (summary,) = jobs.scan_summary(spark, folder).collect()
+    assert tuple(summary) == (
+        n["clean"] + n["infected"] + n["suspicious"], n["clean"], n["infected"], n["suspicious"], n["skipped"], n["error"]
+    )
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_fleet_and_rule_analytics_equal_brute_force(spark, brute, folder):
+    rows, rules, want, evidence = brute[folder]
+    current = current_versions(rows)
+    host = {p: clean_host(o["host"]) for p, o in current.items()}
+
+    per_host = {}
+    for p, w in want.items():
+        h = per_host.setdefault(host[p], {"objects": 0, "clean": 0, "infected": 0, "suspicious": 0, "skipped": 0, "error": 0, "rank": None})
+        h["objects"] += 1
+        h[w["status"]] += 1
+        if w["threat_level"] is not None:
+            h["rank"] = max(h["rank"] or 0, RANK[w["threat_level"]])
+    assert rows_of(jobs.host_threat_rollup(spark, folder)) == sorted(
+        (k, v["objects"], v["clean"], v["infected"], v["suspicious"], v["skipped"], v["error"],
+         None if v["rank"] is None else LABELS[v["rank"]])
+        for k, v in per_host.items()
+    )
+
+    scores = [w["heuristic_score"] for w in want.values() if w["status"] in ("clean", "suspicious")]
+    assert rows_of(jobs.threshold_sweep(spark, folder)) == [
+        (t, sum(s >= t for s in scores), sum(s < t for s in scores)) for t in range(max(scores, default=-1) + 1)
+    ]
+
+    daily = {}
+    for p, w in want.items():
+        if w["status"] in ("infected", "suspicious"):
+            d = daily.setdefault((current[p]["ingested_at"].date(), host[p]), [0, 0])
+            d[w["status"] == "suspicious"] += 1
+    assert rows_of(jobs.daily_findings_by_host(spark, folder)) == sorted((k[0], k[1], v[0], v[1]) for k, v in daily.items())
+
+    stats = {}
+    for p, hits in evidence.items():
+        for h in hits:
+            rule_id = h[4] if h[0] in ("sha256", "md5") else str(h[1])
+            s = stats.setdefault((h[0], rule_id), [h[2], h[3], set(), set()])
+            s[2].add(p)
+            s[3].add(host[p])
+    assert rows_of(jobs.rule_hit_stats(spark, folder)) == sorted(
+        (k[0], k[1], v[0], v[1], len(v[2]), len(v[3])) for k, v in stats.items()
+    )
+
+    hit = {(h[0], h[1]) for hits in evidence.values() for h in hits}
+    assert rows_of(jobs.rules_never_hit(spark, folder)) == sorted(
+        (r["type"], r["rule_index"], r["name"])
+        for r in rules
+        if r["type"] in ("pattern", "heuristic") and (r["type"], r["rule_index"]) not in hit
+    )
+
+    # Every delivery (repeated rows once) whose own content scans as infected.
+    distinct = {r["object_id"]: r for r in rows}
+    by_id = {oid: {**r, "mtime": None, "path": f"{oid}"} for oid, r in distinct.items()}
+    delivery_verdicts, _ = brute_scan(list(by_id.values()), rules)
+    spread = {}
+    for oid, r in distinct.items():
+        v = delivery_verdicts[f"{oid}"]
+        if v["status"] == "infected":
+            s = spread.setdefault(v["sha256"], [set(), set(), set(), naive(r["ingested_at"])])
+            s[0].add(r["path"])
+            s[1].add(clean_host(r["host"]))
+            s[2].add(oid)
+            s[3] = min(s[3], naive(r["ingested_at"]))
+    assert rows_of(jobs.infected_content_spread(spark, folder)) == sorted(
+        (k, len(v[0]), len(v[1]), len(v[2]), v[3]) for k, v in spread.items()
+    )
