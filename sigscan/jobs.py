@@ -223,11 +223,18 @@ def classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_objects_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_scan.results_table(_results(spark, tables_dir))
+    """Scan every current object once as an audited run and return its results table.
+
+    The core feed is validated before scanning. The run writes its results (one row
+    per path, no content), findings, skipped, errors, summary and run record below
+    the checkpoint folder; the returned DataFrame reads the written results.
+    """
+    out = table_scan_run(spark, tables_dir).write_tables(_report_dir(spark, f"runs/{uuid.uuid4().hex}"))
+    return spark.read.parquet(f"{out}/results")
 
 
 def findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_ops.findings(scan_objects_full(spark, tables_dir)).drop("message")
+    return scan_ops.findings(table_scan.results_table(_results(spark, tables_dir))).drop("message")
 
 
 def scan_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,7 +389,10 @@ def _manifest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 
 
 def target_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _manifest(spark, tables_dir)[1].select(*tree.ITEM_COLUMNS)
+    """Write the manifest of every valid request below the checkpoint folder and return it."""
+    path = _report_dir(spark, f"manifests/{uuid.uuid4().hex}")
+    _manifest(spark, tables_dir)[1].select(*tree.ITEM_COLUMNS, "walk_key").write.parquet(path)
+    return spark.read.parquet(path).select(*tree.ITEM_COLUMNS)
 
 
 def target_manifest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
