@@ -231,3 +231,36 @@ def test_fleet_and_rule_analytics_equal_brute_force(spark, brute, folder):
     assert rows_of(jobs.infected_content_spread(spark, folder)) == sorted(
         (k, len(v[0]), len(v[1]), len(v[2]), v[3]) for k, v in spread.items()
     )
+
+
+def text_rows(keyed_texts):
+    """Object rows for brute_scan from (key, text) pairs: UTF-8 bytes, null text unreadable."""
+    return [
+        dict(path=key, object_id=i, content=None if text is None else text.encode("utf-8"), size_bytes=None,
+             read_error=None, mtime=None, ingested_at=0, host="")
+        for i, (key, text) in enumerate(keyed_texts)
+    ]
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_text_table_scans_equal_brute_force(spark, brute, folder):
+    rules = brute[folder][1]
+    pages = pq.read_table(os.path.join(folder, "pages.parquet"), columns=["page_id", "html"]).to_pylist()
+    want, _ = brute_scan(text_rows([(p["page_id"], p["html"]) for p in pages]), rules)
+    assert rows_of(jobs.scan_pages_html(spark, folder)) == sorted(
+        (k, w["status"], w["threat_level"], w["heuristic_score"], w["match_count"]) for k, w in want.items()
+    )
+
+    turns = pq.read_table(os.path.join(folder, "conversations.parquet")).to_pylist()
+    distinct = sorted({tuple(sorted(t.items())) for t in turns}, key=repr)
+    rows = [dict(r) for r in distinct]
+    want, _ = brute_scan(text_rows([(i, r["text"]) for i, r in enumerate(rows)]), rules)
+    best = {}
+    for i, r in enumerate(rows):
+        w = want[i]
+        if w["status"] in ("infected", "suspicious"):
+            rank = (w["status"] == "infected", w["heuristic_score"])
+            key = (r["conv_id"], r["turn"])
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, w["status"], w["heuristic_score"])
+    assert rows_of(jobs.scan_conversation_turns(spark, folder)) == sorted((k[0], k[1], v[1], v[2]) for k, v in best.items())
