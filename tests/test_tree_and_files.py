@@ -82,6 +82,19 @@ def test_resolve_list_and_walk(spark):
     ]
 
 
+def test_listing_with_a_state_folder_resumes_from_finished_levels(spark, scratch):
+    ents = tree.entries(listing(spark, "/r", TREE))
+    targets = spark.createDataFrame([(1, "/r")], "target_id long, target string")
+    state = f"{scratch}/listing"
+    first = sorted(tuple(r) for r in tree.list_tree(targets, ents, state).collect())
+    assert sorted(os.listdir(state)) == ["level=00000", "level=00001"]
+    # A second run over a changed listing still returns the stored levels: it resumes.
+    changed = tree.entries(listing(spark, "/r", TREE + [("new.txt", "file", None, 1, None)]))
+    again = sorted(tuple(r) for r in tree.list_tree(targets, changed, state).collect())
+    assert again == first
+    assert sorted(tuple(r) for r in tree.list_tree(targets, changed).collect()) != first
+
+
 def test_walk_rank_is_dense_per_group_across_partitions(spark):
     rows = [(g, f"p{i:04d}", [f"1{i:04d}"]) for g in (1, 2) for i in range(300)]
     df = spark.createDataFrame(rows, "target_id long, path string, walk_key array<string>")
