@@ -88,7 +88,8 @@ def validate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_rule_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.load_rule_feed(parsed_feeds(spark, tables_dir))
+    """Headers of every valid feed; fails when the core feed, which table scans need, yields none."""
+    return feeds.load_rule_feed(parsed_feeds(spark, tables_dir), requested=[CORE_FEED])
 
 
 def load_hash_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +117,10 @@ def feed_delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_digest_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return digests.ingest_digest_list(table(spark, tables_dir, "digest_rules"))
+    """Clean the bulk digest list, writing the rule table and the quarantined rows; return the rules."""
+    base = _output_dir(spark, f"digest-lists/{uuid.uuid4().hex}")
+    digests.write_digest_list(table(spark, tables_dir, "digest_rules"), f"{base}/rules", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/rules")
 
 
 def quarantine_digest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +233,7 @@ def scan_objects_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     per path, no content), findings, skipped, errors, summary and run record below
     the checkpoint folder; the returned DataFrame reads the written results.
     """
-    out = table_scan_run(spark, tables_dir).write_tables(_report_dir(spark, f"runs/{uuid.uuid4().hex}"))
+    out = table_scan_run(spark, tables_dir).write_tables(_output_dir(spark, f"runs/{uuid.uuid4().hex}"))
     return spark.read.parquet(f"{out}/results")
 
 
@@ -359,8 +363,12 @@ def _targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_scan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every request; invalid ones are written to a quarantine folder and never scanned."""
     valid = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).select("feed_path")
-    return tree.validate_requests(_targets(spark, tables_dir), valid).drop("target")
+    checked = tree.validate_requests(_targets(spark, tables_dir), valid)
+    quarantine = _output_dir(spark, f"requests/{uuid.uuid4().hex}/quarantine")
+    checked.filter(~F.col("valid")).join(_targets(spark, tables_dir).drop("target"), "target_id").write.parquet(quarantine)
+    return checked.drop("target")
 
 
 def resolve_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,7 +398,7 @@ def _manifest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 
 def target_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the manifest of every valid request below the checkpoint folder and return it."""
-    path = _report_dir(spark, f"manifests/{uuid.uuid4().hex}")
+    path = _output_dir(spark, f"manifests/{uuid.uuid4().hex}")
     _manifest(spark, tables_dir)[1].select(*tree.ITEM_COLUMNS, "walk_key").write.parquet(path)
     return spark.read.parquet(path).select(*tree.ITEM_COLUMNS)
 
@@ -425,21 +433,22 @@ def table_scan_run(spark: SparkSession, tables_dir: str) -> reports.ScanRun:
     return reports.ScanRun(_results(spark, tables_dir), "scan_objects", CORE_FEED, name, version)
 
 
-def _report_dir(spark: SparkSession, kind: str) -> str:
-    return f"{checkpoint_root(spark)}/sigscan-reports/{kind}"
+def _output_dir(spark: SparkSession, kind: str) -> str:
+    """Folder below the shared checkpoint folder where jobs write what they produce."""
+    return f"{checkpoint_root(spark)}/sigscan/{kind}"
 
 
 def scan_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = table_scan_run(spark, tables_dir)
-    return run.append_run_record(_report_dir(spark, "run-audit"))
+    return run.append_run_record(_output_dir(spark, "run-audit"))
 
 
 def scan_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_scan_run(spark, tables_dir).write_json(_report_dir(spark, "json"))
+    return table_scan_run(spark, tables_dir).write_json(_output_dir(spark, "json"))
 
 
 def scan_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_scan_run(spark, tables_dir).write_text(_report_dir(spark, "text"))
+    return table_scan_run(spark, tables_dir).write_text(_output_dir(spark, "text"))
 
 
 # ---------------------------------------------------------------- streaming

@@ -402,9 +402,20 @@ def valid_feeds(rule_feeds: "DataFrame | ValidFeeds") -> ValidFeeds:
     return rule_feeds if isinstance(rule_feeds, ValidFeeds) else ValidFeeds(rule_feeds)
 
 
-def load_rule_feed(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:
-    """Header of each valid current feed: name, version and threshold with defaults."""
-    return valid_feeds(rule_feeds).header().drop("feed_id")
+def load_rule_feed(rule_feeds: "DataFrame | ValidFeeds", requested: list[str] | None = None) -> DataFrame:
+    """Header of each valid current feed: name, version and threshold with defaults.
+
+    With ``requested``, raise ``FeedError`` unless each of those feeds yields a row
+    (it was delivered and its current delivery is valid), so a caller never goes on
+    with a feed that loaded as nothing.
+    """
+    header = valid_feeds(rule_feeds).header().drop("feed_id")
+    if requested:
+        found = {r.feed_path for r in header.filter(F.col("feed_path").isin(requested)).select("feed_path").collect()}
+        missing = sorted(set(requested) - found)
+        if missing:
+            raise FeedError(f"requested feed(s) yield no valid delivery: {missing}")
+    return header
 
 
 def load_hash_rules(rule_feeds: "DataFrame | ValidFeeds") -> DataFrame:

@@ -81,3 +81,13 @@ def test_heuristic_needles_fold_only_ascii(spark):
     assert bytes(rows["n3"].needle) == b"\xffa"
     (m,) = feeds.max_needle_length(rf).collect()
     assert m.max_needle_length == len("ÉVASION".encode())
+
+
+def test_a_requested_feed_that_loads_as_nothing_fails(spark):
+    import pytest
+
+    rf = feed_table(spark, [("good.json", '{"name": "g"}'), ("bad.json", '{"hashes": []}'), ("empty.json", "")])
+    assert {r.feed_path for r in feeds.load_rule_feed(rf, requested=["good.json"]).collect()} == {"good.json"}
+    for name in ("bad.json", "empty.json", "never-delivered.json"):
+        with pytest.raises(feeds.FeedError):
+            feeds.load_rule_feed(rf, requested=[name])
