@@ -482,7 +482,7 @@ def streaming_findings_append(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     query.processAllAvailable()
     query.stop()
-    return spark.read.parquet(log.path)
+    return log.read(spark)
 
 
 def scan_file_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
