@@ -84,6 +84,7 @@ def _evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every format violation in the current delivery of each feed, one row per offending field."""
     return parsed_feeds(spark, tables_dir).violations.select("feed_path", "field", "problem")
 
 
@@ -93,26 +94,38 @@ def load_rule_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_hash_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The md5 and sha256 maps of each valid feed, one row per lowercase digest.
+
+    Keys equal after lowercasing collapse; the later one in the document wins.
+    """
     return feeds.load_hash_rules(parsed_feeds(spark, tables_dir))
 
 
 def load_pattern_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pattern list of each valid feed in order, with hex or text turned into needle bytes."""
     return feeds.load_pattern_rules(parsed_feeds(spark, tables_dir))
 
 
 def load_heuristic_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted heuristic rules of each valid feed, needles of case-insensitive rules ASCII-folded."""
     return feeds.load_heuristic_rules(parsed_feeds(spark, tables_dir))
 
 
 def max_needle_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest needle in bytes over each valid feed's pattern and heuristic rules, 0 if none.
+
+    Overlapping segments need exactly this length minus one of overlap.
+    """
     return feeds.max_needle_length(parsed_feeds(spark, tables_dir))
 
 
 def feed_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid feed: rules of each kind and the threshold, as a check that a feed loaded as expected."""
     return feeds.feed_rule_counts(parsed_feeds(spark, tables_dir))
 
 
 def feed_delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct delivery of every feed: whether it is current, how many violations it has, and its version."""
     return feeds.feed_delivery_history(table(spark, tables_dir, "rule_feeds"))
 
 
@@ -124,10 +137,15 @@ def ingest_digest_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_digest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the bulk digest list that cleaning rejects, each with the reason."""
     return digests.quarantine_digest_rows(table(spark, tables_dir, "digest_rules"))
 
 
 def load_core_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule set of table scans as one table.
+
+    The current core feed plus its bulk digest list; for one digest the list wins.
+    """
     return rules.rule_table(core_rule_set(spark, tables_dir))
 
 
@@ -135,24 +153,29 @@ def load_core_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_object_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current delivery of each path (latest mtime, then arrival, then id), with its number of versions."""
     return objects.latest_object_versions(_objects(spark, tables_dir))
 
 
 def read_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and byte size of each current object, ready for scanning."""
     return objects.read_objects(objects.latest_object_versions(_objects(spark, tables_dir)))
 
 
 def skip_oversize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current objects above the size cap, as skipped rows; their content is never examined."""
     return objects.skip_oversize(read_objects(spark, tables_dir), CAP)
 
 
 def scan_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current objects within the cap whose content could not be read, as error rows with the read error."""
     current = objects.latest_object_versions(_objects(spark, tables_dir))
     read = objects.read_objects(current).join(current.select("path", "read_error"), "path")
     return objects.scan_errors(read, CAP, scan_ops.READ_ERROR_FALLBACK)
 
 
 def fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MD5 and SHA-256 of each scanned current object's whole content."""
     return table_scan.fingerprints(_objects(spark, tables_dir), CAP)
 
 
@@ -164,32 +187,41 @@ def _hits_of(spark: SparkSession, tables_dir: str, where) -> DataFrame:
 
 
 def match_sha256(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned objects whose SHA-256 equals a known digest."""
     return _hits_of(spark, tables_dir, F.col("type") == "sha256").select("path", "name", "threat_level", "detail")
 
 
 def match_md5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned objects whose MD5 equals a known digest, independently of SHA-256 hits."""
     return _hits_of(spark, tables_dir, F.col("type") == "md5").select("path", "name", "threat_level", "detail")
 
 
 def match_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pattern rules whose bytes occur anywhere in each scanned object."""
     return _hits_of(spark, tables_dir, F.col("type") == "pattern").select(
         "path", "rule_index", "name", "threat_level", "detail"
     )
 
 
 def match_heuristics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-sensitive heuristic rules whose needle occurs in each scanned object, with their scores."""
     return _hits_of(spark, tables_dir, (F.col("type") == "heuristic") & ~F.col("folded")).select(
         "path", "rule_index", "name", "threat_level", "detail", "score"
     )
 
 
 def match_heuristics_nocase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-insensitive heuristic hits, where only ASCII letters fold."""
     return _hits_of(spark, tables_dir, (F.col("type") == "heuristic") & F.col("folded")).select(
         "path", "rule_index", "name", "threat_level", "detail", "score"
     )
 
 
 def match_segments(spark: SparkSession, tables_dir: str, segment_size: int = 1024 * 1024) -> DataFrame:
+    """Pattern and heuristic hits found over overlapping segments of each object.
+
+    One large object spreads over many tasks; the rows do not depend on ``segment_size``.
+    """
     rs = core_rule_set(spark, tables_dir)
     current = objects.read_objects(objects.latest_object_versions(_objects(spark, tables_dir)))
     scanned = current.filter(F.col("content").isNotNull() & (F.col("size_bytes") <= CAP)).select("path", "content")
@@ -197,27 +229,33 @@ def match_segments(spark: SparkSession, tables_dir: str, segment_size: int = 102
 
 
 def all_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hit of every scanned object (hashes, patterns, heuristics) as one evidence table."""
     return scan_ops.all_matches(_results(spark, tables_dir), ["path"]).drop("folded")
 
 
 def collect_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scanned object's hits nested into one list, ordered SHA-256, MD5, patterns, heuristics by index."""
     r = _scanned(spark, tables_dir).filter(F.col("match_count") > 0)
     return r.select("path", "match_count", scan_ops.matches_of(F.col("evidence")).alias("matches"))
 
 
 def heuristic_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of the scores of the distinct heuristic rules each scanned object hits (0 if none)."""
     return _scanned(spark, tables_dir).select("path", "heuristic_score")
 
 
 def signature_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of hash and pattern hits of each scanned object, heuristics left out."""
     return _scanned(spark, tables_dir).select("path", F.col("signature_hits").alias("signature_match_count"))
 
 
 def highest_threat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest-ranked threat level among each scanned object's hits ('none' if no known level)."""
     return _scanned(spark, tables_dir).select("path", "threat_level")
 
 
 def classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infected, suspicious or clean for each scanned object, with the counts that decide it."""
     return _scanned(spark, tables_dir).select(
         "path", F.col("signature_hits"), "heuristic_score", "status"
     )
@@ -238,24 +276,29 @@ def scan_objects_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The infected and suspicious rows of a full scan's results table."""
     return scan_ops.findings(table_scan.results_table(_results(spark, tables_dir))).drop("message")
 
 
 def scan_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infected and suspicious objects of a full scan, with their ordered evidence."""
     return table_scan.findings_table(_results(spark, tables_dir))
 
 
 def scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six global counters of a full scan of the object table."""
     return scan_ops.summary(_results(spark, tables_dir))
 
 
 def scan_pages_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of each web page's raw HTML against the core rules."""
     pages = objects.text_objects(table(spark, tables_dir, "pages"), "html", ["page_id"])
     r = scan_ops.scan(pages, core_rule_set(spark, tables_dir), CAP)
     return r.select("page_id", "status", "threat_level", "heuristic_score", "match_count")
 
 
 def scan_conversation_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversation turns whose text is infected or suspicious under the core rules (worst verdict per turn)."""
     turns = table(spark, tables_dir, "conversations").dropDuplicates()
     r = scan_ops.scan(
         objects.text_objects(turns, "text", ["conv_id", "turn"]), core_rule_set(spark, tables_dir), CAP
@@ -264,12 +307,14 @@ def scan_conversation_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_per_feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the current objects once against every valid feed and give each feed's counters."""
     d = table_scan.scan_deliveries(_objects(spark, tables_dir), all_feed_rule_set(spark, tables_dir), CAP)
     current = table_scan.current_results(d, ["path", "feed_path"])
     return scan_ops.summary(current, ["feed_path"])
 
 
 def bulk_hash_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered object version checked against the cleaned digest lists of all feeds."""
     clean = digests.ingest_digest_list(table(spark, tables_dir, "digest_rules"))
     return analytics.bulk_hash_lookup(_objects(spark, tables_dir), clean)
 
@@ -283,43 +328,53 @@ def needle_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_hit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule, how many current objects and hosts it hits, to tune the rule set."""
     return analytics.rule_hit_stats(_evidence(spark, tables_dir))
 
 
 def rules_never_hit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pattern and heuristic rules of the core feed that hit no current object."""
     rs = core_rule_set(spark, tables_dir)
     return analytics.rules_never_hit(rs.needle_rules, _evidence(spark, tables_dir))
 
 
 def host_threat_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collecting host, current objects by verdict and their highest threat level."""
     return analytics.host_threat_rollup(_results(spark, tables_dir))
 
 
 def infected_content_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each distinct infected content, how many paths, hosts and versions hold it, and when it first arrived."""
     return analytics.infected_content_spread(_deliveries(spark, tables_dir))
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many uninfected objects would be suspicious at each threshold, to choose one."""
     return analytics.threshold_sweep(_results(spark, tables_dir))
 
 
 def daily_findings_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infected and suspicious current objects per arrival day and host."""
     return analytics.daily_findings_by_host(_results(spark, tables_dir))
 
 
 def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contents held by two or more current paths, so each is scanned once and copies are spotted."""
     return analytics.duplicate_content_groups(objects.latest_object_versions(_objects(spark, tables_dir)))
 
 
 def approx_distinct_contents_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct contents each host delivered, for capacity planning."""
     return analytics.approx_distinct_contents_per_host(_objects(spark, tables_dir))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, deliveries that arrived over a day after the object changed, to size stream lateness."""
     return analytics.late_deliveries(_objects(spark, tables_dir))
 
 
 def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored results whose object no longer exists, for clean-up."""
     return analytics.orphan_results(table(spark, tables_dir, "prior_results"), _objects(spark, tables_dir))
 
 
@@ -327,6 +382,7 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rescan_on_feed_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose verdict or threat level differs from their latest stored result, after a new core feed."""
     return lifecycle.verdict_changes(_results(spark, tables_dir), table(spark, tables_dir, "prior_results"))
 
 
@@ -344,6 +400,7 @@ def results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_rescan_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current objects that need a scan because they are new, changed, or were scanned with another feed version."""
     header = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).filter(F.col("feed_path") == CORE_FEED)
     version = [r.version for r in header.select("version").collect()]
     meta = lifecycle.current_meta(_objects(spark, tables_dir))
@@ -367,11 +424,13 @@ def validate_scan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).select("feed_path")
     checked = tree.validate_requests(_targets(spark, tables_dir), valid)
     quarantine = _output_dir(spark, f"requests/{uuid.uuid4().hex}/quarantine")
-    checked.filter(~F.col("valid")).join(_targets(spark, tables_dir).drop("target"), "target_id").write.parquet(quarantine)
+    invalid = checked.filter(~F.col("valid")).join(_targets(spark, tables_dir).drop("target"), "target_id")
+    invalid.write.parquet(quarantine)
     return checked.drop("target")
 
 
 def resolve_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested target classified as missing, link, file, directory or other."""
     r = tree.resolve_targets(_targets(spark, tables_dir), _entries(spark, tables_dir))
     return r.select("target_id", "target", "kind", "message")
 
@@ -384,6 +443,7 @@ def _listed(spark: SparkSession, tables_dir: str, resolved: DataFrame | None = N
 
 
 def list_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entry below each directory target, one checkpointed level at a time, never through links."""
     return _listed(spark, tables_dir).select(*tree.ITEM_COLUMNS)
 
 
@@ -404,21 +464,25 @@ def target_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def target_manifest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid request, items to scan, skip or report, and bytes to scan."""
     requests, items = _manifest(spark, tables_dir)
     return tree.manifest_counts(requests, items)
 
 
 def walk_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's items numbered in the order of a sorted top-down walk of its tree."""
     return tree.walk_order(_manifest(spark, tables_dir)[1]).select("target_id", "path", "walk_rank")
 
 
 def skip_symlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links skipped as targets or met while listing, each with its reason."""
     ents = _entries(spark, tables_dir)
     resolved = tree.resolve_targets(_targets(spark, tables_dir), ents)
     return tree.skipped_links(resolved, _listed(spark, tables_dir, resolved))
 
 
 def file_inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing root, what the tree holds: entries by type, file bytes, empty, hidden and unreadable entries."""
     return tree.inventory(table(spark, tables_dir, "tree_entries"))
 
 
@@ -439,15 +503,18 @@ def _output_dir(spark: SparkSession, kind: str) -> str:
 
 
 def scan_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the object table as one run and append its audit row (times, feed identity, counters) to the audit table."""
     run = table_scan_run(spark, tables_dir)
     return run.append_run_record(_output_dir(spark, "run-audit"))
 
 
 def scan_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the object table and write the report as JSON Lines folders: run, findings, skipped and errors."""
     return table_scan_run(spark, tables_dir).write_json(_output_dir(spark, "json"))
 
 
 def scan_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the object table and write the readable text report; returns its numbered lines."""
     return table_scan_run(spark, tables_dir).write_text(_output_dir(spark, "text"))
 
 
@@ -464,6 +531,7 @@ def _delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan deliveries as a stream and keep a results table of the current version of each path."""
     base = _stream_dir(spark)
     results = scan_stream.ResultsTable(f"{base}/results")
     query = scan_stream.start_results_stream(
@@ -475,6 +543,7 @@ def streaming_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_findings_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan deliveries as a stream and append one finding per infected or suspicious delivery."""
     base = _stream_dir(spark)
     log = scan_stream.FindingsLog(f"{base}/findings")
     query = scan_stream.start_findings_stream(
