@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sigscan import jobs
-from test_full_scan_brute_force import brute_scan, clean_host, current_versions, folders, naive
+from test_full_scan_brute_force import brute_scan, clean_host, current_versions, folders
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +117,27 @@ def test_small_hosts_are_exact_and_large_ones_estimated(spark):
     got = {r.host: r.distinct_contents for r in analytics.approx_distinct_contents_per_host(df, exact_below=100).collect()}
     assert got["small"] == 15.0
     assert abs(got["big"] - 3000) <= 0.05 * 3000
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_per_feed_summaries_equal_one_scan_per_feed(spark, scans, folder):
+    rows = scans[folder][0]
+    headers = {r.feed_path: r.heuristic_threshold for r in jobs.load_rule_feed(spark, folder).collect()}
+    by_feed = {p: [] for p in headers}
+    for r in jobs.load_hash_rules(spark, folder).collect():
+        by_feed[r.feed_path].append(dict(type=r.algorithm, digest=r.digest, name=r.name, threat_level=r.threat_level))
+    for r in jobs.load_pattern_rules(spark, folder).collect():
+        by_feed[r.feed_path].append(dict(type="pattern", rule_index=r.rule_index, name=r.name, threat_level=r.threat_level,
+                                         needle=r.needle, score=None, case_sensitive=None))
+    for r in jobs.load_heuristic_rules(spark, folder).collect():
+        by_feed[r.feed_path].append(dict(type="heuristic", rule_index=r.rule_index, name=r.name, threat_level=r.threat_level,
+                                         needle=r.needle, score=r.score, case_sensitive=r.case_sensitive))
+    want = []
+    for feed, threshold in headers.items():
+        rules = [{**r, "heuristic_threshold": threshold} for r in by_feed[feed]] or [{"type": "none", "heuristic_threshold": threshold}]
+        results, _ = brute_scan(rows, rules)
+        s = [w["status"] for w in results.values()]
+        n = {k: s.count(k) for k in ("clean", "infected", "suspicious", "skipped", "error")}
+        want.append((feed, n["clean"] + n["infected"] + n["suspicious"], n["clean"], n["infected"], n["suspicious"],
+                     n["skipped"], n["error"]))
+    assert sorted(tuple(r) for r in jobs.scan_per_feed_summary(spark, folder).collect()) == sorted(want)
