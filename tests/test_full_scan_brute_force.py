@@ -264,3 +264,21 @@ def test_text_table_scans_equal_brute_force(spark, brute, folder):
             if key not in best or rank > best[key][0]:
                 best[key] = (rank, w["status"], w["heuristic_score"])
     assert rows_of(jobs.scan_conversation_turns(spark, folder)) == sorted((k[0], k[1], v[1], v[2]) for k, v in best.items())
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_match_queries_equal_brute_force(spark, brute, folder):
+    _, rules, _, evidence = brute[folder]
+    folded = {r["rule_index"] for r in rules if r["type"] == "heuristic" and r["case_sensitive"] is False}
+    hits = [(p, *h) for p, hs in evidence.items() for h in hs]
+    for algo, job in (("sha256", jobs.match_sha256), ("md5", jobs.match_md5)):
+        assert rows_of(job(spark, folder)) == sorted((p, n, lv, d) for p, t, _, n, lv, d, _ in hits if t == algo)
+    assert rows_of(jobs.match_patterns(spark, folder)) == sorted(
+        (p, i, n, lv, d) for p, t, i, n, lv, d, _ in hits if t == "pattern"
+    )
+    assert rows_of(jobs.match_heuristics(spark, folder)) == sorted(
+        (p, i, n, lv, d, s) for p, t, i, n, lv, d, s in hits if t == "heuristic" and i not in folded
+    )
+    assert rows_of(jobs.match_heuristics_nocase(spark, folder)) == sorted(
+        (p, i, n, lv, d, s) for p, t, i, n, lv, d, s in hits if t == "heuristic" and i in folded
+    )
