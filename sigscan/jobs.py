@@ -368,6 +368,11 @@ def approx_distinct_contents_per_host(spark: SparkSession, tables_dir: str) -> D
     return analytics.approx_distinct_contents_per_host(_objects(spark, tables_dir))
 
 
+def host_scan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, deliveries a scan can examine against those too large or unreadable."""
+    return analytics.host_scan_coverage(_objects(spark, tables_dir), CAP)
+
+
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, deliveries that arrived over a day after the object changed, to size stream lateness."""
     return analytics.late_deliveries(_objects(spark, tables_dir))

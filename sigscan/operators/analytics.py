@@ -160,6 +160,39 @@ def approx_distinct_contents_per_host(
     )
 
 
+def host_scan_coverage(scan_objects: DataFrame, cap: int) -> DataFrame:
+    """Per cleaned host, how much of what it delivered a scan can actually examine.
+
+    Over every distinct delivery (a repeated ``object_id`` once): ``deliveries``;
+    ``scannable`` (content present and at most ``cap`` bytes) with their
+    ``bytes_scannable``; ``oversize`` (byte size above the cap: never read or never
+    examined) with their declared or actual ``bytes_oversize``; ``unreadable``
+    (content missing within the cap); and ``scannable_share``. Only key columns and
+    byte sizes move: content is measured where it is read, copies are collapsed on
+    their id, and the per-host sums are partial on the map side, so a host holding a
+    third of all rows is not one task's work.
+    """
+    size = F.coalesce(F.octet_length("content").cast("long"), F.col("size_bytes").cast("long"))
+    d = scan_objects.select(
+        "object_id",
+        clean_host("host").alias("host"),
+        size.alias("bytes"),
+        F.col("content").isNotNull().alias("has_content"),
+    ).dropDuplicates(["object_id"])
+    over = F.coalesce(F.col("bytes") > cap, F.lit(False))
+    scannable = ~over & F.col("has_content")
+    unreadable = ~over & ~F.col("has_content")
+    return d.groupBy("host").agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(scannable).alias("scannable"),
+        F.coalesce(F.sum(F.when(scannable, F.col("bytes"))), F.lit(0)).cast("long").alias("bytes_scannable"),
+        F.count_if(over).alias("oversize"),
+        F.coalesce(F.sum(F.when(over, F.col("bytes"))), F.lit(0)).cast("long").alias("bytes_oversize"),
+        F.count_if(unreadable).alias("unreadable"),
+        (F.count_if(scannable) / F.count("*")).alias("scannable_share"),
+    )
+
+
 def late_deliveries(scan_objects: DataFrame) -> DataFrame:
     """Per cleaned host: deliveries, those over a day late, and the largest lag in hours."""
     d = scan_objects.select("object_id", "host", "mtime", "ingested_at").dropDuplicates(["object_id"])

@@ -141,3 +141,47 @@ def test_per_feed_summaries_equal_one_scan_per_feed(spark, scans, folder):
         want.append((feed, n["clean"] + n["infected"] + n["suspicious"], n["clean"], n["infected"], n["suspicious"],
                      n["skipped"], n["error"]))
     assert sorted(tuple(r) for r in jobs.scan_per_feed_summary(spark, folder).collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_host_scan_coverage_equals_plain_python(spark, folder):
+    cap = 100 * 1024 * 1024
+    per = {}
+    seen = set()
+    for r in pq.read_table(os.path.join(folder, "scan_objects.parquet")).to_pylist():
+        if r["object_id"] in seen:
+            continue
+        seen.add(r["object_id"])
+        size = len(r["content"]) if r["content"] is not None else r["size_bytes"]
+        h = per.setdefault(clean_host(r["host"]), [0, 0, 0, 0, 0, 0])
+        h[0] += 1
+        if size is not None and size > cap:
+            h[3] += 1
+            h[4] += size
+        elif r["content"] is None:
+            h[5] += 1
+        else:
+            h[1] += 1
+            h[2] += size
+    want = sorted((k, *v, v[1] / v[0]) for k, v in per.items())
+    got = sorted(tuple(r) for r in jobs.host_scan_coverage(spark, folder).collect())
+    assert [g[:-1] for g in got] == [w[:-1] for w in want]
+    assert all(abs(g[-1] - w[-1]) < 1e-12 for g, w in zip(got, want))
+
+
+def test_host_scan_coverage_edges(spark):
+    from sigscan.operators import analytics
+
+    # Made-up deliveries: a copy, an object exactly at the cap, one above it (not read),
+    # an unreadable one, an empty one, and a host spelt two ways.
+    rows = [
+        (1, "a", 4, bytearray(b"abcd")),
+        (1, "a", 4, bytearray(b"abcd")),
+        (2, "a", 10, bytearray(b"0123456789")),
+        (3, " A", 11, None),
+        (4, "a", None, None),
+        (5, "b", 0, bytearray(b"")),
+    ]
+    df = spark.createDataFrame(rows, "object_id long, host string, size_bytes long, content binary")
+    got = {r.host: tuple(r)[1:] for r in analytics.host_scan_coverage(df, cap=10).collect()}
+    assert got == {"a": (4, 2, 14, 1, 11, 1, 0.5), "b": (1, 1, 0, 0, 0, 0, 1.0)}
