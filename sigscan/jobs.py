@@ -124,6 +124,11 @@ def feed_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_rule_counts(parsed_feeds(spark, tables_dir))
 
 
+def feed_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules added, removed or changed by the latest valid delivery of each feed."""
+    return feeds.feed_version_diff(table(spark, tables_dir, "rule_feeds"))
+
+
 def feed_delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct delivery of every feed: whether it is current, how many violations it has, and its version."""
     return feeds.feed_delivery_history(table(spark, tables_dir, "rule_feeds"))

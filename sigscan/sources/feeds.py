@@ -296,8 +296,10 @@ class ValidFeeds:
     executor is simply recomputed; no lineage needs cutting here.
     """
 
-    def __init__(self, rule_feeds: DataFrame, feed_paths: list[str] | None = None):
-        cur = current_deliveries(rule_feeds)
+    def __init__(self, rule_feeds: DataFrame, feed_paths: list[str] | None = None, every_delivery: bool = False):
+        # With ``every_delivery`` each distinct delivery is parsed and validated on its
+        # own (rows then differ by feed_id); by default only the current one per feed.
+        cur = deliveries(rule_feeds).drop("current") if every_delivery else current_deliveries(rule_feeds)
         if feed_paths is not None:
             cur = cur.filter(F.col("feed_path").isin(feed_paths))
         self.deliveries = cur.select("feed_id", "feed_path", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
@@ -355,9 +357,11 @@ class ValidFeeds:
     def _entries(self) -> DataFrame:
         return self.entries
 
-    def hash_rules(self) -> DataFrame:
+    def hash_rows(self) -> DataFrame:
+        """``hash_rules`` with the ``feed_id`` of the delivery each row comes from."""
         e = self._entries().filter(F.col("group").startswith("hashes."))
         rows = e.select(
+            "feed_id",
             "feed_path",
             F.substring_index("group", ".", -1).alias("algorithm"),
             F.lower("digest_key").alias("digest"),
@@ -367,16 +371,20 @@ class ValidFeeds:
             F.coalesce("description_s", F.lit("")).alias("description"),
         )
         # Keys equal after lowercasing collapse; the later one in the document wins.
-        best = rows.groupBy("feed_path", "algorithm", "digest").agg(
+        best = rows.groupBy("feed_id", "feed_path", "algorithm", "digest").agg(
             F.max_by(F.struct("name", "threat_level", "description"), F.col("pos")).alias("r")
         )
-        return best.select("feed_path", "algorithm", "digest", "r.name", "r.threat_level", "r.description")
+        return best.select("feed_id", "feed_path", "algorithm", "digest", "r.name", "r.threat_level", "r.description")
+
+    def hash_rules(self) -> DataFrame:
+        return self.hash_rows().drop("feed_id")
 
     def _needle_rules(self, group: str, default_level: str) -> DataFrame:
         e = self._entries().filter(F.col("group") == group)
         hex_needle = F.unhex(F.regexp_replace("hex_s", r"[ \t\n\r\x0B\f]", ""))
         needle = F.when(F.col("hex_kind").isNotNull(), hex_needle).otherwise(F.encode("string_s", "UTF-8"))
         return e.select(
+            "feed_id",
             "feed_path",
             F.col("idx").cast("int").alias("rule_index"),
             F.col("name_s").alias("name"),
@@ -387,15 +395,23 @@ class ValidFeeds:
             F.coalesce("case_sensitive_b", F.lit(True)).alias("case_sensitive"),
         )
 
-    def pattern_rules(self) -> DataFrame:
+    def pattern_rows(self) -> DataFrame:
+        """``pattern_rules`` with the ``feed_id`` of the delivery each row comes from."""
         return self._needle_rules("patterns", "high").drop("score", "case_sensitive")
 
-    def heuristic_rules(self) -> DataFrame:
+    def heuristic_rows(self) -> DataFrame:
+        """``heuristic_rules`` with the ``feed_id`` of the delivery each row comes from."""
         r = self._needle_rules("heuristics.rules", "medium")
         return r.withColumn(
             "needle", F.when(F.col("case_sensitive"), F.col("needle")).otherwise(ascii_fold("needle"))
         )
 
+    def pattern_rules(self) -> DataFrame:
+        return self.pattern_rows().drop("feed_id")
+
+    def heuristic_rules(self) -> DataFrame:
+        return self.heuristic_rows().drop("feed_id")
+
 
 def valid_feeds(rule_feeds: "DataFrame | ValidFeeds") -> ValidFeeds:
     """Parse ``rule_feeds``, or reuse it when it is already a parsed ``ValidFeeds``."""
@@ -490,6 +506,76 @@ def feed_delivery_history(rule_feeds: DataFrame) -> DataFrame:
     )
 
 
+def feed_version_diff(rule_feeds: DataFrame) -> DataFrame:
+    """What the latest valid delivery of each feed changes against the one before it.
+
+    Rules are compared by the identity a scan gives them: the algorithm and digest
+    for hash rules, the kind and list position for pattern and heuristic rules. One
+    row per rule that was added, removed or changed (name, threat level, needle,
+    score or case flag): feed_path, old_feed_id, new_feed_id, type, rule_id (digest
+    or position), change, and the old and new name and threat level. Feeds with fewer
+    than two valid deliveries give no rows. Deliveries are few (feeds are documents),
+    and the rule rows are joined on their identity, never collected.
+    """
+    vf = ValidFeeds(rule_feeds, every_delivery=True)
+    latest = Window.partitionBy("feed_path").orderBy(F.col("received_at").desc(), F.col("feed_id").desc())
+    ranked = vf.feeds.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") <= 2)
+    pairs = (
+        ranked.filter(F.col("_n") == 1)
+        .select("feed_path", F.col("feed_id").alias("new_feed_id"))
+        .join(ranked.filter(F.col("_n") == 2).select("feed_path", F.col("feed_id").alias("old_feed_id")), "feed_path")
+    )
+    none_long, none_bool = F.lit(None).cast("long"), F.lit(None).cast("boolean")
+    hashes = vf.hash_rows().select(
+        "feed_id",
+        F.col("algorithm").alias("type"),
+        F.col("digest").alias("rule_id"),
+        "name",
+        "threat_level",
+        F.struct("name", "threat_level", F.col("digest").alias("detail"), none_long.alias("score"),
+                 none_bool.alias("case_sensitive")).alias("fp"),
+    )
+
+    def needles(rows: DataFrame, kind: str, score: Column, case: Column) -> DataFrame:
+        return rows.select(
+            "feed_id",
+            F.lit(kind).alias("type"),
+            F.col("rule_index").cast("string").alias("rule_id"),
+            "name",
+            "threat_level",
+            F.struct("name", "threat_level", F.lower(F.hex("needle")).alias("detail"), score.alias("score"),
+                     case.alias("case_sensitive")).alias("fp"),
+        )
+
+    rules = hashes.unionByName(needles(vf.pattern_rows(), "pattern", none_long, none_bool)).unionByName(
+        needles(vf.heuristic_rows(), "heuristic", F.col("score"), F.col("case_sensitive"))
+    )
+    keys = ["feed_path", "old_feed_id", "new_feed_id", "type", "rule_id"]
+
+    def side(id_col: str, prefix: str) -> DataFrame:
+        return pairs.join(rules.withColumnRenamed("feed_id", id_col), id_col).select(
+            *keys,
+            F.col("name").alias(f"{prefix}_name"),
+            F.col("threat_level").alias(f"{prefix}_threat_level"),
+            F.col("fp").alias(f"{prefix}_fp"),
+        )
+
+    both = side("old_feed_id", "old").join(side("new_feed_id", "new"), keys, "full_outer")
+    change = (
+        F.when(F.col("old_fp").isNull(), "added")
+        .when(F.col("new_fp").isNull(), "removed")
+        .when(F.col("old_fp") != F.col("new_fp"), "changed")
+    )
+    return both.select(
+        *keys,
+        change.alias("change"),
+        "old_name",
+        "new_name",
+        "old_threat_level",
+        "new_threat_level",
+    ).filter(F.col("change").isNotNull())
+
+
 def require_valid_feeds(rule_feeds: DataFrame, feed_paths: list[str]) -> None:
     """Raise ``FeedError`` unless every named feed has a valid current delivery."""
     ValidFeeds(rule_feeds, feed_paths).require(feed_paths)
