@@ -39,6 +39,27 @@ EXPR_RULE_LIMIT = 48
 
 TYPE_ORDER = {"sha256": 0, "md5": 1, "pattern": 2, "heuristic": 3}
 
+# One needle hit: its feed, place in the evidence order, and what reports show.
+EVIDENCE_TYPE = (
+    "array<struct<feed_no:int,type_order:int,rule_index:int,type:string,name:string,"
+    "threat_level:string,detail:string,score:bigint,folded:boolean>>"
+)
+EVIDENCE_SCHEMA = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("feed_no", T.IntegerType()),
+            T.StructField("type_order", T.IntegerType()),
+            T.StructField("rule_index", T.IntegerType()),
+            T.StructField("type", T.StringType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("threat_level", T.StringType()),
+            T.StructField("detail", T.StringType()),
+            T.StructField("score", T.LongType()),
+            T.StructField("folded", T.BooleanType()),
+        ]
+    )
+)
+
 HAVE_AUTOMATON = importlib.util.find_spec("ahocorasick") is not None
 
 
@@ -73,6 +94,23 @@ class CompiledNeedles:
             h.update(r.needle)
         return h.hexdigest()
 
+    def evidence_rows(self) -> list[tuple]:
+        """One evidence tuple per rule, in ``EVIDENCE_TYPE`` field order."""
+        return [
+            (
+                r.feed_no,
+                TYPE_ORDER[r.type],
+                int(r.rule_index),
+                r.type,
+                r.name,
+                r.threat_level,
+                r.needle.hex() if r.type == "pattern" else r.needle.decode("utf-8", "replace"),
+                None if r.score is None else int(r.score),
+                r.folded if r.type == "heuristic" else None,
+            )
+            for r in self.rules
+        ]
+
     def evidence_literals(self) -> Column:
         """Array literal of one evidence struct per rule, indexed by position + 1.
 
@@ -198,11 +236,35 @@ def _match_one(content: bytes, plain, folded, always) -> list[int]:
     return sorted(found)
 
 
-def _automaton_mapper(key: str, needles_bc, content_col: str, memo_col: str | None):
+def _evidence_arrow_type():
+    import pyarrow as pa
+
+    return pa.list_(
+        pa.struct(
+            [
+                ("feed_no", pa.int32()),
+                ("type_order", pa.int32()),
+                ("rule_index", pa.int32()),
+                ("type", pa.string()),
+                ("name", pa.string()),
+                ("threat_level", pa.string()),
+                ("detail", pa.string()),
+                ("score", pa.int64()),
+                ("folded", pa.bool_()),
+            ]
+        )
+    )
+
+
+def _automaton_mapper(key: str, rules_bc, content_col: str, memo_col: str | None):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        plain, folded, always = _automaton_for(key, needles_bc.value)
+        needles, evidence = rules_bc.value
+        plain, folded, always = _automaton_for(key, needles)
+        fields = ("feed_no", "type_order", "rule_index", "type", "name", "threat_level", "detail", "score", "folded")
+        records = [dict(zip(fields, e)) for e in evidence]
+        ev_type = _evidence_arrow_type()
         memo: dict = {}
         for batch in batches:
             names = batch.schema.names
@@ -216,15 +278,15 @@ def _automaton_mapper(key: str, needles_bc, content_col: str, memo_col: str | No
                 if k is not None and k in memo:
                     hits.append(memo[k])
                     continue
-                h = _match_one(content, plain, folded, always)
+                h = [records[p] for p in _match_one(content, plain, folded, always)]
                 if k is not None:
                     if len(memo) >= _MEMO_LIMIT:
                         memo.clear()
                     memo[k] = h
                 hits.append(h)
             cols = [batch.column(i) for i, n in enumerate(names) if n != content_col]
-            out_names = [n for n in names if n != content_col] + ["_hits"]
-            cols.append(pa.array(hits, type=pa.list_(pa.int32())))
+            out_names = [n for n in names if n != content_col] + ["_ev"]
+            cols.append(pa.array(hits, type=ev_type))
             yield pa.RecordBatch.from_arrays(cols, names=out_names)
 
     return run
@@ -245,19 +307,29 @@ def with_needle_hits(
     method: str = "auto",
     memo_col: str | None = None,
 ) -> DataFrame:
-    """Replace ``content_col`` with ``_hits``: sorted rule positions that occur in it.
-
-    ``_hits`` is null where the content is null. ``memo_col`` (for example a content
-    digest) lets the automaton match identical contents of one task only once.
+    """Replace ``content_col`` with ``_ev``: the evidence of every rule that occurs in it.
+
+    ``_ev`` (``EVIDENCE_TYPE``) lists hits in rule order (feed, then SHA-256, MD5,
+    patterns and heuristics by index) and is null where the content is null. The
+    ``contains`` form looks evidence up in an array literal of the rules, which it
+    only uses for small rule sets; the automaton carries the rules' evidence in its
+    broadcast and emits it directly, so a large rule set never becomes part of the
+    plan that every task receives. ``memo_col`` (for example a content digest) lets
+    the automaton match identical contents of one task only once.
     """
     method = choose_method(compiled, method)
     if method == "expr":
-        return df.withColumn("_hits", _expr_hits(content_col, compiled)).drop(content_col)
+        if not compiled.rules:
+            ev = F.when(F.col(content_col).isNotNull(), F.array().cast(EVIDENCE_TYPE))
+        else:
+            lit = compiled.evidence_literals()
+            ev = F.transform(_expr_hits(content_col, compiled), lambda p: F.element_at(lit, p + 1))
+        return df.withColumn("_ev", ev).drop(content_col)
     spark = df.sparkSession
-    needles = [(r.needle, r.folded) for r in compiled.rules]
-    bc = spark.sparkContext.broadcast(needles)
+    payload = ([(r.needle, r.folded) for r in compiled.rules], compiled.evidence_rows())
+    bc = spark.sparkContext.broadcast(payload)
     out_fields = [f for f in df.schema.fields if f.name != content_col]
-    out_schema = T.StructType(out_fields + [T.StructField("_hits", T.ArrayType(T.IntegerType()))])
+    out_schema = T.StructType(out_fields + [T.StructField("_ev", EVIDENCE_SCHEMA)])
     return df.mapInArrow(_automaton_mapper(compiled.fingerprint, bc, content_col, memo_col), out_schema)
 
 
@@ -265,11 +337,8 @@ def with_needle_hits(
 
 
 def needle_hits_long(hits_df: DataFrame, compiled: CompiledNeedles, keys: list[str]) -> DataFrame:
-    """Explode ``_hits`` into one row per object and rule with the rule's fields."""
-    lit = compiled.evidence_literals()
-    return hits_df.select(*keys, F.explode("_hits").alias("_p")).select(
-        *keys, F.element_at(lit, F.col("_p") + 1).alias("e")
-    ).select(*keys, "e.*")
+    """Explode ``_ev`` into one row per object and rule with the rule's fields."""
+    return hits_df.select(*keys, F.explode("_ev").alias("e")).select(*keys, "e.*")
 
 
 def needle_detail(rule_type: Column, needle: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sigscan.functions import byte_length, label_for_rank, oversize_message, threat_rank
 from sigscan.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 from sigscan.operators.matching import (
-    CompiledNeedles,
+    EVIDENCE_TYPE,
     compile_needles,
     with_needle_hits,
 )
@@ -75,14 +75,8 @@ def _hash_evidence(algorithm: str, feed_no: Column, digest: Column) -> Column:
     )
 
 
-def _needle_evidence(compiled: CompiledNeedles, feed_no: Column) -> Column:
-    lit = compiled.evidence_literals()
-    if not compiled.rules:
-        return F.array().cast(
-            "array<struct<type_order:int,rule_index:int,type:string,name:string,"
-            "threat_level:string,detail:string,score:bigint,folded:boolean>>"
-        )
-    ev = F.transform(F.coalesce(F.col("_hits"), F.array().cast("array<int>")), lambda p: F.element_at(lit, p + 1))
+def _needle_evidence(feed_no: Column) -> Column:
+    ev = F.coalesce(F.col("_ev"), F.array().cast(EVIDENCE_TYPE))
     mine = F.filter(ev, lambda e: e["feed_no"] == feed_no)
     return F.transform(
         mine,
@@ -185,7 +179,7 @@ def scan(
         F.concat(
             _hash_evidence("sha256", f_no, F.col("sha256")),
             _hash_evidence("md5", f_no, F.col("md5")),
-            _needle_evidence(compiled, f_no),
+            _needle_evidence(f_no),
         )
     )
     # Digests exist exactly for the objects whose content was examined.
