@@ -64,3 +64,15 @@ def test_only_inputs_with_fewer_partitions_than_cores_are_spread(spark):
     assert spread.rdd.getNumPartitions() == cores
     many = deliveries(spark).repartition(cores + 3)
     assert scan_ops.spread_small_input(many) is many
+
+
+def test_results_do_not_depend_on_partitioning_and_cover_every_path_once(spark):
+    rules = baseline_rules(spark)
+    df = deliveries(spark, n=60)
+    outs = []
+    for n in (1, 3, 11):
+        res = table_scan.results_table(table_scan.scan_table(df.repartition(n), rules))
+        outs.append(sorted(tuple(r) for r in res.collect()))
+    assert outs[0] == outs[1] == outs[2]
+    paths = [r[0] for r in outs[0]]
+    assert len(paths) == len(set(paths)) == df.select("path").distinct().count()
