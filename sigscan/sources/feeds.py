@@ -324,7 +324,8 @@ class ValidFeeds:
 
     def require(self, feed_paths: list[str]) -> None:
         """Raise ``FeedError`` unless each named feed has a valid current delivery."""
-        present = {r.feed_path for r in self.deliveries.select("feed_path").collect()}
+        asked = self.deliveries.filter(F.col("feed_path").isin(feed_paths))
+        present = {r.feed_path for r in asked.select("feed_path").distinct().collect()}
         missing = [p for p in feed_paths if p not in present]
         if missing:
             raise FeedError(f"no delivery of feed(s) {missing}")
