@@ -337,6 +337,11 @@ def rule_hit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.rule_hit_stats(_evidence(spark, tables_dir))
 
 
+def rule_hit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule and arrival week, how many current objects it hits."""
+    return analytics.rule_hit_trend(scan_ops.all_matches(_results(spark, tables_dir), ["path", "ingested_at"]))
+
+
 def rules_never_hit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pattern and heuristic rules of the core feed that hit no current object."""
     rs = core_rule_set(spark, tables_dir)

@@ -41,6 +41,24 @@ def rule_hit_stats(matches: DataFrame) -> DataFrame:
     )
 
 
+def rule_hit_trend(matches: DataFrame) -> DataFrame:
+    """Per rule and arrival week, how many current objects it hits.
+
+    ``matches``: all_matches rows with ``path`` and the object's ``ingested_at``. A
+    rule is identified as in ``rule_hit_stats``; ``week`` is the Monday (UTC) of the
+    week the object's current version arrived. A rule that stops appearing has gone
+    stale; a sudden rise means it started firing. Counts are partial on the map side.
+    """
+    rule_id = F.when(F.col("type").isin("sha256", "md5"), F.col("detail")).otherwise(
+        F.col("rule_index").cast("string")
+    )
+    return (
+        matches.select("type", rule_id.alias("rule_id"), F.to_date(F.date_trunc("week", "ingested_at")).alias("week"), "path")
+        .groupBy("type", "rule_id", "week")
+        .agg(F.count_distinct("path").alias("objects"))
+    )
+
+
 def rules_never_hit(needle_rules: DataFrame, matches: DataFrame) -> DataFrame:
     """Pattern and heuristic rules with no hit at all."""
     hit = matches.filter(F.col("type").isin("pattern", "heuristic")).select("type", "rule_index").distinct()

@@ -282,3 +282,19 @@ def test_match_queries_equal_brute_force(spark, brute, folder):
     assert rows_of(jobs.match_heuristics_nocase(spark, folder)) == sorted(
         (p, i, n, lv, d, s) for p, t, i, n, lv, d, s in hits if t == "heuristic" and i in folded
     )
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_rule_hit_trend_equals_brute_force(spark, brute, folder):
+    import datetime as dt
+
+    rows, _, _, evidence = brute[folder]
+    current = current_versions(rows)
+    weeks = {}
+    for p, hits in evidence.items():
+        day = current[p]["ingested_at"].date()
+        monday = day - dt.timedelta(days=day.weekday())
+        for h in hits:
+            rule_id = h[4] if h[0] in ("sha256", "md5") else str(h[1])
+            weeks.setdefault((h[0], rule_id, monday), set()).add(p)
+    assert rows_of(jobs.rule_hit_trend(spark, folder)) == sorted((*k, len(v)) for k, v in weeks.items())
