@@ -122,13 +122,13 @@ def pack_documents(df: DataFrame, spec: str, id_column: str = "doc_id", text_col
     return rows.mapInArrow(packed, schema)
 
 
-def packed_corpus(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def packed_corpus(docs: DataFrame) -> DataFrame:
     """Pieces of ``docs``, packed with the 50k byte-level vocabulary."""
     return pack_documents(docs, spec_from_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 def sequence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return packed_corpus(spark, documents(spark, tables_dir)).select(
+    return packed_corpus(documents(spark, tables_dir)).select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -42,3 +42,12 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
     return df.where(share < int((1 << 30) * rows / total))
+
+
+def small_or_shuffled(df: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
+    """``df``, a stored table, marked for broadcast if its files hold at most ``most_bytes``.
+
+    Anything larger is left to a shuffle join.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return F.broadcast(df) if plan.stats().sizeInBytes() <= most_bytes else df
