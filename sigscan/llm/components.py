@@ -11,6 +11,8 @@ from sigscan.llm.tables import stored
 def components(links: DataFrame) -> DataFrame:
     """The smallest node each node of ``links`` (``a, b``) can reach: ``node, component``.
 
+    A component's smallest node itself has no row.
+
     Each round moves every node's larger neighbours, then its smaller ones, to the
     smallest node next to it, until each component is a star. Rounds grow with the
     logarithm of a component's width, and no node's links meet in one place.

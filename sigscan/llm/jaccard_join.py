@@ -11,9 +11,9 @@ shingle at most. So each set is indexed by its subset in each segment, and in so
 also by every subset with one shingle deleted. Which of the two a band uses, and with how
 many segments, is chosen by estimated cost: signatures to write against false matches.
 
-*Sets without a partner.* At most a quarter of a linked set's shingles are missing in its
-partner. A count-min sketch shows which shingles may occur in two texts; sets with too
-many that can't are left out of the index.
+*Shingles without a partner.* A count-min sketch shows which shingles may occur in two
+texts; the others are *lone*. They count as differences to any partner, so a set with more
+than a quarter of them has none, and only the rest of the differences can touch segments.
 
 *Verification.* Texts that share a signature are compared by their whole sets, first each
 with one hub of its group. Only texts not yet known to be connected are then compared
@@ -39,14 +39,16 @@ from sigscan.llm.text import Words, mixed, pieces
 
 SHINGLE = 5
 
-#: Of larger sets only the lowest hashes are sketched, this share of them.
-SKETCHED = 0.375
-WHOLE_UP_TO = 64
-
 # Cost of a band: its signatures, plus false matches at this weight when a quarter of the
 # shingles of two unrelated texts are common ones.
 FALSE_MATCH_COST, COMMON = 100, 0.25
 
+# Buckets of the outline by which unlike texts are told apart before their sets are read.
+OUTLINE = 2048
+
+# Spread, in standard deviations, of a set's empty segments that a band allows for.
+SAFETY = 2.5
+
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle."""
@@ -64,11 +66,6 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def sketched(s: np.ndarray, whole_up_to: int) -> np.ndarray:
-    """The part of a set that the sketch covers."""
-    return s if len(s) <= whole_up_to else s[: np.searchsorted(s, np.uint64(int(SKETCHED * 2**64)))]
-
-
 @lru_cache(maxsize=1)
 def bands() -> list[int]:
     """Largest size in each band; a set's partners reach into the next band at most."""
@@ -84,14 +81,17 @@ def allocation(band: int) -> tuple[int, bool]:
     n = bands()[band]
     differences = 2 * n // 7
 
-    def enough(needed: int) -> int:
-        """Segments so that, with some left empty by chance, ``needed`` are not."""
-        m = needed
-        while m > 1 and m * (1 - exp(-n / m)) - sqrt(m * exp(-n / m)) < needed and m < n:
-            m += 1
-        return m
+    def enough(needed: int, shared: bool) -> int:
+        """Segments so that nearly every set has ``needed`` of them with a shingle, or with two."""
+
+        def likely(m: int) -> float:
+            mean = n / m
+            missed = exp(-mean) * (1 + mean * shared)
+            return m * (1 - missed) - SAFETY * sqrt(m * missed * (1 - missed))
 
-    equal, near = enough(differences + 1), enough(differences // 2 + 1)
+        return max(range(needed, 2 * needed + 3), key=lambda m: (min(likely(m), needed), -m))
+
+    equal, near = enough(differences + 1, False), enough(differences // 2 + 1, True)
     if not differences:
         return 1, False
     cost_equal = equal + FALSE_MATCH_COST * equal * COMMON ** (n / equal)
@@ -99,89 +99,135 @@ def allocation(band: int) -> tuple[int, bool]:
     return (near, True) if cost_near < cost_equal else (equal, False)
 
 
-def signatures(s: np.ndarray) -> np.ndarray:
-    """Signatures of a set in its own band and, where partners reach it, in the next.
+def signatures(s: np.ndarray, n: int) -> np.ndarray:
+    """Signatures of a set of ``n`` shingles, of which ``s`` are not lone.
 
-    Empty subsets say nothing, and sets that have enough others leave them out. If either
-    of two linked sets does, the other subsets suffice for the pair.
+    A set is indexed in its own band and, where partners reach it, in the next. Of equal
+    subsets two linked sets share all but as many as they have differences, so each needs
+    only one more than that of its own, the first in an order common to all sets. Empty
+    subsets say nothing and are left out. A set with too few others adds the lowest of
+    its single shingles; two linked sets that both do share one of them.
     """
-    n, out = len(s), []
+    out, lone = [np.empty(0, np.uint64)], n - len(s)
     own = int(np.searchsorted(bands(), n))
     for band in (own, own + 1):
-        if band > own and n * 4 // 3 <= bands()[own]:
+        most = (n + min(n * 4 // 3, bands()[band])) // 7 - lone  # differences between shared shingles
+        if most < 0 or not len(s) or band > own and n * 4 // 3 <= bands()[own]:
             continue
         segments, deletions = allocation(band)
-        most = (n + min(n * 4 // 3, bands()[band])) // 7  # differences to a partner here
         segment = ((s & np.uint64(0xFFFFFFFF)) * np.uint64(segments)) >> np.uint64(32)
         order = np.argsort(segment, kind="stable")
         segment, value = segment[order], mixed(s[order])
         used, at, size = np.unique(segment, return_index=True, return_counts=True)
         total = np.add.reduceat(value, at)
         salt = np.uint64(band << 44)
-        found = [mixed(total ^ mixed(used + salt))]
+        equal = mixed(total ^ mixed(used + salt))
         if deletions:
             rest = np.repeat(total, size) - value
-            telling = np.repeat(size, size) > 1
-            found.append(mixed(rest ^ mixed(segment + salt))[telling])
+            near = mixed(rest ^ mixed(segment + salt))[np.repeat(size, size) > 1]
+            out += [equal, near]
             enough = 2 * int((size > 1).sum()) > most
         else:
+            out.append(np.sort(equal)[: most + 1])
             enough = len(used) > most
         if not enough:
-            empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), used)
-            if deletions:
-                empty = np.concatenate([empty, used[size == 1]])
-            found.append(mixed(mixed(empty + salt)))
-        out += found
+            out.append(mixed(s[: n // 4 - lone + 1] + np.uint64(1)))
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
+def linked(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> bool:
     common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= 75 * (len(a) + len(b) - common)
+    return 100 * common >= 75 * (size_a + size_b - common)
+
+
+def may_link(n: np.ndarray, lone: np.ndarray, k: int, its_lone: int) -> np.ndarray:
+    """Which sets can link with one of ``k`` shingles, going by sizes and lone shingles."""
+    return (4 * np.minimum(n, k) >= 3 * np.maximum(n, k)) & (7 * (lone + its_lone) <= n + k)
 
 
 def _pairs_in_groups(rows: DataFrame, kind: str, hubs: bool) -> DataFrame:
-    """Pairs of nodes with a common signature, from ``signature, node, component``.
+    """Pairs of nodes with a common signature, from ``signature, node, n, lone, component``.
 
     With ``hubs`` each node meets the first of its group; else it meets every earlier one
-    of another component.
+    of another component that it can link with.
     """
 
+    def pairs(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        signature, n, lone = (group.column(c).to_numpy() for c in ("signature", "n", "lone"))
+        component = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+        ends = np.append(starts[1:], len(signature))
+        mixed_up = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
+        for a, b in zip(starts[mixed_up].tolist(), ends[mixed_up].tolist()):
+            for i in range(a, a + 1 if hubs else b - 1):
+                others = np.arange(i + 1, b)
+                good = others[(component[i + 1 : b] != component[i]) & may_link(n[i + 1 : b], lone[i + 1 : b], n[i], lone[i])]
+                if len(good):
+                    yield np.full(len(good), i), good
+
+    def found(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        some = list(pairs(group))
+        if some:
+            a, b = (np.concatenate(x) for x in zip(*some))
+            node = group.column("node").combine_chunks()
+            both = pa.table({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))})
+            yield from both.group_by(["a", "b"]).aggregate([([], "count_all")]).rename_columns(["a", "b", "times"]).to_batches()
+
     def paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, group = None, {}  # nodes of the group by component
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            left, right = [], []
-            for signature, node, component in zip(*(c.to_pylist() for c in batch.columns)):
-                if signature != last:
-                    last, group = signature, {}
-                for its, others in group.items():
-                    if its != component:
-                        left += others
-                        right += [node] * len(others)
-                if not (hubs and group):
-                    group.setdefault(component, []).append(node)
-            found = set(zip(left, right))
-            if found:
-                a, b = zip(*found)
-                id_type = batch.schema.field("node").type
-                yield pa.RecordBatch.from_pydict({"a": pa.array(a, id_type), "b": pa.array(b, id_type)})
-
-    ordered = rows.repartition("signature").sortWithinPartitions("signature", "node").select("signature", "node", "component")
-    return ordered.mapInArrow(paired, f"a {kind}, b {kind}")
+            signature = batch.column("signature").to_numpy()
+            cut = int(np.searchsorted(signature, signature[-1])) if len(signature) else 0
+            held.append(batch.slice(0, cut))
+            if cut:  # the last group may go on in the next batch
+                yield from found(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            table = pa.Table.from_batches(held)
+            if len(table):
+                yield from found(table)
+
+    ordered = rows.repartition("signature").sortWithinPartitions("signature", "node").select("signature", "node", "n", "lone", "component")
+    return ordered.mapInArrow(paired, f"a {kind}, b {kind}, times bigint")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a, b``) whose sets link."""
 
     def checked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "set_a", 1 << 24):
-            both = zip(batch.column("set_a"), batch.column("set_b"))
-            good = [linked(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in both]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+        for batch in batches:
+            sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(c)] for c in ("set_a", "set_b")]
+            sizes = [batch.column(c).to_pylist() for c in ("n_a", "n_b")]
+            yield batch.select(["a", "b"]).filter(pa.array(list(map(linked, *sets, *sizes)), pa.bool_()))
 
-    a, b = (sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
+    a, b = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("set").alias(f"set_{x}")) for x in "ab")
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "set_a", "set_b").mapInArrow(checked, f"a {kind}, b {kind}")
+    return pairs.join(b, "b").join(a, "a").select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(checked, f"a {kind}, b {kind}")
+
+
+def outline(s: np.ndarray) -> bytes:
+    """For each of ``OUTLINE`` buckets, whether it holds an odd number of the set's shingles."""
+    return np.packbits(np.bincount((s % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE) & 1).tobytes()
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that sizes and outlines don't rule out.
+
+    Each bucket in which two outlines differ takes a difference between the sets, so many
+    of them show, without the sets, that two texts can't link.
+    """
+
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE // 8) for c in ("outline_a", "outline_b"))
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= batch.column("most").to_numpy()))
+
+    a, b = (small_or_shuffled(stored(sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.expr("n - octet_length(set) div 8").alias(f"lone_{x}"), F.col("outline").alias(f"outline_{x}")))) for x in "ab")
+    kind = pairs.schema["a"].dataType.simpleString()
+    most = F.expr("(n_a + n_b) div 7 - lone_a - lone_b")
+    return pairs.join(b, "b").join(a, "a").select("a", "b", "outline_a", "outline_b", most.alias("most")).mapInArrow(kept, f"a {kind}, b {kind}")
 
 
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -198,48 +244,49 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in pieces(batches, "text"):
-            # A third above the size up to which sets are looked up whole.
-            yield np.concatenate([sketched(s, WHOLE_UP_TO * 4 // 3 + 1) for s in shingle_sets(batch.column("text"))])
+            yield np.concatenate(shingle_sets(batch.column("text")))
+
+    sketch = df.sparkSession.sparkContext.broadcast(repeated_keys(rows.select("text"), keys, sketch_bits(bytes_in // 6)))
 
-    sketch = df.sparkSession.sparkContext.broadcast(repeated_keys(rows.select("text"), keys, sketch_bits(bytes_in // 16)))
+    def shared(s: np.ndarray) -> bytes | None:
+        some = s[sketch.value(s)]
+        return some.tobytes() if len(s) and len(s) - len(some) <= len(s) // 4 else None
 
     def summarised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe = sketch.value
         for batch in pieces(batches, "text"):
             sets = shingle_sets(batch.column("text"))
-            low = [sketched(s, WHOLE_UP_TO) for s in sets]
-            alone = np.concatenate([[0], np.cumsum(~maybe(np.concatenate(low)))])
-            ends = np.cumsum([0, *map(len, low)])
-            alone = alone[ends[1:]] - alone[ends[:-1]]
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch.column("id"),
                     "n_shingles": np.array([len(s) for s in sets], np.int64),
                     "same": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    "set": pa.array([s.tobytes() if len(s) and a <= len(s) // 4 else None for s, a in zip(sets, alone)], pa.binary()),
+                    "set": pa.array(found := [shared(s) for s in sets], pa.binary()),
+                    "outline": pa.array([s and outline(np.frombuffer(s, np.uint64)) for s in found], pa.binary()),
                 }
             )
 
-    all_sets = stored(rows.mapInArrow(summarised, f"id {kind}, n_shingles bigint, same binary, set binary"))
+    all_sets = stored(rows.mapInArrow(summarised, f"id {kind}, n_shingles bigint, same binary, set binary, outline binary"))
     # Equal sets are one node: the smallest identifier among them.
     groups = stored(all_sets.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("node"), F.count("*").alias("size")).where("size > 1"))
     nodes = all_sets.select("id", "same").join(groups, "same", "left").select("id", F.coalesce("node", "id").alias("node"))
     copies = small_or_shuffled(stored(nodes.where("id != node").select("id").distinct()))
-    sets = stored(all_sets.where("set IS NOT NULL AND id IS NOT NULL").join(copies, "id", "left_anti").select("id", "set").dropDuplicates(["id"]))
+    sets = stored(all_sets.where("set IS NOT NULL AND id IS NOT NULL").join(copies, "id", "left_anti").select("id", F.col("n_shingles").alias("n"), "set", "outline").dropDuplicates(["id"]))
 
     def indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "set", 1 << 23):
-            found = [signatures(np.frombuffer(x.as_buffer(), np.uint64)) for x in batch.column("set")]
-            node = batch.column("id").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.RecordBatch.from_pydict({"signature": np.concatenate(found), "node": node})
+            n, sets = batch.column("n").to_numpy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("set")]
+            found = [signatures(s, k) for s, k in zip(sets, n.tolist())]
+            row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            lone = n - np.array([len(s) for s in sets])
+            yield pa.RecordBatch.from_pydict({"signature": np.concatenate(found), "node": batch.column("id").take(pa.array(row)), "n": n[row], "lone": lone[row]})
 
-    index = sets.mapInArrow(indexed, f"signature bigint, node {kind}")
+    index = sets.mapInArrow(indexed, f"signature bigint, node {kind}, n bigint, lone bigint")
     hubs = _pairs_in_groups(index.withColumn("component", F.col("node")), kind, hubs=True)
-    hubs = hubs.groupBy("b", "a").count().groupBy("b").agg(F.max_by("a", "count").alias("a")).select("a", "b")
+    hubs = hubs.groupBy("b", "a").agg(F.sum("times").alias("times")).groupBy("b").agg(F.max_by("a", "times").alias("a")).select("a", "b")
     links = stored(_verified(hubs, sets))
     labels = small_or_shuffled(components(links))
     split = index.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = stored(_pairs_in_groups(split, kind, hubs=False).distinct())
+    rest = stored(_possible(_pairs_in_groups(split, kind, hubs=False).select("a", "b").distinct(), sets))
     links = links.unionByName(_verified(rest, sets))
     found = components(links)
     return (
