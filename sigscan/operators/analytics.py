@@ -10,14 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigscan.functions import clean_host, label_for_rank, threat_rank
-from sigscan.operators.joins import broadcast_if_bounded
 
-# Relative standard deviation asked of the distinct-count sketch: about 1%, so an
-# estimate within 5% holds with very high probability.
-DISTINCT_RSD = 0.01
-# Below this many estimated contents a host is counted exactly (see
-# approx_distinct_contents_per_host); above it 5% is five standard deviations.
-EXACT_BELOW = 10_000
+# Size of the distinct-count sketch, as a power of two: exact for small counts, and well
+# within 5% for large ones.
+SKETCH_BITS = 14
 
 
 def rule_hit_stats(matches: DataFrame) -> DataFrame:
@@ -150,32 +146,16 @@ def duplicate_content_groups(current: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_contents_per_host(
-    scan_objects: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+def approx_distinct_contents_per_host(scan_objects: DataFrame) -> DataFrame:
     """Estimated distinct contents per cleaned host, within 5% of the exact count.
 
-    HyperLogLog++ sketches of the content digests are merged per host, partially on
-    the map side, so a host holding a third of all rows is still a handful of small
-    sketches. A sketch is least accurate for small counts, where two contents can
-    share a register (15 contents read as 14, say), so hosts whose estimate is below
-    ``exact_below`` are counted exactly: only their rows are hashed again, and at
-    most about ``exact_below`` digests per such host move.
+    One sketch of the content digests per host, merged partially on the map side, so a
+    host holding a third of all rows is still a handful of small sketches.
     """
-    present = scan_objects.filter(F.col("content").isNotNull())
-    keyed = present.select(clean_host("host").alias("host"), "content")
-    estimates = keyed.groupBy("host").agg(
-        F.approx_count_distinct(F.sha2("content", 256), rsd).alias("estimate")
-    )
-    small = estimates.filter(F.col("estimate") < exact_below).select("host")
-    exact = (
-        keyed.join(broadcast_if_bounded(small), "host", "left_semi")
-        .groupBy("host")
-        .agg(F.count_distinct(F.sha2("content", 256)).alias("exact"))
-    )
-    return estimates.join(exact, "host", "left").select(
-        "host", F.coalesce("exact", "estimate").cast("double").alias("distinct_contents")
-    )
+    digest = F.sha2("content", 256)
+    keyed = scan_objects.filter(F.col("content").isNotNull()).select(clean_host("host").alias("host"), digest.alias("digest"))
+    sketches = keyed.groupBy("host").agg(F.hll_sketch_agg("digest", F.lit(SKETCH_BITS)).alias("sketch"))
+    return sketches.select("host", F.hll_sketch_estimate("sketch").cast("double").alias("distinct_contents"))
 
 
 def host_scan_coverage(scan_objects: DataFrame, cap: int) -> DataFrame:

@@ -93,22 +93,6 @@ def _needle_evidence(feed_no: Column) -> Column:
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input held in fewer partitions than the cluster has cores.
-
-    A few large files or row groups would otherwise leave one task hashing and
-    matching every byte while the other cores wait. Only such an input moves (once,
-    round-robin); a large input already has at least as many partitions as cores and
-    is processed where it is read. Streaming inputs are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def scan(
     objects: DataFrame,
     rules: RuleSet,
@@ -132,7 +116,6 @@ def scan(
     feed_no = {p: i for i, p in enumerate(feed_paths)}
     compiled = compile_needles(rules.needle_rules, feed_paths)
 
-    objects = spread_small_input(objects)
     cols = objects.columns
     declared = F.col("size_bytes").cast("long") if "size_bytes" in cols else F.lit(None).cast("long")
     read_error = F.col("read_error") if "read_error" in cols else F.lit(None).cast("string")

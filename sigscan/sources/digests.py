@@ -16,8 +16,8 @@ def _checks(rows: DataFrame) -> DataFrame:
     algo = F.col("algorithm")
     digest = F.col("digest")
     bad_digest = F.when(
-        (algo == "md5") & ~digest.rlike("^[0-9A-Fa-f]{32}$"), F.lit("md5 digest is not 32 hex characters")
-    ).when((algo == "sha256") & ~digest.rlike("^[0-9A-Fa-f]{64}$"), F.lit("sha256 digest is not 64 hex characters"))
+        (algo == "md5") & ~digest.rlike("^[0-9A-Fa-f]{32}\\z"), F.lit("md5 digest is not 32 hex characters")
+    ).when((algo == "sha256") & ~digest.rlike("^[0-9A-Fa-f]{64}\\z"), F.lit("sha256 digest is not 64 hex characters"))
     bad_name = F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit("name is missing or empty"))
     return rows.filter(algo.isin(*SCANNED_ALGORITHMS)).withColumn(
         "reasons", F.array_compact(F.array(bad_digest, bad_name))

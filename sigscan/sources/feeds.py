@@ -145,7 +145,17 @@ def feed_nodes(feeds: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- validation
 
-_HEX_NEEDLE = r"^[ \t\n\r\x0B\f]*([0-9A-Fa-f]{2}[ \t\n\r\x0B\f]*)+$"
+# One byte of a hex needle with the white space after it.
+_HEX_BYTE = r"[0-9A-Fa-f]{2}[ \t\n\r\x0B\f]*"
+
+
+def _is_hex_needle(hex_text: Column) -> Column:
+    """Whether a text is hex digit pairs and nothing else but white space between them.
+
+    Pairs are taken away one by one, so the length of a needle doesn't matter.
+    """
+    text = F.regexp_replace(F.coalesce(hex_text, F.lit("")), r"\A[ \t\n\r\x0B\f]+", "")
+    return (text != "") & (F.regexp_replace(text, _HEX_BYTE, "") == "")
 
 
 def _entries(nodes: DataFrame) -> DataFrame:
@@ -241,13 +251,13 @@ def violations_by_delivery(nodes: DataFrame, entries: DataFrame | None = None) -
     is_rule = ~is_hash
     is_heur = F.col("group") == "heuristics.rules"
     digest_ok = (
-        (F.col("group") == "hashes.md5") & F.col("digest_key").rlike("^[0-9A-Fa-f]{32}$")
-    ) | ((F.col("group") == "hashes.sha256") & F.col("digest_key").rlike("^[0-9A-Fa-f]{64}$"))
+        (F.col("group") == "hashes.md5") & F.col("digest_key").rlike("^[0-9A-Fa-f]{32}\\z")
+    ) | ((F.col("group") == "hashes.sha256") & F.col("digest_key").rlike("^[0-9A-Fa-f]{64}\\z"))
     is_obj = F.col("entry_kind") == "object"
     name_bad = (F.col("name_kind") != "string") | F.col("name_kind").isNull() | (F.col("name_s") == "")
     needle_keys = F.col("hex_kind").isNotNull().cast("int") + F.col("string_kind").isNotNull().cast("int")
     hex_bad = F.col("hex_kind").isNotNull() & (
-        (F.col("hex_kind") != "string") | ~F.coalesce(F.col("hex_s"), F.lit("")).rlike(_HEX_NEEDLE)
+        (F.col("hex_kind") != "string") | ~_is_hex_needle(F.col("hex_s"))
     )
     string_bad = F.col("string_kind").isNotNull() & (
         (F.col("string_kind") != "string") | (F.col("string_s") == "")

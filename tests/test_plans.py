@@ -5,7 +5,6 @@ import io
 import re
 
 from helpers import EICAR, baseline_rules
-from sigscan.operators import scan as scan_ops
 from sigscan.plans import table_scan
 
 SCHEMA = (
@@ -57,15 +56,6 @@ def test_large_rule_sets_use_one_python_pass_and_never_shuffle_content(spark):
         assert not re.search(r"\b_?content#", cols), cols
 
 
-def test_only_inputs_with_fewer_partitions_than_cores_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    few = deliveries(spark).coalesce(1)
-    spread = scan_ops.spread_small_input(few)
-    assert spread.rdd.getNumPartitions() == cores
-    many = deliveries(spark).repartition(cores + 3)
-    assert scan_ops.spread_small_input(many) is many
-
-
 def test_results_do_not_depend_on_partitioning_and_cover_every_path_once(spark):
     rules = baseline_rules(spark)
     df = deliveries(spark, n=60)
