@@ -108,13 +108,13 @@ def test_distinct_content_estimates_are_within_five_percent(spark, folder):
         assert abs(got[host] - len(contents)) <= 0.05 * len(contents), host
 
 
-def test_small_hosts_are_exact_and_large_ones_estimated(spark):
+def test_small_hosts_are_exact_and_large_ones_close(spark):
     from sigscan.operators import analytics
 
     rows = [("big", bytearray(b"c%d" % i)) for i in range(3000)]
     rows += [("small", bytearray(b"x%d" % i)) for i in range(15)] + [(" SMALL", bytearray(b"x1")), ("small", None)]
     df = spark.createDataFrame(rows, "host string, content binary")
-    got = {r.host: r.distinct_contents for r in analytics.approx_distinct_contents_per_host(df, exact_below=100).collect()}
+    got = {r.host: r.distinct_contents for r in analytics.approx_distinct_contents_per_host(df).collect()}
     assert got["small"] == 15.0
     assert abs(got["big"] - 3000) <= 0.05 * 3000
 
