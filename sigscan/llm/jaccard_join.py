@@ -16,8 +16,10 @@ texts; the others are *lone*. They count as differences to any partner, so a set
 than a quarter of them has none, and only the rest of the differences can touch segments.
 
 *Verification.* Texts that share a signature are compared by their whole sets, first each
-with one hub of its group. Only texts not yet known to be connected are then compared
-pairwise, so a group of thousands of copies costs thousands of comparisons, not millions.
+with one hub of its group. Only texts not yet known to be connected are then paired, and
+of them only those whose outlines, a few bytes that travel with each signature, leave room
+for a link. So a group of thousands of copies costs thousands of comparisons, not millions,
+and texts that are alike but not enough are told apart before they become pairs.
 """
 
 from __future__ import annotations
@@ -43,8 +45,9 @@ SHINGLE = 5
 # shingles of two unrelated texts are common ones.
 FALSE_MATCH_COST, COMMON = 100, 0.25
 
-# Buckets of the outline by which unlike texts are told apart before their sets are read.
-OUTLINE = 2048
+# Buckets of the outline by which unlike texts are told apart before their sets are read,
+# and of the shorter one that goes with each signature.
+OUTLINE, BRIEF = 2048, 256
 
 # Spread, in standard deviations, of a set's empty segments that a band allows for.
 SAFETY = 2.5
@@ -146,10 +149,10 @@ def may_link(n: np.ndarray, lone: np.ndarray, k: int, its_lone: int) -> np.ndarr
 
 
 def _pairs_in_groups(rows: DataFrame, kind: str, hubs: bool) -> DataFrame:
-    """Pairs of nodes with a common signature, from ``signature, node, n, lone, component``.
+    """Pairs of nodes with a common signature, from ``signature, node, n, lone, component, brief``.
 
     With ``hubs`` each node meets the first of its group; else it meets every earlier one
-    of another component that it can link with.
+    of another component that it can link with, going by their brief outlines.
     """
 
     def pairs(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -157,11 +160,15 @@ def _pairs_in_groups(rows: DataFrame, kind: str, hubs: bool) -> DataFrame:
         component = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
         starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
         ends = np.append(starts[1:], len(signature))
+        brief = None if hubs else np.frombuffer(b"".join(group.column("brief").to_pylist()), np.uint64).reshape(len(n), -1)
         mixed_up = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
         for a, b in zip(starts[mixed_up].tolist(), ends[mixed_up].tolist()):
             for i in range(a, a + 1 if hubs else b - 1):
                 others = np.arange(i + 1, b)
                 good = others[(component[i + 1 : b] != component[i]) & may_link(n[i + 1 : b], lone[i + 1 : b], n[i], lone[i])]
+                if brief is not None:
+                    apart = np.bitwise_count(brief[good] ^ brief[i]).sum(axis=1, dtype=np.int64)
+                    good = good[apart <= (n[good] + n[i]) // 7 - lone[good] - lone[i]]
                 if len(good):
                     yield np.full(len(good), i), good
 
@@ -188,7 +195,7 @@ def _pairs_in_groups(rows: DataFrame, kind: str, hubs: bool) -> DataFrame:
             if len(table):
                 yield from found(table)
 
-    ordered = rows.repartition("signature").sortWithinPartitions("signature", "node").select("signature", "node", "n", "lone", "component")
+    ordered = rows.repartition("signature").sortWithinPartitions("signature", "node")
     return ordered.mapInArrow(paired, f"a {kind}, b {kind}, times bigint")
 
 
@@ -206,9 +213,9 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(checked, f"a {kind}, b {kind}")
 
 
-def outline(s: np.ndarray) -> bytes:
-    """For each of ``OUTLINE`` buckets, whether it holds an odd number of the set's shingles."""
-    return np.packbits(np.bincount((s % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE) & 1).tobytes()
+def outline(s: np.ndarray, buckets: int = OUTLINE) -> bytes:
+    """For each bucket, whether it holds an odd number of the set's shingles."""
+    return np.packbits(np.bincount((s % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1).tobytes()
 
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -278,14 +285,19 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
             found = [signatures(s, k) for s, k in zip(sets, n.tolist())]
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
             lone = n - np.array([len(s) for s in sets])
-            yield pa.RecordBatch.from_pydict({"signature": np.concatenate(found), "node": batch.column("id").take(pa.array(row)), "n": n[row], "lone": lone[row]})
-
-    index = sets.mapInArrow(indexed, f"signature bigint, node {kind}, n bigint, lone bigint")
-    hubs = _pairs_in_groups(index.withColumn("component", F.col("node")), kind, hubs=True)
+            out = {"signature": np.concatenate(found), "node": batch.column("id").take(pa.array(row)), "n": n[row], "lone": lone[row]}
+            if "component" in batch.schema.names:
+                brief = pa.array([outline(s, BRIEF) for s in sets], pa.binary())
+                out |= {"component": batch.column("component").take(pa.array(row)), "brief": brief.take(pa.array(row))}
+            yield pa.RecordBatch.from_pydict(out)
+
+    index = f"signature bigint, node {kind}, n bigint, lone bigint"
+    hubs = _pairs_in_groups(sets.select("id", "n", "set").mapInArrow(indexed, index).withColumn("component", F.col("node")), kind, hubs=True)
     hubs = hubs.groupBy("b", "a").agg(F.sum("times").alias("times")).groupBy("b").agg(F.max_by("a", "times").alias("a")).select("a", "b")
     links = stored(_verified(hubs, sets))
     labels = small_or_shuffled(components(links))
-    split = index.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = sets.join(labels, sets["id"] == labels["node"], "left").select("id", "n", "set", F.coalesce("component", "id").alias("component"))
+    split = labelled.mapInArrow(indexed, f"{index}, component {kind}, brief binary")
     rest = stored(_possible(_pairs_in_groups(split, kind, hubs=False).select("a", "b").distinct(), sets))
     links = links.unionByName(_verified(rest, sets))
     found = components(links)
