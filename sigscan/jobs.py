@@ -26,38 +26,53 @@ from sigscan.sources import digests, feeds, objects, rules
 CAP = scan_ops.DEFAULT_CAP
 CORE_FEED = rules.CORE_FEED
 
-_RULE_SETS: dict[tuple, rules.RuleSet] = {}
-_FEEDS: dict[tuple, feeds.ValidFeeds] = {}
+_RULE_SETS: dict[tuple, tuple[list, rules.RuleSet]] = {}
+_FEEDS: dict[tuple, tuple[list, feeds.ValidFeeds]] = {}
 
 
 def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
     return (id(spark), spark.sparkContext.applicationId, tables_dir, *rest)
 
 
+def _files(df: DataFrame) -> list[tuple]:
+    """Name, length and modification time of each file that ``df`` reads."""
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI.create(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return found
+
+
 def parsed_feeds(spark: SparkSession, tables_dir: str) -> feeds.ValidFeeds:
-    """Every current feed delivery, parsed and validated once per session and folder."""
-    key = _key(spark, tables_dir)
-    if key not in _FEEDS:
-        _FEEDS[key] = feeds.ValidFeeds(table(spark, tables_dir, "rule_feeds"))
-    return _FEEDS[key]
+    """Every current feed delivery, parsed and validated once until the table's files change."""
+    key, rule_feeds = _key(spark, tables_dir), table(spark, tables_dir, "rule_feeds")
+    files = _files(rule_feeds)
+    known = _FEEDS.get(key)
+    if known is None or known[0] != files:
+        if known:
+            known[1].unpersist()
+        _FEEDS[key] = (files, feeds.ValidFeeds(rule_feeds))
+    return _FEEDS[key][1]
 
 
 def core_rule_set(spark: SparkSession, tables_dir: str, feed_path: str = CORE_FEED) -> rules.RuleSet:
-    """The core feed plus its bulk digest list, validated and materialised once."""
-    key = _key(spark, tables_dir, feed_path)
-    if key not in _RULE_SETS:
-        _RULE_SETS[key] = rules.load_core_rule_set(
-            parsed_feeds(spark, tables_dir), table(spark, tables_dir, "digest_rules"), feed_path
-        )
-    return _RULE_SETS[key]
+    """The core feed plus its bulk digest list, materialised once until either table's files change."""
+    key, digest_rules = _key(spark, tables_dir, feed_path), table(spark, tables_dir, "digest_rules")
+    files = _files(table(spark, tables_dir, "rule_feeds")) + _files(digest_rules)
+    if key not in _RULE_SETS or _RULE_SETS[key][0] != files:
+        _RULE_SETS[key] = (files, rules.load_core_rule_set(parsed_feeds(spark, tables_dir), digest_rules, feed_path))
+    return _RULE_SETS[key][1]
 
 
 def all_feed_rule_set(spark: SparkSession, tables_dir: str) -> rules.RuleSet:
-    """Every valid feed's own rules (no bulk list), materialised once."""
-    key = _key(spark, tables_dir, "*")
-    if key not in _RULE_SETS:
-        _RULE_SETS[key] = rules.load_feed_rules(parsed_feeds(spark, tables_dir))
-    return _RULE_SETS[key]
+    """Every valid feed's own rules (no bulk list), materialised once until the table's files change."""
+    key, files = _key(spark, tables_dir, "*"), _files(table(spark, tables_dir, "rule_feeds"))
+    if key not in _RULE_SETS or _RULE_SETS[key][0] != files:
+        _RULE_SETS[key] = (files, rules.load_feed_rules(parsed_feeds(spark, tables_dir)))
+    return _RULE_SETS[key][1]
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:

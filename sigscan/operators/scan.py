@@ -172,8 +172,11 @@ def scan(
 
     ev = F.col("evidence")
     sig_hits = F.size(F.filter(ev, lambda e: e["type_order"] < 3)).cast("long")
+    # Scores are above 0; a sum beyond 64 bits stays at their largest number.
     score = F.aggregate(
-        F.filter(ev, lambda e: e["type_order"] == 3), F.lit(0).cast("long"), lambda acc, e: acc + e["score"]
+        F.filter(ev, lambda e: e["type_order"] == 3),
+        F.lit(0).cast("long"),
+        lambda acc, e: acc + F.least(e["score"], F.lit(2**63 - 1) - acc),
     )
     top_rank = F.coalesce(F.array_max(F.transform(ev, lambda e: threat_rank(e["threat_level"]))), F.lit(0))
     threshold = F.col("_feed.threshold")

@@ -77,30 +77,56 @@ def _pairs(pairs):
     return _Object(merged.items())
 
 
-def _walk(feed_id, value, path, parent, key, idx, pos, out):
+# The fields that the feed format knows, by place; "*" stands for any key.
+_ENTRY = dict.fromkeys(["name", "threat_level", "description", "hex", "string", "score", "case_sensitive"])
+_LAYOUT = {
+    "name": None,
+    "version": None,
+    "hashes": {"md5": {"*": _ENTRY}, "sha256": {"*": _ENTRY}},
+    "patterns": [_ENTRY],
+    "heuristics": {"threshold": None, "rules": [_ENTRY]},
+}
+
+
+def _integer(digits: str) -> int:
+    """An integer literal; one too long for 64 bits only needs to stay out of their range."""
+    return int(digits) if len(digits) <= 20 else INT64_MIN - 1 if digits[0] == "-" else INT64_MAX + 1
+
+
+def _well_formed(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which no UTF-8 text can hold, replaced."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _walk(feed_id, value, layout, path, parent, key, idx, pos, out):
+    """Append the node of ``value`` and those of the known fields below it."""
     kind = "object" if isinstance(value, _Object) else _kind(value)
-    s = value if kind == "string" else None
+    s = _well_formed(value) if kind == "string" else None
+    if key == "string" and s != value and s is not None:
+        kind = "malformed"  # a needle must be exactly the bytes that its author wrote
     i = value if kind == "integer" and INT64_MIN <= value <= INT64_MAX else None
     big = kind == "integer" and i is None
     b = value if kind == "boolean" else None
     out.append((feed_id, path, parent, key, idx, pos, kind, s, i, b, big))
-    if kind == "object":
+    if kind == "object" and isinstance(layout, dict):
         for p, (k, v) in enumerate(value):
-            child = k if path == "$" else f"{path}.{k}"
-            _walk(feed_id, v, child, path, k, None, p, out)
-    elif kind == "array":
+            known = "*" if "*" in layout else k
+            if known in layout:
+                k = _well_formed(k)
+                _walk(feed_id, v, layout[known], k if path == "$" else f"{path}.{k}", path, k, None, p, out)
+    elif kind == "array" and isinstance(layout, list):
         for p, v in enumerate(value):
-            _walk(feed_id, v, f"{path}[{p}]", path, None, p, p, out)
+            _walk(feed_id, v, layout[0], f"{path}[{p}]", path, None, p, p, out)
 
 
 def body_nodes(feed_id: int, body: str | None) -> list[tuple]:
-    """JSON nodes of one feed body; a body that does not parse gives one 'invalid' root."""
+    """Known JSON nodes of one feed body; a body that does not parse gives one 'invalid' root."""
     out: list[tuple] = []
     try:
-        doc = json.loads(body, object_pairs_hook=_pairs)
+        doc = json.loads(body, object_pairs_hook=_pairs, parse_int=_integer)
     except (TypeError, ValueError, RecursionError):
         return [(feed_id, "$", None, None, None, 0, "invalid", None, None, None, False)]
-    _walk(feed_id, doc, "$", None, None, None, 0, out)
+    _walk(feed_id, doc, _LAYOUT, "$", None, None, None, 0, out)
     return out
 
 
@@ -131,7 +157,7 @@ def current_deliveries(rule_feeds: DataFrame) -> DataFrame:
 
 
 def feed_nodes(feeds: DataFrame) -> DataFrame:
-    """One row per JSON node of each delivery body.
+    """One row per JSON node of each delivery body that the feed format knows.
 
     Columns: ``feed_id``, ``path`` (``$`` for the root, dotted keys with ``[index]``),
     ``parent``, ``key`` (object members), ``idx`` (array elements), ``pos`` (position

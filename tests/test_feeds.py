@@ -91,3 +91,23 @@ def test_a_requested_feed_that_loads_as_nothing_fails(spark):
     for name in ("bad.json", "empty.json", "never-delivered.json"):
         with pytest.raises(feeds.FeedError):
             feeds.load_rule_feed(rf, requested=[name])
+
+
+def test_odd_bodies_leave_other_feeds_alone(spark):
+    """Deliberately odd bodies, made up for this test."""
+    bodies = {
+        "half a surrogate pair": ('{"x": "\\ud800", "name": "\\ud800"}', set()),
+        "such a needle": ('{"patterns": [{"name": "n", "string": "\\ud800"}]}', {"patterns[0].string"}),
+        "deep unknown key": ('{"x": ' + "[" * 1500 + "]" * 1500 + "}", set()),
+        "key like the root": ('{"$": 1}', set()),
+        "keys with dots": ('{"heuristics.threshold": "x", "hashes.md5": 3}', set()),
+        "long number": ('{"heuristics": {"threshold": ' + "9" * 4400 + "}}", {"heuristics.threshold"}),
+        "long hex": ('{"patterns": [{"name": "n", "hex": "' + "0a" * 500_000 + '"}]}', set()),
+        "digest with a line break": ('{"hashes": {"md5": {"' + "0a" * 16 + '\\n": {"name": "n"}}}}', {"hashes.md5." + "0a" * 16 + "\n"}),
+    }
+    rf = feed_table(spark, [(name, body) for name, (body, _) in bodies.items()])
+    found = {name: set() for name in bodies}
+    for r in feeds.validate_rules(rf).collect():
+        found[r.feed_path].add(r.field)
+    assert found == {name: fields for name, (_, fields) in bodies.items()}
+    assert [len(r.needle) for r in feeds.load_pattern_rules(rf).collect()] == [500_000]

@@ -82,6 +82,19 @@ def test_resolve_list_and_walk(spark):
     ]
 
 
+def test_nested_roots_and_names_with_line_breaks(spark):
+    """One listing starts inside the tree of another, and later."""
+    outer = listing(spark, "/r", [("", "dir", None, None, None), ("a", "dir", None, None, None), ("b\nc", "dir", None, None, None), ("b\nc/in\n.txt", "file", None, 1, None)])
+    inner = listing(spark, "/r/a", [("", "dir", None, None, None), ("deep", "dir", None, None, None), ("deep/x", "file", None, 2, None)])
+    ents = tree.entries(outer.unionByName(inner.withColumn("listed_at", F.expr("listed_at + interval 1 day"))))
+    targets = spark.createDataFrame([(1, "/r"), (2, "/r/a")], "target_id long, target string")
+    assert sorted((r.target_id, r.path) for r in tree.list_tree(targets, ents).collect()) == [
+        (1, "/r/a/deep/x"),
+        (1, "/r/b\nc/in\n.txt"),
+        (2, "/r/a/deep/x"),
+    ]
+
+
 def test_listing_with_a_state_folder_resumes_from_finished_levels(spark, scratch):
     ents = tree.entries(listing(spark, "/r", TREE))
     targets = spark.createDataFrame([(1, "/r")], "target_id long, target string")
