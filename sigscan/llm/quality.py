@@ -86,14 +86,16 @@ class FactorisationMachine:
             total += 0.5 * (np.bincount(x.row, part, x.rows) ** 2 - np.bincount(x.row, part * part, x.rows))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
-    def fit(self, x: Features, labels: np.ndarray) -> None:
-        """Minimise the logistic loss by stochastic gradient steps of adaptive size."""
-        starts = np.searchsorted(x.row, np.arange(x.rows + 1))
+    def fit(self, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> None:
+        """Minimise the logistic loss by stochastic gradient steps of adaptive size.
+
+        Each text is given by its features and their values.
+        """
         seen_w, seen_v, seen_b = np.full(FEATURES, 1e-6), np.full((FEATURES, FACTORS), 1e-6), 1e-6
         order = np.random.default_rng(6)
         for _ in range(EPOCHS):
-            for i in order.permutation(x.rows):
-                f, value = x.feature[starts[i] : starts[i + 1]], x.value[starts[i] : starts[i + 1]]
+            for i in order.permutation(len(texts)):
+                f, value = texts[i]
                 v = self.factors[f]
                 part = v * value[:, None]
                 total = part.sum(axis=0)
@@ -118,10 +120,20 @@ def train(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     labels = labels.where("id IS NOT NULL AND good IS NOT NULL").groupBy("id").agg(F.max("good").alias("good"))
     sample = F.broadcast(bounded_sample(labels, "id", TRAINING_ROWS))
     texts = df.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    rows = sorted((str(r.id), r.text, r.good) for r in texts.join(sample, "id").select("id", "text", "good").collect())
+
+    def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            x = Features(batch.column("text"))
+            cuts = np.searchsorted(x.row, np.arange(1, x.rows))
+            parts = {"feature": x.feature.astype(np.int32), "value": x.value}
+            packed = {name: pa.array([p.tobytes() for p in np.split(part, cuts)], pa.binary()) for name, part in parts.items()}
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), **packed, "good": batch.column("good")})
+
+    # Only features come to the driver: of a text of any length, FEATURES at most.
+    labelled = texts.join(sample, "id").select(F.col("id").cast("string").alias("id"), "text", F.col("good").cast("double").alias("good"))
+    rows = sorted(map(tuple, labelled.mapInArrow(described, "id string, feature binary, value binary, good double").collect()))
     model = FactorisationMachine()
-    if rows:
-        model.fit(Features(pa.array([r[1] for r in rows], pa.large_string())), np.array([float(r[2]) for r in rows]))
+    model.fit([(np.frombuffer(r[1], np.int32), np.frombuffer(r[2])) for r in rows], np.array([r[3] for r in rows]))
     return model
 
 
