@@ -239,3 +239,15 @@ def test_likelihoods(docs, rows):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own), abs_tol=1e-6)
         assert r.score <= 0
+
+
+def test_network_learns_from_every_text(spark):
+    """Each of 3,000 texts has a word of its own, in more tasks than one."""
+    size = 3000
+    lexicon = language_model.Lexicon(np.arange(1, size + 1), np.full(size, 6), 6 * size, size)
+    network = language_model.GatedNetwork(lexicon.counts)
+    before = network.p["embed"].copy()
+    texts = [(i, bytearray(np.full(6, i + 1, np.int32).tobytes())) for i in range(size)]
+    language_model.train(network, spark.createDataFrame(texts, "row_no bigint, places binary").repartition(3), 0)
+    changed = (network.p["embed"] != before).any(axis=1)
+    assert changed[1:].all() and np.isfinite(network.p["embed"]).all()
