@@ -1,26 +1,25 @@
 """Document fingerprints from the terms that tell documents apart (I-Match).
 
-Terms that occur in nearly every document or in very few say little about likeness, so
-only those in a band of inverse document frequency count: the lexicon. A text's distinct
-lexicon terms, in order, are hashed once for each of ``SUBSETS`` random subsets of the
-lexicon. An edit changes only the hashes of subsets that hold a term it touched, so the
-share of equal hashes measures likeness.
-
-A term is in the lexicon only if a fixed share of all documents has it. As documents have
-a limited number of terms, this bounds the lexicon whatever the size of the corpus.
+Terms that occur in most documents or in very few say little about likeness, so only those
+in a band of inverse document frequency count: the lexicon. A text's distinct lexicon terms
+are hashed once for each of ``SUBSETS`` random subsets of the lexicon. An edit changes only
+the hashes of subsets that hold a term it touched, so the share of equal hashes measures
+likeness.
+
+A text is described by all its words if less than a third of them are in the lexicon. So
+two texts described by the same lexicon terms share a fifth of their words at least.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sigscan.llm.tables import documents
+from sigscan.llm.tables import documents, small_or_shuffled, stored
 
-# Shares of documents between which a term's frequency must lie.
-RAREST, COMMONEST = 0.02, 0.5
+# A term is in the lexicon if at least the fourth root of the number of documents have it
+# (an inverse document frequency of three quarters of the highest), and at most half of them.
+RAREST_POWER, COMMONEST = 0.25, 0.5
 SUBSETS = 64
 
 
@@ -29,35 +28,50 @@ def words(text: Column) -> Column:
     return F.split(F.lower(text), r"[ \t-\r]+")
 
 
-def lexicon(df: DataFrame, text_column: str = "text") -> list[str]:
-    """The terms of ``df`` in the frequency band, in order."""
-    rows = df.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    total = rows.count()
-    counts = rows.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").count()
-    band = counts.where(F.col("count").between(max(2, RAREST * total), COMMONEST * total) & (F.col("term") != ""))
-    return sorted(r.term for r in band.select("term").collect())
+def term_hashes(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.filter(words(text), lambda w: w != ""), lambda w: F.xxhash64(w)))
+
 
+def lexicon(df: DataFrame, text_column: str = "text") -> DataFrame:
+    """Hashes of the terms of ``df`` in the frequency band: a stored table of ``term``."""
+    total = df.count()
+    counts = df.select(F.explode(term_hashes(F.col(text_column))).alias("term")).groupBy("term").count()
+    return stored(counts.where(F.col("count").between(max(2, total**RAREST_POWER), COMMONEST * total)).select("term"))
 
-def subset_hashes(text: Column, terms: list[str]) -> Column:
-    """For each subset of the lexicon a hash of the text's terms in it; 0 if it has none.
 
-    A text without any lexicon term is described by all its words.
+def fingerprints(df: DataFrame, terms: DataFrame, marks: dict[str, str]) -> DataFrame:
+    """``df`` with fingerprints in place of texts; ``marks`` names one for each text column.
+
+    A fingerprint has for each subset of the lexicon a hash of the text's terms in it, 0 if
+    there are none. The other columns must tell the rows apart. A null text counts as empty.
     """
-    known = F.from_json(F.lit(json.dumps(terms)), "array<string>")
-    # In the lexicon's order, so the order of the text doesn't matter.
-    found = F.array_intersect(known, words(text))
+    others = [c for c in df.columns if c not in marks]
+
+    def tagged(n: int, text: str) -> Column:
+        hashes = term_hashes(F.coalesce(F.col(text), F.lit("")))
+        return F.transform(hashes, lambda t: F.struct(F.lit(n).alias("text_no"), t.alias("term")))
 
-    def hashed(all_terms: Column, subset: Column) -> Column:
-        mine = F.filter(all_terms, lambda t: t.bitwiseAND(SUBSETS - 1) == subset)
-        return F.when(F.size(mine) == 0, 0).otherwise(F.hash(mine))
+    terms_of_all = F.concat(*[tagged(n, text) for n, text in enumerate(marks)])
+    found = df.select(*others, F.explode_outer(terms_of_all).alias("x")).select(*others, "x.*")
+    found = found.join(small_or_shuffled(terms).withColumn("known", F.lit(True)), "term", "left")
+    # Exclusive or of the hashes: the order of terms doesn't matter.
+    sums = []
+    for n in range(len(marks)):
+        mine = F.col("text_no") == n
+        known = mine & F.col("known")
+        sums += [F.bit_xor(F.when(known, F.col("term"))).alias(f"known_{n}"), F.bit_xor(F.when(mine, F.col("term"))).alias(f"all_{n}")]
+        sums += [F.count_if(known).alias(f"n_known_{n}"), F.count_if(mine).alias(f"n_all_{n}")]
+    by_subset = found.groupBy(*others, F.col("term").bitwiseAND(SUBSETS - 1).alias("subset")).agg(*sums)
 
-    def by_subset(some: Column) -> Column:
-        own = F.when(F.size(some) == 0, F.filter(F.array_sort(F.array_distinct(words(text))), lambda w: w != "")).otherwise(some)
-        # Inside an array of one, so that the terms are hashed once and not for each subset.
-        all_hashes = F.array(F.transform(own, lambda w: F.xxhash64(w)))
-        return F.transform(all_hashes, lambda h: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: hashed(h, k)))[0]
+    def hashes(kind: str, n: int) -> Column:
+        one = F.struct("subset", F.hash(f"{kind}_{n}"))
+        by = F.map_from_entries(F.collect_list(F.when(F.col(f"{kind}_{n}").isNotNull(), one)))
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), lambda k: F.coalesce(F.try_element_at(by, k), F.lit(0)))
 
-    return F.transform(F.array(found), by_subset)[0]
+    def described(n: int) -> Column:
+        return F.when(3 * F.sum(f"n_known_{n}") < F.sum(f"n_all_{n}"), hashes("all", n)).otherwise(hashes("known", n))
+
+    return by_subset.groupBy(*others).agg(*[described(n).alias(name) for n, name in enumerate(marks.values())])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -71,12 +85,17 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(F.pmod(h, F.lit(1 << 32))), 8, "0"))), "")
 
 
-def with_next(df: DataFrame) -> DataFrame:
-    """``df`` (``id, text, marks``) with ``next_text, next_marks`` of the next lower ``id``.
+def next_down(column: str) -> Column:
+    """``column`` of the document with the next lower identifier, in the table of ``in_ranges``."""
+    return F.lead(column).over(Window.partitionBy("part").orderBy("guest", F.desc_nulls_last("id")))
+
+
+def in_ranges(df: DataFrame) -> DataFrame:
+    """``df`` (``id, text``) with ``part, guest``, by which ``next_down`` finds the next lower ``id``.
 
     After the lowest follows the highest; rows without identifier come last. Identifiers
     are dealt over ranges, one window each; the first row of each range also visits the
-    end of the range before it.
+    end of the range before it, as a guest.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = df.agg(F.percentile_approx("id", [k / parts for k in range(1, parts)] or [0.5])).first()[0]
@@ -85,21 +104,9 @@ def with_next(df: DataFrame) -> DataFrame:
     tops = df.where("id IS NOT NULL").groupBy(part.alias("part")).agg(F.max("id").alias("top")).orderBy("part").collect()
     visits = [(low.top, high.part) for low, high in zip(tops, [*tops[1:], *tops[:1]])]
     guests = df.sparkSession.createDataFrame(visits, "top bigint, visited int")
-    places = df.join(F.broadcast(guests), F.col("id") == F.col("top"), "left").select(
-        "id", "text", "marks", F.posexplode(F.array_compact(F.array(part, "visited"))).alias("guest", "part")
+    return df.join(F.broadcast(guests), F.col("id") == F.col("top"), "left").select(
+        "id", "text", F.posexplode(F.array_compact(F.array(part, "visited"))).alias("guest", "part")
     )
-    order = Window.partitionBy("part").orderBy("guest", F.desc_nulls_last("id"))
-    found = places.select("*", F.lead("text").over(order).alias("next_text"), F.lead("marks").over(order).alias("next_marks"))
-    return found.where("guest = 0").select("id", "text", "marks", F.coalesce("next_text", F.lit("")).alias("next_text"), F.coalesce("next_marks", "marks").alias("next_marks"))
-
-
-def fingerprints(df: DataFrame, terms: list[str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``df``: ``id, text, marks``, the marks being its subset hashes.
-
-    A null text counts as empty. Other columns are not read.
-    """
-    rows = df.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return rows.withColumn("marks", subset_hashes(F.col("text"), terms))
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,12 +115,25 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = lexicon(docs)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
-    rows = with_next(fingerprints(docs, terms)).select("id", F.length("text").cast("long").alias("n_chars"), "marks", "next_marks", edited.alias("edited"))
-    rows = rows.withColumn("edited_marks", subset_hashes(F.col("edited"), terms))
+    rows = in_ranges(docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")))
+    rows = rows.withColumn("next_text", F.coalesce(next_down("text"), F.lit(""))).withColumn("edited", edited)
+    rows = rows.select(
+        "part",
+        F.monotonically_increasing_id().alias("row_no"),
+        "guest",
+        "id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "text",
+        "edited",
+    )
+    # Still dealt by range, so neither the terms nor the fingerprints are shuffled.
+    rows = fingerprints(rows, terms, {"text": "marks", "edited": "edited_marks"})
+    rows = rows.withColumn("next_marks", F.coalesce(next_down("marks"), "marks")).where("guest = 0")
     return rows.select(
         F.col("id").alias("doc_id"),
         "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "edited_sha256",
         as_text(F.col("marks")).alias("fingerprint"),
         as_text(F.col("edited_marks")).alias("edited_fingerprint"),
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),

@@ -229,6 +229,15 @@ def test_fingerprints(spark, data_dir):
     assert sum(r.near_edited for r in rows) > 2 * sum(r.near_next for r in rows)
 
 
+def test_one_common_term_is_no_fingerprint(spark):
+    """Made-up texts: each has a common mark and else words that few others have."""
+    rows = [(i, " ".join(["|"] * (i % 3 == 0) + [f"w{i // 2 * 9 + k}" for k in range(9)])) for i in range(300)]
+    df = spark.createDataFrame([*rows, (300, None)], "id bigint, text string")
+    got = {r.id: r.marks for r in fingerprints.fingerprints(df, fingerprints.lexicon(df), {"text": "marks"}).collect()}
+    assert len({tuple(got[i]) for i in range(0, 300, 6)}) == 50
+    assert len(got) == 301 and not any(got[300])
+
+
 def test_likelihoods(docs, rows):
     learn = F.col("doc_id") % 3 != 0
     tokens = {i: [*WORD.findall(lowered(t)), None] for i, t in rows}
