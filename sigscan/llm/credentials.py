@@ -58,8 +58,10 @@ def matched(rows: DataFrame) -> DataFrame:
     text = F.col("text")
     first = [*STRONG, "account"]
     seen = rows.select("*", *[text.rlike(KINDS[k][0]).alias(k) for k in first])
-    # Opaque strings and addresses matter only beside another part; most texts have none.
-    seen = seen.withColumn("some", reduce(Column.__or__, [F.col(k) for k in first]))
+    # Opaque strings and addresses matter only beside another part, which for an address may
+    # be an opaque string; most texts have none.
+    both = text.rlike(KINDS["endpoint"][0]) & text.rlike(KINDS["opaque"][0])
+    seen = seen.withColumn("some", reduce(Column.__or__, [F.col(k) for k in first]) | both)
     when = {k: F.col(k if k in first else "some") for k in KINDS}
     hits = F.array(*[F.struct(F.lit(k).alias("kind"), F.when(when[k], measured(text, k)).alias("hits")) for k in KINDS])
     return seen.select("row_no", "id", F.xxhash64("text").alias("text_key"), F.when(F.col("some"), hits).alias("found"))

@@ -160,6 +160,15 @@ def test_secret_scan_links_weak_parts(spark, empty):
     assert credentials.find_secrets(empty).count() == 0
 
 
+def test_address_beside_an_opaque_secret_is_reported(spark):
+    # The address and the key are made up for the test.
+    address, blob = "https://db.example.com/v1", "Zx9" * 12
+    docs = spark.createDataFrame([(1, f"{address} {blob}", "", ""), (2, f"see {address}", "", "")], SCHEMA)
+    got = {r.id: [(s.kind, s.start, s.end) for s in r.spans] for r in credentials.find_secrets(docs).collect()}
+    assert got == {1: [("endpoint", 0, 25)], 2: []}
+    assert {r.doc_id: r.text for r in credentials.redact(docs).collect()} == {1: f"[secret] {blob}", 2: f"see {address}"}
+
+
 def test_repeated_passages_go(docs, rows, empty):
     words = {i: WORD.findall(t or "") for i, t in rows}
     first = {}
