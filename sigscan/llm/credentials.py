@@ -91,21 +91,25 @@ def positions(scanned: DataFrame) -> DataFrame:
 def linked(spans: DataFrame) -> DataFrame:
     """The weak spans that have a complementary part in scope, by an interval join.
 
-    Positions fall into cells as wide as a scope; a weak span meets only parts in its
-    own and the two neighbouring cells, so a very long text is no single group.
+    Positions fall into cells as wide as a scope. A span is in all cells that it covers, and a
+    weak span also meets parts in the cells on either side, so a very long text is no single
+    group. What counts is the gap between the end of one span and the start of the other.
     """
-    cell = F.floor(F.col("start") / SCOPE)
-    weak = spans.where(F.col("kind").isin(*WEAK)).select(
-        "*", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")
-    )
+    first, last = F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE)
+    weak = spans.where(F.col("kind").isin(*WEAK)).select("*", F.explode(F.sequence(first - 1, last + 1)).alias("cell"))
     other = spans.select(
-        F.col("row_no").alias("o_row"), F.col("part").alias("o_part"), F.col("start").alias("o_start"), cell.alias("o_cell")
+        F.col("row_no").alias("o_row"),
+        F.col("part").alias("o_part"),
+        F.col("start").alias("o_start"),
+        F.col("end").alias("o_end"),
+        F.explode(F.sequence(first, last)).alias("o_cell"),
     )
     complements = (F.col("o_part") != F.col("part")) & (F.col("o_part") != "endpoint")
     near = (
         (F.col("row_no") == F.col("o_row"))
         & (F.col("cell") == F.col("o_cell"))
-        & (F.abs(F.col("o_start") - F.col("start")) <= SCOPE)
+        & (F.col("o_start") - F.col("end") <= SCOPE)
+        & (F.col("start") - F.col("o_end") <= SCOPE)
     )
     return weak.join(other, near & complements, "left_semi").drop("cell").distinct()
 

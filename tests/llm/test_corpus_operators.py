@@ -169,6 +169,17 @@ def test_address_beside_an_opaque_secret_is_reported(spark):
     assert {r.doc_id: r.text for r in credentials.redact(docs).collect()} == {1: f"[secret] {blob}", 2: f"see {address}"}
 
 
+def test_long_secret_is_linked_to_what_touches_it(spark):
+    # The keys and the account are made up for the test.
+    blob, name = "Zx9" * 300, "user=alice"
+    given = [(1, f"{blob} {name}"), (2, f"{name} {blob}"), (3, blob + " " * 201 + name), (4, blob + " " * 200 + name)]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in given], SCHEMA)
+    got = {r.id: [(s.kind, s.start, s.end) for s in r.spans] for r in credentials.find_secrets(docs).collect()}
+    assert got[1] == [("opaque", 0, 900), ("account", 901, 911)]
+    assert got[2] == [("account", 0, 10), ("opaque", 11, 911)]
+    assert got[3] == [] and got[4] == [("opaque", 0, 900), ("account", 1100, 1110)]
+
+
 def test_repeated_passages_go(docs, rows, empty):
     words = {i: WORD.findall(t or "") for i, t in rows}
     first = {}
