@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigscan.functions import clean_host, label_for_rank, threat_rank
+from sigscan.session import ensure_checkpoint_dir
 
 # Size of the distinct-count sketch, as a power of two: exact for small counts, and well
 # within 5% for large ones.
 SKETCH_BITS = 14
 
+# Thresholds that one row stands for until they are listed.
+THRESHOLD_BLOCK = 1 << 16
+
 
 def rule_hit_stats(matches: DataFrame) -> DataFrame:
     """Per rule: distinct objects (paths) and hosts it hits.
@@ -94,24 +98,43 @@ def infected_content_spread(delivery_results: DataFrame) -> DataFrame:
 def threshold_sweep(results: DataFrame) -> DataFrame:
     """Suspicious and clean counts of uninfected scanned objects at every threshold.
 
-    Objects are first counted per distinct score, a table no longer than the largest
-    score. Every threshold from 0 to that score is then joined to its count, and a
-    running sum from the top gives how many objects score at least the threshold.
+    Objects are first counted per distinct score. The counts are dealt over ranges of
+    scores; a running sum from the top of each range, plus the totals of the higher ranges,
+    gives how many objects score at least that much. The thresholds above the next lower
+    score have the same counts: they are dealt over all tasks in blocks and listed there.
     """
-    scored = results.filter(
-        F.col("status").isin("clean", "suspicious") & F.col("heuristic_score").isNotNull()
-    ).select("heuristic_score")
-    per_score = scored.groupBy(F.col("heuristic_score").alias("threshold")).agg(F.count("*").alias("n"))
-    bounds = scored.agg(F.max("heuristic_score").alias("top"), F.count("*").alias("total"))
-    thresholds = bounds.filter(F.col("top").isNotNull()).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("top").cast("long"))).alias("threshold"), "total"
+    scored = results.filter(F.col("status").isin("clean", "suspicious") & F.col("heuristic_score").isNotNull())
+    per_score = scored.groupBy(F.col("heuristic_score").cast("long").alias("score")).agg(F.count("*").alias("n"))
+    ensure_checkpoint_dir(results.sparkSession)
+    # Kept, so that both uses below see the same ranges.
+    per_score = per_score.repartitionByRange("score").withColumn("part", F.spark_partition_id()).checkpoint()
+
+    # One row per range, so these windows are short.
+    higher = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    parts = per_score.groupBy("part").agg(F.sum("n").alias("in_part"), F.max("score").alias("top")).select(
+        "part",
+        F.coalesce(F.sum("in_part").over(higher), F.lit(0)).alias("above"),
+        F.sum("in_part").over(Window.partitionBy()).alias("total"),
+        F.coalesce(F.lag("top").over(Window.orderBy("part")), F.lit(-1)).alias("below"),
+    )
+    in_part = Window.partitionBy("part")
+    from_top = in_part.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lower = F.coalesce(F.lag("score").over(in_part.orderBy("score")), "below")
+    spans = per_score.join(F.broadcast(parts), "part").select(
+        "score",
+        F.greatest(lower + 1, F.lit(0)).alias("first"),
+        (F.col("above") + F.sum("n").over(from_top)).alias("suspicious"),
+        "total",
     )
-    from_top = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = thresholds.join(per_score, "threshold", "left").withColumn(
-        "suspicious", F.sum(F.coalesce("n", F.lit(0))).over(from_top).cast("long")
+    blocks = spans.filter(F.col("score") >= 0).select(
+        "*", F.explode(F.sequence("first", "score", F.lit(THRESHOLD_BLOCK).cast("long"))).alias("start")
     )
-    return counted.select(
-        "threshold", "suspicious", (F.col("total") - F.col("suspicious")).cast("long").alias("clean")
+    blocks = blocks.repartition(results.sparkSession.sparkContext.defaultParallelism)
+    end = F.least(F.col("start") + (THRESHOLD_BLOCK - 1), "score")
+    return blocks.select(
+        F.explode(F.sequence("start", end)).alias("threshold"),
+        "suspicious",
+        (F.col("total") - F.col("suspicious")).alias("clean"),
     )
 
 
