@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from sigscan.llm.tables import documents
+from sigscan.llm.text import pieces
 
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,8 +35,9 @@ SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Found in new stretches, joined by spaces, if one is empty or has white space at an end.
 UNSAFE = re.compile(r"\s\s|\s$")
 
-# Encodings of short stretches kept by each worker; about 150 bytes each.
-REMEMBERED = 1 << 20
+# Encodings of short stretches kept by each worker while a task runs: about 150 bytes each,
+# 20 MB in all.
+REMEMBERED = 1 << 17
 LONGEST_REMEMBERED = 48
 
 
@@ -165,20 +167,22 @@ def codec(spec: str, quick: bool = False) -> ByteBpe:
     return ByteBpe(spec, quick)
 
 
-def encode(df: DataFrame, spec: str, id_column: str = "doc_id", text_column: str = "text", offsets: bool = False) -> DataFrame:
+def encode(df: DataFrame, spec: str, id_column: str = "doc_id", text_column: str = "text", offsets: bool = False, decoded: bool = False) -> DataFrame:
     """One row per row of ``df``: ``id``, packed ``ids`` of the whole text.
 
-    With ``offsets``, also the arrays ``starts`` and ``ends`` of each token's characters.
+    With ``offsets``, also the arrays ``starts`` and ``ends`` of each token's characters; with
+    ``decoded``, also the ``bytes`` that the ids decode to, to check a vocabulary in one pass.
     A null text counts as empty, and an empty text has no ids. Other columns of ``df``
     are not read.
     """
     rows = df.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     more = ", starts array<bigint>, ends array<bigint>" if offsets else ""
+    more += ", bytes binary" if decoded else ""
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(spec)
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             ids, starts, ends = [], [], []
             for text in batch.column("text"):
                 text = text.as_py()
@@ -190,7 +194,10 @@ def encode(df: DataFrame, spec: str, id_column: str = "doc_id", text_column: str
             columns = {"id": batch.column("id"), "ids": pa.array(ids, pa.binary())}
             if offsets:
                 columns |= {"starts": pa.array(starts, pa.list_(pa.int64())), "ends": pa.array(ends, pa.list_(pa.int64()))}
+            if decoded:
+                columns["bytes"] = pa.array(list(map(own.decode, ids)), pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
+        own.after_space.clear()
 
     return rows.mapInArrow(encoded, f"id {kind}, ids binary{more}")
 
@@ -214,7 +221,7 @@ def decode(df: DataFrame, spec: str) -> DataFrame:
 def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     spec = spec_from_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return decode(encode(documents(spark, tables_dir), spec), spec).select(
+    return encode(documents(spark, tables_dir), spec, decoded=True).select(
         F.col("id").alias("doc_id"),
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

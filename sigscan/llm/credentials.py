@@ -6,8 +6,9 @@ Three weak kinds are too common to report alone: a named account or client ident
 (``account``), a long mixed string (``opaque``) and a network address (``endpoint``).
 A credential usually comes in complementary parts written near each other, so a weak
 candidate is reported only when an interval join finds its counterpart in the same
-scope, a stretch of ``SCOPE`` characters around it: an identifier needs a secret, a
-secret needs an identifier, and an endpoint needs a secret or an identifier.
+scope, a stretch of ``SCOPE`` characters around it: an identifier needs a secret, while a
+secret needs an identifier or an endpoint and an endpoint a secret or an identifier. A long
+mixed string inside an address is part of the address, not a secret beside it.
 
 All positions count code points from the start of the text; ends are exclusive.
 """
@@ -81,11 +82,14 @@ def positions(scanned: DataFrame) -> DataFrame:
     def of_kind(field: int) -> Column:
         return F.element_at(F.create_map(*[F.lit(x) for k in KINDS for x in (k, KINDS[k][field])]), F.col("kind"))
 
-    return (
+    found = (
         hits.withColumn("end", end)
         .where(F.col("length").isNotNull() & (F.col("value") >= of_kind(2)))
         .select("row_no", "kind", of_kind(3).alias("part"), (F.col("end") - F.col("length")).alias("start"), "end")
     )
+    so_far = Window.partitionBy("row_no").orderBy("start")
+    in_address = (F.col("kind") == "opaque") & (F.max(F.when(F.col("kind") == "endpoint", F.col("end"))).over(so_far) > F.col("start"))
+    return found.withColumn("part", F.when(in_address, "endpoint").otherwise(F.col("part")))
 
 
 def linked(spans: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def linked(spans: DataFrame) -> DataFrame:
         F.col("end").alias("o_end"),
         F.explode(F.sequence(first, last)).alias("o_cell"),
     )
-    complements = (F.col("o_part") != F.col("part")) & (F.col("o_part") != "endpoint")
+    complements = (F.col("o_part") != F.col("part")) & ~((F.col("part") == "identifier") & (F.col("o_part") == "endpoint"))
     near = (
         (F.col("row_no") == F.col("o_row"))
         & (F.col("cell") == F.col("o_cell"))

@@ -118,6 +118,7 @@ def pack_documents(df: DataFrame, spec: str, id_column: str = "doc_id", text_col
                     names, tokens, gathered = [], [], 0
         if tokens:
             yield group()
+        own.after_space.clear()
 
     return rows.mapInArrow(packed, schema)
 

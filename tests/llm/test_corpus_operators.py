@@ -83,6 +83,8 @@ def test_token_ids_and_round_trip(docs, rows, empty, reference_tokenizer):
     for i, text in rows:
         assert np.frombuffer(got[i].ids, "<u4").tolist() == reference_tokenizer.encode_ordinary(text or "")
         assert got[i].bytes.decode() == (text or "")
+    together = {r.id: (r.ids, r.bytes) for r in byte_bpe.encode(docs, spec, decoded=True).collect()}
+    assert together == {i: (r.ids, r.bytes) for i, r in got.items()}
     assert byte_bpe.encode(empty, spec).count() == 0
 
 
@@ -160,13 +162,34 @@ def test_secret_scan_links_weak_parts(spark, empty):
     assert credentials.find_secrets(empty).count() == 0
 
 
-def test_address_beside_an_opaque_secret_is_reported(spark):
-    # The address and the key are made up for the test.
+def test_address_and_opaque_secret_beside_it_are_reported(spark):
+    # The addresses, the account and the key are made up for the test.
     address, blob = "https://db.example.com/v1", "Zx9" * 12
-    docs = spark.createDataFrame([(1, f"{address} {blob}", "", ""), (2, f"see {address}", "", "")], SCHEMA)
+    page = "https://www.example.com/News/Archive/2024/Some-long-title-of-a-page"
+    given = [f"{address} {blob}", f"see {address}", f"{page} and {page}", f"user: someone, {address}"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(given)], SCHEMA)
     got = {r.id: [(s.kind, s.start, s.end) for s in r.spans] for r in credentials.find_secrets(docs).collect()}
-    assert got == {1: [("endpoint", 0, 25)], 2: []}
-    assert {r.doc_id: r.text for r in credentials.redact(docs).collect()} == {1: f"[secret] {blob}", 2: f"see {address}"}
+    assert got == {0: [("endpoint", 0, 25), ("opaque", 26, 62)], 1: [], 2: [], 3: [("endpoint", 15, 40)]}
+    assert {r.doc_id: r.text for r in credentials.redact(docs).collect()}[0] == "[secret] [secret]"
+
+
+def test_strong_secrets_equal_plain_search(spark):
+    # Invented texts, dense with made-up credentials and with strings that only resemble them.
+    pick = random.Random(6)
+    parts = ["password", "Secret", "api_key", "apiKEY", "token", '"', "'", ": ", " = ", ":=", "é", "😀", " ", "\n", "AKIA", "abc123", "x.y/z+w=="]
+    parts += ["AKIA" + "Z9" * 8, "akia" + "Z9" * 8, "0a" * 12, "f" * 23, "F" * 24, "0123456789abcdef" * 3]
+    given = ["".join(pick.choice(parts) for _ in range(pick.randint(1, 80))) for _ in range(400)]
+    assign = re.compile("""((?i:password|passwd|secret|token|api_?key))["']?\\x20*[:=]\\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+
+    def plain(text):
+        spans = [(m.start(), 0, m.end(), "assign") for m in assign.finditer(text) if len(m[2]) >= 6]
+        spans += [(m.start(), 1, m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        return sorted(spans + [(m.start(), 2, m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
+
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(given)], SCHEMA)
+    got = {r.id: [tuple(s) for s in r.spans if s.kind in credentials.STRONG] for r in credentials.find_secrets(docs).collect()}
+    assert sum(map(len, got.values())) > 1000
+    assert got == {i: plain(t) for i, t in enumerate(given)}
 
 
 def test_long_secret_is_linked_to_what_touches_it(spark):
