@@ -3,7 +3,8 @@
 The network reads a text word by word. It predicts each next word in two steps, first the
 word's class, then the word within its class, so a step costs about the root of the
 vocabulary. Training goes back through ``STEPS`` words at a time; between such windows the
-state is carried on, in training as in scoring, so that a document is judged as a whole.
+state is carried on, so that a document is judged as a whole. In training it is carried through
+stretches of up to ``STRETCH`` words, so that one long text doesn't hold up all others.
 
 The network learns from all training texts. In each round every task trains a copy of the
 shared weights on its own texts, and the copies are averaged. A pass over the texts takes
@@ -31,12 +32,12 @@ from sigscan.llm.text import Words, pieces
 HIDDEN = 24
 STEPS = 32
 LANES = 256
+STRETCH = 1 << 10
 EPOCHS = 2
 ROUNDS = 4  # in each epoch
 RATE = 0.01
 END = 0  # hash of the token that ends every text
 RARE = 0  # place of rare words in the vocabulary
-BLOCK = 1 << 11  # rows of weights changed at once
 CHUNK = 1 << 18  # numbers in a row of weights
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -59,9 +60,14 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each row's target, and all probabilities, which take the place of ``x``."""
+    x -= x.max(axis=1, keepdims=True)
+    chosen = x[np.arange(len(x)), target]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    x *= (1 / total)[:, None]
+    return chosen - np.log(total), x
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -123,28 +129,32 @@ class GatedNetwork:
     def likelihood(self, h: np.ndarray, target: np.ndarray, grad: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target; with ``grad``, also the slopes for states."""
         p, n, kind = self.p, np.arange(len(target)), self.kind[target]
-        by_class = log_softmax(h @ p["classes"] + p["class_bias"])
-        out, back = by_class[n, kind], None
+        part = np.float32(1 / (STEPS * LANES))
+        out, slope = softmax(h @ p["classes"] + p["class_bias"], kind)
+        back = None
         if grad is not None:
             # By the size of a full window, so that the few texts of a last one weigh little.
-            slope = np.exp(by_class)
             slope[n, kind] -= 1
-            slope /= STEPS * LANES
+            slope *= part
             grad["classes"], grad["class_bias"], back = h.T @ slope, slope.sum(axis=0), slope @ p["classes"].T
-            grad["words"], grad["word_bias"] = np.zeros_like(p["words"]), np.zeros_like(p["word_bias"])
+            grad["words"], grad["word_bias"] = [], []
         order = np.argsort(kind, kind="stable")
         cuts = np.searchsorted(kind[order], np.arange(len(self.edge)))
-        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.edge) > 1)):
-            own, a, b = order[cuts[k] : cuts[k + 1]], self.edge[k], self.edge[k + 1]
-            mine, at = h[own], (n[: len(own)], target[own] - a)
-            within = log_softmax(mine @ p["words"][a:b].T + p["word_bias"][a:b])
-            out[own] += within[at]
+        sorted_h, sorted_target = h[order], target[order]
+        more, sorted_back = np.zeros(len(order), np.float32), np.zeros_like(h)
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.edge) > 1)).tolist():
+            own, a, b = slice(cuts[k], cuts[k + 1]), self.edge[k], self.edge[k + 1]
+            mine, at = sorted_h[own], sorted_target[own] - a
+            more[own], slope = softmax(mine @ p["words"][a:b].T + p["word_bias"][a:b], at)
             if grad is not None:
-                slope = np.exp(within)
-                slope[at] -= 1
-                slope /= STEPS * LANES
-                grad["words"][a:b], grad["word_bias"][a:b] = slope.T @ mine, slope.sum(axis=0)
-                back[own] += slope @ p["words"][a:b]
+                slope[n[: len(at)], at] -= 1
+                slope *= part
+                grad["words"].append((slice(a, b), slope.T @ mine))
+                grad["word_bias"].append((slice(a, b), slope.sum(axis=0)))
+                sorted_back[own] = slope @ p["words"][a:b]
+        out[order] += more
+        if grad is not None:
+            back[order] += sorted_back
         return out, back
 
     def windows(self, ids: np.ndarray, first: np.ndarray, end: int) -> Iterator[tuple]:
@@ -183,6 +193,11 @@ class Training:
     def fit(self, ids: np.ndarray, first: np.ndarray, end: int) -> None:
         h = np.zeros((LANES, HIDDEN), np.float32)
         self.seen += np.bincount(ids, minlength=len(self.seen))
+        length = np.diff(first)
+        # Long texts go on in other lanes, each stretch from a state of its own.
+        stretches = -(-length // STRETCH)
+        start = np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches)
+        first = np.append(np.repeat(first[:-1], stretches) + STRETCH * start, first[-1])
         for live, at, inputs, starts, target in self.network.windows(ids, first, end):
             self.step += 1
             grad: dict = {}
@@ -190,18 +205,27 @@ class Training:
             h[live], some = states[-1], at >= 0
             slopes = np.zeros_like(states)
             slopes[some] = self.network.likelihood(states[some], target[some], grad)[1]
-            rows, grad["embed"] = self._back(inputs, starts, trace, slopes, grad)
+            grad["embed"] = [self._back(inputs, starts, trace, slopes, grad)]
             for k, g in grad.items():
-                self._adjust(k, rows if k == "embed" else None, g)
-
-    def _adjust(self, k: str, rows: np.ndarray | None, g: np.ndarray) -> None:
-        # A block at a time, which stays in the processor's cache.
-        for i in range(0, len(g), BLOCK):
-            at, new = slice(i, i + BLOCK) if rows is None else rows[i : i + BLOCK], g[i : i + BLOCK]
-            mean = self.mean[k][at] = 0.9 * self.mean[k][at] + 0.1 * new
-            square = self.square[k][at] = 0.99 * self.square[k][at] + 0.01 * new * new
-            root = np.sqrt(square * np.float32(1 / (1 - 0.99**self.step))) + np.float32(1e-6)
-            self.network.p[k][at] -= np.float32(self.rate / (1 - 0.9**self.step)) * mean / root
+                for at, new in g if isinstance(g, list) else [(slice(None), g)]:
+                    self._adjust(k, at, new)
+
+    def _adjust(self, k: str, at: slice | np.ndarray, new: np.ndarray) -> None:
+        """Change the rows ``at`` of some weights, those of words and classes that were seen."""
+        mean, square = self.mean[k][at], self.square[k][at]
+        mean *= np.float32(0.9)
+        mean += np.float32(0.1) * new
+        square *= np.float32(0.99)
+        new *= new
+        new *= np.float32(0.01)
+        square += new
+        root = np.sqrt(square, out=new)
+        root += np.float32(1e-6)
+        np.divide(mean, root, out=root)
+        root *= np.float32(self.rate * (1 - 0.99**self.step) ** 0.5 / (1 - 0.9**self.step))
+        if not isinstance(at, slice):
+            self.mean[k][at], self.square[k][at] = mean, square
+        self.network.p[k][at] -= root
 
     def _back(self, inputs: np.ndarray, starts: np.ndarray, trace: list, slopes: np.ndarray, grad: dict) -> tuple[np.ndarray, np.ndarray]:
         """Adds the slopes of the recurrent weights to ``grad``; returns input words and theirs."""
@@ -243,7 +267,7 @@ def train(network: GatedNetwork, texts: DataFrame, end: int) -> None:
                 own.fit(*unpacked(batch.column("places")), end)
             if own:
                 for k, weight in own.weights().items():
-                    change = (own.network.p[k] - shared.value.p[k]).reshape(len(weight), -1) * weight[:, None].astype(np.float32)
+                    change = (own.network.p[k] - shared.value.p[k]).reshape(len(weight), -1).astype(np.float16)
                     rows = max(1, CHUNK // change.shape[1])
                     for i in range(0, len(weight), rows):
                         part = {"change": [change[i : i + rows].tobytes()], "weight": [weight[i : i + rows].tobytes()]}
@@ -253,7 +277,7 @@ def train(network: GatedNetwork, texts: DataFrame, end: int) -> None:
             sums: dict = {}
             for r in (r for batch in batches for r in batch.to_pylist()):
                 weight = np.frombuffer(r["weight"])
-                change = np.frombuffer(r["change"], np.float32).reshape(len(weight), -1).astype(float)
+                change = np.frombuffer(r["change"], np.float16).reshape(len(weight), -1) * weight[:, None]
                 before = sums.get((r["name"], r["start"]), (0, 0))
                 sums[r["name"], r["start"]] = before[0] + change, before[1] + weight
             for (name, start), (change, weight) in sums.items():
