@@ -10,30 +10,37 @@ Two row-local forms compute the same hit list without any shuffle:
 * ``expr``: one built-in ``contains`` per rule in a single projection. Stays in the
   JVM and inside whole-stage code generation; cost grows with bytes x rules.
 * ``automaton``: an Aho-Corasick automaton (Aho and Corasick, CACM 18(6), 1975) run in
-  ``mapInArrow``; one pass over the bytes whatever the number of rules. Identical
-  contents within one task are matched once.
+  ``mapInArrow``; one pass over the bytes for all rules of a shard. Identical contents
+  within one task are matched once.
 
-``auto`` picks ``expr`` for small rule sets and the automaton beyond
-``EXPR_RULE_LIMIT`` rules when the ``ahocorasick`` module is available.
+Rule sets of any size work: they are cut into shards of ``SHARD_BYTES`` of needles. A task
+holds some contents and one shard's automaton at a time, and applies the shards in turn.
+
+``auto`` picks ``expr`` for small rule sets and the automaton, which needs the
+``ahocorasick`` module, beyond ``EXPR_RULE_LIMIT`` rules.
 """
 
 from __future__ import annotations
 
 import hashlib
 import importlib.util
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sigscan.functions import hex_lower, utf8_lossy
 from sigscan.functions.bytes import LOWER_ASCII as LOWER
 from sigscan.functions.bytes import UPPER_ASCII as UPPER
 
-# Needle rules are compiled into the scan, so their number is bounded.
-MAX_NEEDLE_RULES = 200_000
+# Needles of one automaton, which takes some fifty times their size in memory.
+SHARD_BYTES = 2 << 20
+# Contents a task holds while several shards are applied to them.
+HELD_BYTES = 64 << 20
+# Up to this many needle rules are sorted on the driver instead of by a Spark job.
+LOCAL_RULES = 10_000
 # Above this many rules the automaton is cheaper than one contains() per rule.
 EXPR_RULE_LIMIT = 48
 
@@ -82,9 +89,15 @@ class NeedleRule:
 
 @dataclass(frozen=True)
 class CompiledNeedles:
-    """Needle rules in a fixed order; a hit is reported as a position in ``rules``."""
+    """Needle rules in a fixed order; a hit is reported as a position in ``rules``.
+
+    ``rules`` are those of the first shard. Further shards have left the driver: each is a
+    broadcast of a ``payload``, listed in ``more`` with its name.
+    """
 
     rules: tuple[NeedleRule, ...]
+    more: tuple[tuple[str, Broadcast], ...] = ()
+    longest: int = 0
 
     @property
     def fingerprint(self) -> str:
@@ -94,6 +107,10 @@ class CompiledNeedles:
             h.update(r.needle)
         return h.hexdigest()
 
+    def payload(self) -> tuple[list[tuple[bytes, bool]], list[tuple]]:
+        """What a task needs of ``rules``: needles with their case handling, and evidence."""
+        return [(r.needle, r.folded) for r in self.rules], self.evidence_rows()
+
     def evidence_rows(self) -> list[tuple]:
         """One evidence tuple per rule, in ``EVIDENCE_TYPE`` field order."""
         return [
@@ -143,20 +160,19 @@ def _sql_bytes(value: bytes) -> str:
     return f"X'{value.hex()}'"
 
 
-def compile_needles(needle_rules: DataFrame, feed_paths: list[str]) -> CompiledNeedles:
-    """Collect the needle rules of the given feeds, after checking their number.
-
-    Rules come from feeds, which are small documents, so this is bounded; the check
-    turns an unexpectedly large rule table into a clear error instead of a driver
-    out-of-memory.
-    """
-    n = needle_rules.count()
-    if n > MAX_NEEDLE_RULES:
-        raise ValueError(f"{n} needle rules exceed the limit of {MAX_NEEDLE_RULES}")
-    feed_no = {p: i for i, p in enumerate(feed_paths)}
-    rows = needle_rules.collect()
-    rules = [
-        NeedleRule(
+def _in_order(needle_rules: DataFrame, feed_no: dict[str, int]) -> Iterator[NeedleRule]:
+    """The needle rules of some feeds in evidence order; the driver holds a part at a time."""
+    rows: Iterable = needle_rules.limit(LOCAL_RULES + 1).collect()
+    if len(rows) > LOCAL_RULES:
+        number = F.element_at(F.create_map(*[F.lit(x) for item in feed_no.items() for x in item]), F.col("feed_path"))
+        kind = F.when(F.col("type") == "pattern", TYPE_ORDER["pattern"]).otherwise(TYPE_ORDER["heuristic"])
+        mine = needle_rules.filter(F.col("feed_path").isin(*feed_no))
+        rows = mine.orderBy(number, kind, "rule_index").toLocalIterator()
+    else:
+        rows = [r for r in rows if r.feed_path in feed_no]
+        rows.sort(key=lambda r: (feed_no[r.feed_path], TYPE_ORDER[r.type], r.rule_index))
+    for r in rows:
+        yield NeedleRule(
             feed_no[r.feed_path],
             r.type,
             int(r.rule_index),
@@ -166,11 +182,31 @@ def compile_needles(needle_rules: DataFrame, feed_paths: list[str]) -> CompiledN
             r.score,
             r.case_sensitive,
         )
-        for r in rows
-        if r.feed_path in feed_no
-    ]
-    rules.sort(key=lambda r: (r.feed_no, TYPE_ORDER[r.type], r.rule_index))
-    return CompiledNeedles(tuple(rules))
+
+
+def _shards(rules: Iterable[NeedleRule]) -> Iterator[tuple[NeedleRule, ...]]:
+    """Runs of rules with up to ``SHARD_BYTES`` of needles, at least one rule each."""
+    shard: list[NeedleRule] = []
+    size = 0
+    for rule in rules:
+        if shard and size + len(rule.needle) > SHARD_BYTES:
+            yield tuple(shard)
+            shard, size = [], 0
+        shard.append(rule)
+        size += len(rule.needle)
+    yield tuple(shard)
+
+
+def compile_needles(needle_rules: DataFrame, feed_paths: list[str]) -> CompiledNeedles:
+    """Cut the needle rules of the given feeds into shards, in evidence order."""
+    shards = _shards(_in_order(needle_rules, {p: i for i, p in enumerate(feed_paths)}))
+    first, more = next(shards), []
+    longest = max((len(r.needle) for r in first), default=0)
+    for rules in shards:
+        longest = max(longest, *(len(r.needle) for r in rules))
+        shard = CompiledNeedles(rules)
+        more.append((shard.fingerprint, needle_rules.sparkSession.sparkContext.broadcast(shard.payload())))
+    return CompiledNeedles(first, tuple(more), longest)
 
 
 def _expr_hits(content_col: str, compiled: CompiledNeedles) -> Column:
@@ -256,48 +292,79 @@ def _evidence_arrow_type():
     )
 
 
-def _automaton_mapper(key: str, rules_bc, content_col: str, memo_col: str | None):
+EVIDENCE_FIELDS = ("feed_no", "type_order", "rule_index", "type", "name", "threat_level", "detail", "score", "folded")
+
+
+def _apply_shard(key: str, shard: Broadcast, contents: list[bytes | None], hits: list[list | None]) -> None:
+    """Add the evidence of one shard's rules to the hits of each content."""
+    needles, evidence = shard.value
+    machine = _automaton_for(key, needles)
+    for content, found in zip(contents, hits):
+        if content is not None:
+            found.extend(dict(zip(EVIDENCE_FIELDS, evidence[p])) for p in _match_one(content, *machine))
+
+
+def _held(batches: Iterator, content_col: str, most: int) -> Iterator[list]:
+    """Lists of batches whose contents add up to about ``most`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.column(batch.schema.get_field_index(content_col)).nbytes
+        if size >= most:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _automaton_mapper(shards: list[tuple[str, Broadcast]], content_col: str, memo_col: str | None):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        needles, evidence = rules_bc.value
-        plain, folded, always = _automaton_for(key, needles)
-        fields = ("feed_no", "type_order", "rule_index", "type", "name", "threat_level", "detail", "score", "folded")
-        records = [dict(zip(fields, e)) for e in evidence]
         ev_type = _evidence_arrow_type()
         memo: dict = {}
-        for batch in batches:
-            names = batch.schema.names
-            contents = batch.column(names.index(content_col)).to_pylist()
-            keys = batch.column(names.index(memo_col)).to_pylist() if memo_col else [None] * len(contents)
-            hits = []
-            for content, k in zip(contents, keys):
-                if content is None:
-                    hits.append(None)
-                    continue
-                if k is not None and k in memo:
-                    hits.append(memo[k])
-                    continue
-                h = [records[p] for p in _match_one(content, plain, folded, always)]
-                if k is not None:
-                    if len(memo) >= _MEMO_LIMIT:
-                        memo.clear()
-                    memo[k] = h
-                hits.append(h)
-            cols = [batch.column(i) for i, n in enumerate(names) if n != content_col]
-            out_names = [n for n in names if n != content_col] + ["_ev"]
-            cols.append(pa.array(hits, type=ev_type))
-            yield pa.RecordBatch.from_arrays(cols, names=out_names)
+        for held in _held(batches, content_col, HELD_BYTES if len(shards) > 1 else 0):
+            # Each distinct content once, unless it was matched before.
+            contents: list = []
+            hits: list = []
+            wanted: list[list] = []
+            for batch in held:
+                found = []
+                keys = batch.column(memo_col).to_pylist() if memo_col else [None] * batch.num_rows
+                for content, k in zip(batch.column(content_col), keys):
+                    known = None if k is None else memo.get(k)
+                    if known is None and content.is_valid:
+                        known = []
+                        contents.append(content.as_py())
+                        hits.append(known)
+                        if k is not None:
+                            memo[k] = known
+                    found.append(known if content.is_valid else None)
+                wanted.append(found)
+            for key, shard in shards:
+                _apply_shard(key, shard, contents, hits)
+                if len(shards) > 1:
+                    # The next shard takes its place in memory; its file stays for the next contents.
+                    vars(shard).pop("_value", None)
+            for batch, found in zip(held, wanted):
+                names = [n for n in batch.schema.names if n != content_col]
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, type=ev_type)], names=[*names, "_ev"])
+            if len(memo) >= _MEMO_LIMIT:
+                memo.clear()
 
     return run
 
 
 def choose_method(compiled: CompiledNeedles, method: str = "auto") -> str:
-    if method == "auto":
-        return "automaton" if HAVE_AUTOMATON and len(compiled.rules) > EXPR_RULE_LIMIT else "expr"
-    if method not in ("expr", "automaton"):
+    if method not in ("auto", "expr", "automaton"):
         raise ValueError(f"unknown matcher {method!r}")
-    return method
+    large = bool(compiled.more) or len(compiled.rules) > EXPR_RULE_LIMIT
+    if method == "expr" and compiled.more:
+        raise ValueError("a rule set of several shards needs the automaton")
+    chosen = ("automaton" if large else "expr") if method == "auto" else method
+    if chosen == "automaton" and not HAVE_AUTOMATON:
+        raise RuntimeError(f"matching more than {EXPR_RULE_LIMIT} needle rules needs the module ahocorasick")
+    return chosen
 
 
 def with_needle_hits(
@@ -325,12 +392,10 @@ def with_needle_hits(
             lit = compiled.evidence_literals()
             ev = F.transform(_expr_hits(content_col, compiled), lambda p: F.element_at(lit, p + 1))
         return df.withColumn("_ev", ev).drop(content_col)
-    spark = df.sparkSession
-    payload = ([(r.needle, r.folded) for r in compiled.rules], compiled.evidence_rows())
-    bc = spark.sparkContext.broadcast(payload)
+    shards = [(compiled.fingerprint, df.sparkSession.sparkContext.broadcast(compiled.payload())), *compiled.more]
     out_fields = [f for f in df.schema.fields if f.name != content_col]
     out_schema = T.StructType(out_fields + [T.StructField("_ev", EVIDENCE_SCHEMA)])
-    return df.mapInArrow(_automaton_mapper(compiled.fingerprint, bc, content_col, memo_col), out_schema)
+    return df.mapInArrow(_automaton_mapper(shards, content_col, memo_col), out_schema)
 
 
 # ---------------------------------------------------------------- long-form hits
@@ -341,11 +406,6 @@ def needle_hits_long(hits_df: DataFrame, compiled: CompiledNeedles, keys: list[s
     return hits_df.select(*keys, F.explode("_ev").alias("e")).select(*keys, "e.*")
 
 
-def needle_detail(rule_type: Column, needle: Column) -> Column:
-    """Evidence detail of a needle rule: lowercase hex for patterns, lossy UTF-8 text else."""
-    return F.when(rule_type == "pattern", hex_lower(needle)).otherwise(utf8_lossy(needle))
-
-
 # ---------------------------------------------------------------- segments
 
 

@@ -133,8 +133,7 @@ def segment_hits(objects: DataFrame, rules: RuleSet, segment_size: int, method:
     """
     feeds_ = sorted(r.feed_path for r in rules.thresholds.collect())
     compiled = matching.compile_needles(rules.needle_rules, feeds_)
-    longest = max((len(r.needle) for r in compiled.rules), default=0)
-    segs = matching.segments(objects.select("path", "content"), "content", segment_size, max(longest - 1, 0))
+    segs = matching.segments(objects.select("path", "content"), "content", segment_size, max(compiled.longest - 1, 0))
     spread = segs.repartition(F.col("path"), F.col("_offset"))
     hits = matching.with_needle_hits(spread, "content", compiled, method)
     long_form = matching.needle_hits_long(hits, compiled, ["path"])

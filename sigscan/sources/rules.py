@@ -1,8 +1,8 @@
 """Rule sets: the hash, pattern and heuristic rules a scan applies.
 
 A ``RuleSet`` holds rules of one or more feeds as DataFrames. Hash rules are only
-ever joined, so a digest list of any length works; pattern and heuristic rules are
-compiled into the scan and must stay within ``MAX_NEEDLE_RULES``.
+ever joined, and pattern and heuristic rules are matched shard by shard, so rule lists of any
+length work.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigscan.operators.matching import MAX_NEEDLE_RULES
+from sigscan.operators.matching import LOCAL_RULES
 from sigscan.sources import digests, feeds
 
 CORE_FEED = "feeds/core.json"
@@ -51,16 +51,16 @@ class RuleSet:
     def materialize(self) -> "RuleSet":
         """Compute the rules once and cut their lineage.
 
-        Needle rules and thresholds come from feeds, which are small documents; their
-        count is checked and they become local relations. Hash rules grow with the
-        digest lists and are checkpointed to the session's checkpoint folder instead;
-        their count is kept so scans can decide on a broadcast without counting again.
+        Thresholds, one per feed, become a local relation, and so do needle rules while
+        they are few. Longer lists and all hash rules are checkpointed to the session's
+        checkpoint folder; the number of hash rules is kept, so that scans can decide on a
+        broadcast without counting again.
         """
         spark = self.thresholds.sparkSession
-        n = self.needle_rules.count()
-        if n > MAX_NEEDLE_RULES:
-            raise ValueError(f"{n} needle rules exceed the limit of {MAX_NEEDLE_RULES}")
-        needles = spark.createDataFrame(self.needle_rules.collect(), self.needle_rules.schema)
+        if self.needle_rules.count() <= LOCAL_RULES:
+            needles = spark.createDataFrame(self.needle_rules.collect(), self.needle_rules.schema)
+        else:
+            needles = self.needle_rules.checkpoint()
         thresholds = spark.createDataFrame(self.thresholds.collect(), self.thresholds.schema)
         hashes = self.hash_rules.checkpoint()
         return RuleSet(hashes, needles, thresholds, hashes.count())

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from helpers import objects, rule_set
 from sigscan.operators import matching
 from sigscan.plans import table_scan
@@ -63,6 +61,30 @@ def test_forms_agree_with_brute_force(spark):
             assert got == expected, (seed, method)
 
 
+def test_shards_of_needles_give_the_hits_of_one(spark, monkeypatch):
+    contents, patterns, heuristics = random_case(3)
+    expected = brute_force(contents, patterns, heuristics)
+    monkeypatch.setattr(matching, "LOCAL_RULES", 5)
+    for size in (1, 7, 40):
+        monkeypatch.setattr(matching, "SHARD_BYTES", size)
+        assert hits_by_form(spark, contents, patterns, heuristics, "auto")[0] == expected, size
+
+
+def test_a_million_needles(spark):
+    # Made-up needles: every number below a million, written out.
+    numbers = spark.range(1_000_000)
+    rules = numbers.selectExpr(
+        "'f' AS feed_path", "'pattern' AS type", "int(id) AS rule_index", "concat('n', id) AS name", "'low' AS threat_level",
+        "encode(format_string('<%06d>', id), 'UTF-8') AS needle", "CAST(NULL AS BIGINT) AS score", "CAST(NULL AS BOOLEAN) AS case_sensitive",
+    )
+    compiled = matching.compile_needles(rules, ["f"])
+    assert len(compiled.more) >= 3 and compiled.longest == 8
+    objs = spark.createDataFrame([("a", bytearray(b"<000000><999999><5><314159>")), ("b", bytearray(b"none")), ("c", None)], "path string, content binary")
+    hits = {r.path: r._ev for r in matching.with_needle_hits(objs.coalesce(1), "content", compiled).collect()}
+    assert [e.rule_index for e in hits["a"]] == [0, 314159, 999999]
+    assert hits["b"] == [] and hits["c"] is None
+
+
 def test_segment_size_never_changes_hits(spark):
     contents, patterns, heuristics = random_case(7, n_objects=25, n_rules=20)
     expected = brute_force(contents, patterns, heuristics)
@@ -93,4 +115,3 @@ def test_fold_expression_matches_python(spark):
     for s, r in zip(samples, rows):
         assert bytes(r.f) == s.translate(FOLD)
         assert r.u == s.decode("utf-8", "replace")
-    assert F is not None
