@@ -179,19 +179,17 @@ def latest_object_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and byte size of each current object, ready for scanning."""
-    return objects.read_objects(objects.latest_object_versions(_objects(spark, tables_dir)))
+    return objects.read_objects(_objects(spark, tables_dir))
 
 
 def skip_oversize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current objects above the size cap, as skipped rows; their content is never examined."""
-    return objects.skip_oversize(read_objects(spark, tables_dir), CAP)
+    return objects.skip_oversize(objects.measured(_objects(spark, tables_dir)), CAP)
 
 
 def scan_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current objects within the cap whose content could not be read, as error rows with the read error."""
-    current = objects.latest_object_versions(_objects(spark, tables_dir))
-    read = objects.read_objects(current).join(current.select("path", "read_error"), "path")
-    return objects.scan_errors(read, CAP, scan_ops.READ_ERROR_FALLBACK)
+    return objects.scan_errors(objects.measured(_objects(spark, tables_dir)), CAP, scan_ops.READ_ERROR_FALLBACK)
 
 
 def fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +241,7 @@ def match_segments(spark: SparkSession, tables_dir: str, segment_size: int = 102
     One large object spreads over many tasks; the rows do not depend on ``segment_size``.
     """
     rs = core_rule_set(spark, tables_dir)
-    current = objects.read_objects(objects.latest_object_versions(_objects(spark, tables_dir)))
+    current = objects.read_objects(_objects(spark, tables_dir))
     scanned = current.filter(F.col("content").isNotNull() & (F.col("size_bytes") <= CAP)).select("path", "content")
     return table_scan.segment_hits(scanned, rs, segment_size)
 
@@ -385,7 +383,8 @@ def daily_findings_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contents held by two or more current paths, so each is scanned once and copies are spotted."""
-    return analytics.duplicate_content_groups(objects.latest_object_versions(_objects(spark, tables_dir)))
+    digest = F.sha2("content", 256).alias("sha256")
+    return analytics.duplicate_content_groups(objects.measured(_objects(spark, tables_dir), digest))
 
 
 def approx_distinct_contents_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:

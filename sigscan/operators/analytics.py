@@ -150,20 +150,15 @@ def daily_findings_by_host(results: DataFrame) -> DataFrame:
 def duplicate_content_groups(current: DataFrame) -> DataFrame:
     """Contents held by two or more current paths: paths, distinct hosts and byte size.
 
-    The digest is computed where each row is read; only digest, host and size move.
+    ``current``: path, host, sha256 (null where content is missing) and size_bytes.
     """
-    d = current.filter(F.col("content").isNotNull()).select(
-        "path",
-        F.sha2("content", 256).alias("sha256"),
-        clean_host("host").alias("host"),
-        F.octet_length("content").cast("long").alias("bytes"),
-    )
     return (
-        d.groupBy("sha256")
+        current.filter(F.col("sha256").isNotNull())
+        .groupBy("sha256")
         .agg(
             F.count("path").alias("paths"),
             F.count_distinct("host").alias("hosts"),
-            F.max("bytes").alias("bytes"),
+            F.max("size_bytes").alias("bytes"),
         )
         .filter(F.col("paths") >= 2)
     )

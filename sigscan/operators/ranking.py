@@ -1,4 +1,4 @@
-"""Row numbers within groups that stay balanced when one group is huge.
+"""Row numbers and running totals within groups that stay balanced when one group is huge.
 
 ``row_number()`` over a window partitioned by the group puts every row of a group in
 one task. Here rows are range-partitioned on (group, order) instead, so a hot group
@@ -34,3 +34,19 @@ def rank_within(df: DataFrame, group: str, order: list[str], name: str, partitio
     ranked = ordered.join(broadcast_if_bounded(shares), ["_pid", group])
     rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long")
     return ranked.withColumn(name, rank).drop("_pid", "_id", "_pos", "_first", "_n", "_before")
+
+
+def running_total(df: DataFrame, group: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and with each row of its ``group``, in ``order`` (no ties).
+
+    A group's rows lie in ranges, one per partition. Each range is summed on its own, and
+    what came before it is the sum of the earlier ranges' totals.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.repartitionByRange(n, group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_pid", group).agg(F.sum(value).alias("_n"))
+    totals = totals.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    so_far = Window.partitionBy("_pid", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.withColumn("_within", F.sum(value).over(so_far)).join(broadcast_if_bounded(totals), ["_pid", group])
+    return summed.withColumn(name, F.col("_before") + F.col("_within")).drop("_pid", "_before", "_within")

@@ -111,11 +111,7 @@ def scan(
     """
     if cap <= 0:
         raise ValueError("the size cap must be positive")
-    feeds = sorted(rules.thresholds.collect(), key=lambda r: r.feed_path)
-    feed_paths = [r.feed_path for r in feeds]
-    feed_no = {p: i for i, p in enumerate(feed_paths)}
-    compiled = compile_needles(rules.needle_rules, feed_paths)
-
+    compiled = compile_needles(rules.needle_rules, feed_order(rules))
     cols = objects.columns
     declared = F.col("size_bytes").cast("long") if "size_bytes" in cols else F.lit(None).cast("long")
     read_error = F.col("read_error") if "read_error" in cols else F.lit(None).cast("string")
@@ -133,8 +129,24 @@ def scan(
         F.md5("_content").alias("md5"),
         F.sha2("_content", 256).alias("sha256"),
     )
-    hits = with_needle_hits(prepared, "_content", compiled, method, memo_col="sha256")
+    return judge(with_needle_hits(prepared, "_content", compiled, method, memo_col="sha256"), rules, cap)
+
+
+def feed_order(rules: RuleSet) -> list[str]:
+    """The feeds of a rule set in the order by which needle hits number them."""
+    return sorted(r.feed_path for r in rules.thresholds.collect())
 
+
+def judge(hits: DataFrame, rules: RuleSet, cap: int) -> DataFrame:
+    """The results of ``scan`` from digests and needle hits, however these were found.
+
+    ``hits`` has md5 and sha256 (null where nothing was examined), ``_ev`` (needle hits),
+    size_bytes, _no_content and _read_error; its other columns are the object's key.
+    """
+    feeds = sorted(rules.thresholds.collect(), key=lambda r: r.feed_path)
+    feed_no = {r.feed_path: i for i, r in enumerate(feeds)}
+    own = ("md5", "sha256", "_ev", "size_bytes", "_no_content", "_read_error")
+    keys = [c for c in hits.columns if c not in own]
     for algorithm in ("sha256", "md5"):
         index = _hash_index(rules, feed_no, algorithm)
         # An index has at most one row per hash rule, so a known rule count bounds it.

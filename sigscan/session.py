@@ -19,6 +19,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Python tasks get rows of any size in bounded batches.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(32 << 20))
         # Streaming state (ids already seen) lives on disk in RocksDB, not on the heap.
         .config(
             "spark.sql.streaming.stateStore.providerClass",

@@ -9,10 +9,12 @@ object arrives. The current version of a path is the delivery with the latest
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigscan.functions import byte_length, clean_host, oversize_message, utf8_bytes
+from sigscan.operators.joins import broadcast_if_bounded
 
 OBJECT_COLUMNS = [
     "object_id",
@@ -37,28 +39,75 @@ def version_order() -> Column:
     )
 
 
-def current_version_ids(scan_objects: DataFrame) -> DataFrame:
-    """Per path: the current ``object_id`` and the number of distinct versions.
+def measured(scan_objects: DataFrame, *more: Column) -> DataFrame:
+    """The current version of each path without its content: size, digest and ``unread``.
 
-    Reads only the small key columns (never content) and aggregates them partially on
-    the map side, so a path with very many versions does not load one task.
+    Content is measured where each row is read; only small rows are reduced to the current
+    version. ``size_bytes`` is the content's length, or the declared size of an object
+    whose content is missing (``unread``).
     """
-    meta = scan_objects.select("path", "object_id", "mtime", "ingested_at")
-    return meta.groupBy("path").agg(
-        F.max_by(F.col("object_id"), version_order()).alias("object_id"),
-        F.count_distinct("object_id").alias("versions"),
+    rows = scan_objects.select(
+        "path",
+        "object_id",
+        clean_host("host").alias("host"),
+        F.coalesce(byte_length("content"), F.col("size_bytes").cast("long")).alias("size_bytes"),
+        F.col("content").isNull().alias("unread"),
+        "read_error",
+        "mtime",
+        "ingested_at",
+        *more,
     )
+    rest = [c for c in rows.columns if c != "path"]
+    return rows.groupBy("path").agg(F.max_by(F.struct(*rest), version_order()).alias("r")).select("path", "r.*")
 
 
-def latest_object_versions(scan_objects: DataFrame) -> DataFrame:
-    """The current delivery of each distinct path, host trimmed and lowercased.
+# Rows of a file that one mark covers, a bit each.
+MARKED_ROWS = 1 << 12
+# Marks sent to every task: each takes up to a kilobyte, so these cover a billion objects.
+MARKS_MAX = 250_000
 
-    Content moves once: copies of one delivery are first collapsed on the map side,
-    then joined to the current ids on the same keys, so there is no second shuffle.
+
+def _has_positions(df: DataFrame) -> bool:
+    """Whether ``df`` reads files whose rows are numbered."""
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
+def current_rows(scan_objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The row of each path's current version, and ``path, versions``.
+
+    Current rows are chosen from the small key columns. Their places, file and row number,
+    become marks of one bit a row, and content is read where a mark says so: old versions
+    and repeated deliveries are dropped by the tasks that read them, and nothing moves. A
+    table that isn't read from files has no places; its rows are told apart by identifier.
     """
-    current = current_version_ids(scan_objects)
-    rows = scan_objects.select(*OBJECT_COLUMNS).dropDuplicates(["path", "object_id"])
-    return rows.join(current, ["path", "object_id"], "inner").select(
+    keys = ["path", "object_id", "mtime", "ingested_at"]
+    versions = F.count_distinct("object_id").alias("versions")
+    if not _has_positions(scan_objects):
+        chosen = scan_objects.select(*keys).groupBy("path").agg(F.max_by("object_id", version_order()).alias("object_id"), versions)
+        rows = scan_objects.select(*OBJECT_COLUMNS).dropDuplicates(["path", "object_id"])
+        return rows.join(chosen.drop("versions"), ["path", "object_id"], "left_semi"), chosen.select("path", "versions")
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    order = F.struct(version_order(), "_file", "_row")
+    chosen = (
+        scan_objects.select(*keys, *place).groupBy("path").agg(F.max_by(F.struct("_file", "_row"), order).alias("at"), versions).checkpoint()
+    )
+    bits = chosen.select("at.*").groupBy("_file", F.floor(F.col("_row") / 64).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(_row % 64)))").alias("bits"))
+    mark = F.floor(F.col("word") * 64 / MARKED_ROWS).alias("_mark")
+    marks = bits.groupBy("_file", mark).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
+    rows = scan_objects.select(*OBJECT_COLUMNS, *place).withColumn("_mark", F.floor(F.col("_row") / MARKED_ROWS))
+    marked = rows.join(broadcast_if_bounded(marks.checkpoint(), MARKS_MAX), ["_file", "_mark"])
+    current = marked.filter(F.expr("shiftright(_words[_row div 64], int(_row % 64)) & 1 = 1"))
+    return current.select(*OBJECT_COLUMNS), chosen.select("path", "versions")
+
+
+def latest_object_versions(scan_objects: DataFrame) -> DataFrame:
+    """The current delivery of each distinct path, host trimmed and lowercased."""
+    rows, versions = current_rows(scan_objects)
+    return rows.join(broadcast_if_bounded(versions), "path").select(
         "path",
         "object_id",
         clean_host("host").alias("host"),
@@ -72,9 +121,9 @@ def latest_object_versions(scan_objects: DataFrame) -> DataFrame:
     )
 
 
-def read_objects(current: DataFrame) -> DataFrame:
-    """Bytes and byte size of each object: size is the content length, else the declared size."""
-    return current.select(
+def read_objects(scan_objects: DataFrame) -> DataFrame:
+    """Bytes and byte size of each current object: the content's length, else the declared size."""
+    return current_rows(scan_objects)[0].select(
         "path",
         "content",
         F.coalesce(byte_length("content"), F.col("size_bytes").cast("long")).alias("size_bytes"),
@@ -91,9 +140,9 @@ def skip_oversize(objects: DataFrame, cap: int) -> DataFrame:
 
 
 def scan_errors(objects: DataFrame, cap: int, fallback: str) -> DataFrame:
-    """Objects within the cap (or of unknown size) whose content is missing, as error rows."""
+    """Unread objects within the cap (or of unknown size), as error rows."""
     within = F.col("size_bytes").isNull() | (F.col("size_bytes") <= cap)
-    return objects.filter(F.col("content").isNull() & within).select(
+    return objects.filter(F.col("unread") & within).select(
         "path", F.coalesce(F.col("read_error"), F.lit(fallback)).alias("message")
     )
 

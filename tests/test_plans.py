@@ -4,8 +4,11 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from helpers import EICAR, baseline_rules
 from sigscan.plans import table_scan
+from sigscan.sources import objects
 
 SCHEMA = (
     "object_id long, path string, host string, source string, size_bytes long, content binary, "
@@ -66,3 +69,18 @@ def test_results_do_not_depend_on_partitioning_and_cover_every_path_once(spark):
     assert outs[0] == outs[1] == outs[2]
     paths = [r[0] for r in outs[0]]
     assert len(paths) == len(set(paths)) == df.select("path").distinct().count()
+
+
+def test_content_of_old_versions_stays_where_it_is_read(spark, scratch):
+    path = f"{scratch}/objects"
+    rows = [(i, f"/h/{i % 9}", " H ", None, None, bytearray(b"v%d" % i) if i % 4 else None, None, None, None) for i in range(60)]
+    table = spark.createDataFrame(rows * 2, SCHEMA)
+    table.withColumn("ingested_at", F.timestamp_seconds("object_id")).repartition(5).write.parquet(path)
+    table = spark.read.parquet(path)
+    for df in (objects.read_objects(table), objects.measured(table, F.sha2("content", 256).alias("sha256"))):
+        assert not [cols for cols in exchange_inputs(formatted(df)) if re.search(r"\bcontent#", cols)]
+    assert {r.path: r.content for r in objects.read_objects(table).collect()} == {r[1]: r[5] for r in rows[-9:]}
+    latest = {r.path: (r.object_id, r.versions, r.host) for r in objects.latest_object_versions(table).collect()}
+    assert latest == {r[1]: (r[0], sum(x[1] == r[1] for x in rows), "h") for r in rows[-9:]}
+    in_memory = spark.createDataFrame(table.collect(), table.schema)
+    assert sorted(objects.read_objects(in_memory).collect()) == sorted(objects.read_objects(table).collect())
