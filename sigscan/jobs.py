@@ -11,17 +11,18 @@ reused by later jobs, as a long-running scan service would load its feeds once.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigscan.operators import analytics, lifecycle, tree
+from sigscan.operators import analytics, history, lifecycle, tree
 from sigscan.operators import scan as scan_ops
-from sigscan.plans import file_scan, reports, table_scan
+from sigscan.plans import file_scan, reports, share_scan, table_scan
 from sigscan.session import checkpoint_root, table
 from sigscan.streaming import scan_stream
-from sigscan.sources import digests, feeds, objects, rules
+from sigscan.sources import digests, feed_files, feeds, objects, rules
 
 CAP = scan_ops.DEFAULT_CAP
 CORE_FEED = rules.CORE_FEED
@@ -149,6 +150,18 @@ def feed_delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_delivery_history(table(spark, tables_dir, "rule_feeds"))
 
 
+def load_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rules of every valid feed file in a folder; the others are reported beside it.
+
+    The folder is first filled with the current delivery of each feed, one file each.
+    """
+    base = _output_dir(spark, f"feed-files/{uuid.uuid4().hex}")
+    feed_files.write_feed_files(feeds.current_deliveries(table(spark, tables_dir, "rule_feeds")), f"{base}/feeds")
+    found, problems = feed_files.load_feed_files(spark, f"{base}/feeds")
+    problems.write.json(f"{base}/invalid")
+    return found
+
+
 def ingest_digest_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the bulk digest list, writing the rule table and the quarantined rows; return the rules."""
     base = _output_dir(spark, f"digest-lists/{uuid.uuid4().hex}")
@@ -407,6 +420,21 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.orphan_results(table(spark, tables_dir, "prior_results"), _objects(spark, tables_dir))
 
 
+def detection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per detected content, the time from its first arrival to the first core feed that catches it."""
+    return history.detection_lag(_objects(spark, tables_dir), table(spark, tables_dir, "feed_archive"), CORE_FEED, CAP)
+
+
+def feed_verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every verdict on a stored content that one archived core feed delivery changes from the last."""
+    return history.verdict_changes(_objects(spark, tables_dir), table(spark, tables_dir, "feed_archive"), CORE_FEED, CAP)
+
+
+def infection_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per path, the periods during which it held infected content, and which still stand."""
+    return history.infection_periods(_deliveries(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- stored results
 
 
@@ -547,6 +575,15 @@ def scan_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_scan_run(spark, tables_dir).write_text(_output_dir(spark, "text"))
 
 
+def scan_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan every listed file from its stored blocks and write a report for each share."""
+    started = dt.datetime.now(dt.timezone.utc)
+    blocks_ = table(spark, tables_dir, "file_blocks")
+    results = share_scan.scan_shares(table(spark, tables_dir, "tree_entries"), blocks_, core_rule_set(spark, tables_dir), CAP)
+    header = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).filter(F.col("feed_path") == CORE_FEED).first()
+    return share_scan.write_reports(results, _output_dir(spark, f"shares/{uuid.uuid4().hex}"), CORE_FEED, header.version, started)
+
+
 # ---------------------------------------------------------------- streaming
 
 
