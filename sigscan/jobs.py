@@ -12,6 +12,7 @@ reused by later jobs, as a long-running scan service would load its feeds once.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -446,13 +447,14 @@ def rescan_on_feed_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge a full scan into a stored results table and write that table in place.
 
-    The stored table starts as the latest earlier result of each path, written below
-    the checkpoint folder (input tables are never written), and is then replaced by
-    the merge.
+    The first run starts the stored table, below the checkpoint folder, from the latest
+    earlier result of each path; later runs merge into it.
     """
-    table_path = f"{checkpoint_root(spark)}/sigscan-results/{uuid.uuid4().hex}"
-    stored = lifecycle.latest_prior(table(spark, tables_dir, "prior_results"))
-    stored.select("path", "status", "threat_level", "heuristic_score").write.parquet(table_path)
+    table_path = _state_dir(spark, tables_dir, "stored-results", "prior_results")
+    if not tree.path_exists(spark, f"{table_path}/_SUCCESS"):
+        earlier = lifecycle.latest_prior(table(spark, tables_dir, "prior_results"))
+        columns = ["path", "status", "threat_level", "heuristic_score"]
+        earlier.select(*columns, F.lit("prior").alias("origin")).write.mode("overwrite").parquet(table_path)
     return lifecycle.write_merged_results(_results(spark, tables_dir), table_path, spark.read.parquet(table_path))
 
 
@@ -496,11 +498,14 @@ def _listed(spark: SparkSession, tables_dir: str, resolved: DataFrame | None = N
     ents = _entries(spark, tables_dir)
     resolved = resolved if resolved is not None else tree.resolve_targets(_targets(spark, tables_dir), ents)
     dirs = resolved.filter(F.col("kind") == "dir").select("target_id", "target")
-    return tree.list_tree(dirs, ents)
+    return tree.list_tree(dirs, ents, _state_dir(spark, tables_dir, "listing", "tree_entries", "scan_targets"))
 
 
 def list_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every entry below each directory target, one checkpointed level at a time, never through links."""
+    """Every entry below each directory target, one stored level at a time, never through links.
+
+    A stopped listing goes on after its last whole level, unless its tables have changed.
+    """
     return _listed(spark, tables_dir).select(*tree.ITEM_COLUMNS)
 
 
@@ -587,8 +592,13 @@ def scan_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dir(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/sigscan-stream/{uuid.uuid4().hex}"
+def _state_dir(spark: SparkSession, tables_dir: str, kind: str, *inputs: str) -> str:
+    """A folder for a job's state: the same again for the same tables folder and ``inputs``.
+
+    ``inputs`` are tables whose files the state depends on; a changed one starts anew.
+    """
+    known = repr((tables_dir, [_files(table(spark, tables_dir, name)) for name in inputs]))
+    return f"{checkpoint_root(spark)}/sigscan-state/{kind}-{hashlib.sha256(known.encode()).hexdigest()[:32]}"
 
 
 def _delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -596,28 +606,30 @@ def _delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_stream.delivery_stream(spark, tables_dir, schema, file_glob="scan_objects.parquet")
 
 
-def streaming_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scan deliveries as a stream and keep a results table of the current version of each path."""
-    base = _stream_dir(spark)
-    results = scan_stream.ResultsTable(f"{base}/results")
-    query = scan_stream.start_results_stream(
-        _delivery_stream(spark, tables_dir), core_rule_set(spark, tables_dir), results, f"{base}/checkpoint", CAP
-    )
+def _run_stream(spark: SparkSession, tables_dir: str, kind: str, start) -> str:
+    """Consume all deliveries that have arrived since the last run; return the output folder."""
+    base = _state_dir(spark, tables_dir, kind, "rule_feeds", "digest_rules")
+    rules_ = core_rule_set(spark, tables_dir)
+    query = start(_delivery_stream(spark, tables_dir), rules_, f"{base}/output", f"{base}/checkpoint", CAP)
     query.processAllAvailable()
     query.stop()
-    return scan_stream.results_view(results, spark)
+    return f"{base}/output"
+
+
+def streaming_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan deliveries as a stream and give the result of each path's current version.
+
+    A later run with the same rules goes on where the last one stopped.
+    """
+    return scan_stream.current_results(spark, _run_stream(spark, tables_dir, "results", scan_stream.start_results_stream))
 
 
 def streaming_findings_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scan deliveries as a stream and append one finding per infected or suspicious delivery."""
-    base = _stream_dir(spark)
-    log = scan_stream.FindingsLog(f"{base}/findings")
-    query = scan_stream.start_findings_stream(
-        _delivery_stream(spark, tables_dir), core_rule_set(spark, tables_dir), log, f"{base}/checkpoint", CAP
-    )
-    query.processAllAvailable()
-    query.stop()
-    return log.read(spark)
+    """Scan deliveries as a stream and append one finding per infected or suspicious delivery.
+
+    A later run with the same rules goes on where the last one stopped.
+    """
+    return spark.read.parquet(_run_stream(spark, tables_dir, "findings", scan_stream.start_findings_stream))
 
 
 def scan_file_targets(spark: SparkSession, tables_dir: str) -> DataFrame:

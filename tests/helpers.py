@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from sigscan.operators import scan as scan_ops
@@ -9,11 +11,6 @@ from sigscan.sources.rules import RuleSet
 
 FEED = "test-feed"
 
-# The standard antivirus test string, rebuilt from hex so the bytes never sit in the checkout.
-EICAR = bytes.fromhex(
-    "58354f2150254041505b345c505a58353428505e2937434329377d2445494341522d5354414e444152442d414e544956495255532d544553542d46494c452124482b482a"
-)
-
 
 def rule_set(spark, hashes=(), patterns=(), heuristics=(), threshold=5):
     """hashes: (algorithm, digest, name, level); patterns: (needle, name, level);
@@ -63,25 +60,16 @@ def scan_rows(spark, items, rules, cap=scan_ops.DEFAULT_CAP, method="auto"):
     return {r.path: r for r in out}
 
 
-def baseline_rules(spark, threshold=5):
-    """The demo feed: EICAR digests, the EICAR pattern and four API heuristics."""
-    import hashlib
+# A harmless blob that the sample rules know by digest and by pattern.
+MARKED = b"\x01sample payload\xfe for tests\x02"
+
 
-    e, en = EICAR, EICAR + b"\n"
+def sample_rules(spark, threshold=6):
+    """Invented rules: one digest of each kind, two patterns and three words with scores."""
     return rule_set(
         spark,
-        hashes=[
-            ("sha256", hashlib.sha256(e).hexdigest(), "EICAR-sha256", "high"),
-            ("sha256", hashlib.sha256(en).hexdigest(), "EICAR-nl-sha256", "high"),
-            ("md5", hashlib.md5(e).hexdigest(), "EICAR-md5", "high"),
-            ("md5", hashlib.md5(en).hexdigest(), "EICAR-nl-md5", "high"),
-        ],
-        patterns=[(e, "EICAR pattern", "high")],
-        heuristics=[
-            (b"CreateRemoteThread", 3, True, "h0", "high"),
-            (b"WriteProcessMemory", 3, True, "h1", "high"),
-            (b"VirtualAlloc", 2, True, "h2", "medium"),
-            (b"-EncodedCommand", 2, False, "h3", "medium"),
-        ],
+        hashes=[("md5", hashlib.md5(MARKED).hexdigest(), "known-md5", "low"), ("sha256", hashlib.sha256(MARKED).hexdigest(), "known-sha", "critical")],
+        patterns=[(b"\xfe for tests\x02", "tail", "medium"), (b"never there", "absent", "high")],
+        heuristics=[(b"quick fox", 1, False, "fox", "low"), (b"LazyDog", 5, True, "dog", "high"), (b"jump", 2, True, "jump", "medium")],
         threshold=threshold,
     )

@@ -61,7 +61,8 @@ def test_stored_result_jobs(spark, scans, folder):
     merged = {p: (p, w["status"], w["threat_level"], w["heuristic_score"], "scan") for p, w in want.items()}
     for path, p in prior.items():
         merged.setdefault(path, (path, p["status"], p["threat_level"], p["heuristic_score"], "prior"))
-    assert sorted(tuple(r) for r in jobs.results_upsert(spark, folder).collect()) == sorted(merged.values())
+    for _ in range(2):  # the second run merges into the table of the first
+        assert sorted(tuple(r) for r in jobs.results_upsert(spark, folder).collect()) == sorted(merged.values())
 
 
 @pytest.mark.parametrize("folder", folders(), ids=os.path.basename)

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from helpers import EICAR, baseline_rules
+from helpers import MARKED, sample_rules
 from sigscan.plans import table_scan
 from sigscan.sources import objects
 
@@ -34,13 +34,13 @@ def exchange_inputs(plan):
 
 
 def deliveries(spark, n=40):
-    rows = [(i, f"/h/{i % 7}", "h", None, None, bytearray(EICAR if i % 5 == 0 else b"x" * i), None, None, None)
+    rows = [(i, f"/h/{i % 7}", "h", None, None, bytearray(MARKED if i % 5 == 0 else b"x" * i), None, None, None)
             for i in range(n)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
 def test_small_rule_sets_scan_in_the_jvm_and_never_shuffle_content(spark):
-    rules = baseline_rules(spark)
+    rules = sample_rules(spark)
     plan = formatted(table_scan.scan_table(deliveries(spark), rules))
     assert "MapInArrow" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     inputs = exchange_inputs(plan)
@@ -50,7 +50,7 @@ def test_small_rule_sets_scan_in_the_jvm_and_never_shuffle_content(spark):
 
 
 def test_large_rule_sets_use_one_python_pass_and_never_shuffle_content(spark):
-    rules = baseline_rules(spark)
+    rules = sample_rules(spark)
     plan = formatted(table_scan.scan_table(deliveries(spark), rules, method="automaton"))
     assert plan.count("MapInArrow") >= 1
     inputs = exchange_inputs(plan)
@@ -60,7 +60,7 @@ def test_large_rule_sets_use_one_python_pass_and_never_shuffle_content(spark):
 
 
 def test_results_do_not_depend_on_partitioning_and_cover_every_path_once(spark):
-    rules = baseline_rules(spark)
+    rules = sample_rules(spark)
     df = deliveries(spark, n=60)
     outs = []
     for n in (1, 3, 11):

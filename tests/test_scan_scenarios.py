@@ -1,58 +1,29 @@
 """End-to-end scan scenarios and verdict edge cases over small objects built here."""
 
-from helpers import EICAR, baseline_rules, rule_set, scan_rows
+from helpers import MARKED, rule_set, sample_rules, scan_rows
 
 
-def test_hash_match_hits_both_digests_and_pattern(spark):
-    r = scan_rows(spark, [("e", EICAR)], baseline_rules(spark))["e"]
-    assert r.status == "infected"
-    assert [m.type for m in r.matches] == ["sha256", "md5", "pattern"]
-    assert r.threat_level == "high"
+def test_evidence_is_listed_by_kind_and_rule(spark):
+    texts = {
+        "known": MARKED,
+        "embedded": b"<<" + MARKED + b">> jump",
+        "words": b"jump over the QUICK fox, LazyDog; jump again",
+        "plain": b"nothing to see",
+    }
+    rows = scan_rows(spark, list(texts.items()), sample_rules(spark))
+    found = {k: (r.status, r.threat_level, r.heuristic_score, [m.name for m in r.matches]) for k, r in rows.items()}
+    assert found == {
+        "known": ("infected", "critical", 0, ["known-sha", "known-md5", "tail"]),
+        "embedded": ("infected", "medium", 2, ["tail", "jump"]),
+        "words": ("suspicious", "high", 8, ["fox", "dog", "jump"]),
+        "plain": ("clean", "none", 0, []),
+    }
 
 
-def test_demo_objects(spark):
-    rules = baseline_rules(spark)
-    prose = b"Plain notes about nothing in particular.\n"
-    api = b"notes VirtualAlloc then WriteProcessMemory and CreateRemoteThread"
-    rows = scan_rows(spark, [("clean", prose), ("eicar", EICAR + b"\n"), ("api", api)], rules)
-    assert rows["clean"].status == "clean" and rows["clean"].threat_level == "none"
-    assert rows["eicar"].status == "infected" and rows["eicar"].heuristic_score == 0
-    assert rows["api"].status == "suspicious" and rows["api"].heuristic_score == 8
-    # Evidence is listed by rule index, not by position in the content.
-    assert [m.name for m in rows["api"].matches] == ["h0", "h1", "h2"]
-
-
-def test_pattern_between_fillers(spark):
-    r = scan_rows(spark, [("p", b"A" * 10 + EICAR + b"Z" * 10)], baseline_rules(spark))["p"]
-    assert r.status == "infected" and [m.type for m in r.matches] == ["pattern"]
-
-
-def test_threshold_boundaries(spark):
-    rules = baseline_rules(spark)
-    rows = scan_rows(
-        spark,
-        [("five", b"CreateRemoteThread VirtualAlloc"), ("four", b"VirtualAlloc -EncodedCommand")],
-        rules,
-    )
-    assert rows["five"].status == "suspicious" and rows["five"].heuristic_score == 5
-    assert rows["four"].status == "clean" and rows["four"].heuristic_score == 4
-    assert rows["four"].threat_level == "medium"
-
-
-def test_threshold_zero_makes_every_uninfected_object_suspicious(spark):
-    r = scan_rows(spark, [("h", b"hello")], baseline_rules(spark, threshold=0))["h"]
-    assert r.status == "suspicious" and r.threat_level == "none" and r.match_count == 0
-
-
-def test_infected_objects_are_scored(spark):
-    r = scan_rows(spark, [("x", b"VirtualAlloc" + EICAR)], baseline_rules(spark))["x"]
-    assert r.status == "infected" and r.heuristic_score == 2
-    assert [m.type for m in r.matches] == ["pattern", "heuristic"]
-
-
-def test_presence_not_frequency(spark):
-    r = scan_rows(spark, [("x", b"VirtualAlloc " * 3)], baseline_rules(spark))["x"]
-    assert r.heuristic_score == 2 and r.match_count == 1
+def test_score_at_and_below_the_threshold(spark):
+    given = [("at", b"LazyDog quick fox"), ("below", b"LazyDog LazyDog"), ("none", b"")]
+    assert {k: r.status for k, r in scan_rows(spark, given, sample_rules(spark)).items()} == {"at": "suspicious", "below": "clean", "none": "clean"}
+    assert {r.status for r in scan_rows(spark, given, sample_rules(spark, threshold=0)).values()} == {"suspicious"}
 
 
 def test_duplicate_and_overlapping_rules_each_count(spark):
@@ -65,9 +36,8 @@ def test_duplicate_and_overlapping_rules_each_count(spark):
 
 
 def test_case_insensitive_folds_ascii_only(spark):
-    rules = baseline_rules(spark)
-    r = scan_rows(spark, [("x", b"-ENCODEDCOMMAND virtualalloc")], rules)["x"]
-    assert [m.detail for m in r.matches] == ["-encodedcommand"]
+    r = scan_rows(spark, [("x", b"QUICK Fox lazydog")], sample_rules(spark))["x"]
+    assert [m.detail for m in r.matches] == ["quick fox"]
     accent = rule_set(spark, heuristics=[("É".encode(), 1, False, "e", "low")])
     assert scan_rows(spark, [("y", "é".encode())], accent)["y"].match_count == 0
 
@@ -102,7 +72,7 @@ def test_unreadable_objects_are_error_rows(spark):
     rows = scan_rows(
         spark,
         [("gone", None, 10, "[Errno 2] No such file"), ("big", None, 10**9, None), ("ok", b"x")],
-        baseline_rules(spark),
+        sample_rules(spark),
     )
     assert rows["gone"].status == "error" and rows["gone"].message == "[Errno 2] No such file"
     assert rows["big"].status == "skipped"

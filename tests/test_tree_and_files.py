@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from helpers import EICAR, baseline_rules
+from helpers import MARKED, sample_rules
 from sigscan.operators import tree
 from sigscan.plans import file_scan
 from sigscan.sources import filesystem
@@ -141,8 +141,8 @@ def test_scan_real_files(spark, scratch):
     os.makedirs(os.path.join(root, ".git"))
     with open(os.path.join(root, "clean.txt"), "wb") as f:
         f.write(b"hello")
-    with open(os.path.join(root, "a", "b", "c", "eicar.com"), "wb") as f:
-        f.write(EICAR)
+    with open(os.path.join(root, "a", "b", "c", "deep.bin"), "wb") as f:
+        f.write(MARKED)
     for name in (".hid", "_under", "a:b", "g[1].txt", os.path.join(".git", "f"), "empty"):
         with open(os.path.join(root, name), "wb") as f:
             f.write(b"x" * (0 if name == "empty" else 2))
@@ -158,10 +158,10 @@ def test_scan_real_files(spark, scratch):
         ],
         "target_id long, target string, feed_path string, cap_bytes long, valid boolean",
     )
-    out = file_scan.scan_requests(requests, baseline_rules(spark)).collect()
+    out = file_scan.scan_requests(requests, sample_rules(spark)).collect()
     by = {(r.target_id, os.path.relpath(r.path, root) if r.target_id == 1 else r.path): r for r in out}
     assert by[(1, "clean.txt")].status == "clean"
-    assert by[(1, "a/b/c/eicar.com")].status == "infected"
+    assert by[(1, "a/b/c/deep.bin")].status == "infected"
     for name in (".hid", "_under", "a:b", "g[1].txt", ".git/f", "empty"):
         assert by[(1, name)].status == "clean", name
     assert by[(1, "file-link")].message == tree.LINKED_FILE
@@ -171,4 +171,3 @@ def test_scan_real_files(spark, scratch):
     assert by[(2, os.path.join(root, "nope"))].message == tree.TARGET_MISSING
     assert by[(3, os.path.join(root, "dir-link"))].message == tree.TARGET_LINK
     assert len([k for k in by if k[0] == 1]) == 12
-    assert filesystem is not None
