@@ -633,9 +633,11 @@ def streaming_findings_append(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def scan_file_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scan each valid request's target path on the file system every executor sees."""
+    """Scan each valid request's target on the file system every executor sees and write its report."""
+    started = dt.datetime.now(dt.timezone.utc)
     valid_feeds = feeds.load_rule_feed(parsed_feeds(spark, tables_dir)).select("feed_path")
     requests = tree.validate_requests(_targets(spark, tables_dir), valid_feeds).join(
         _targets(spark, tables_dir).select("target_id", "feed_path"), "target_id"
     )
-    return file_scan.scan_requests(requests, all_feed_rule_set(spark, tables_dir))
+    results = file_scan.scan_requests(requests, all_feed_rule_set(spark, tables_dir))
+    return share_scan.write_reports(results, _output_dir(spark, f"targets/{uuid.uuid4().hex}"), None, None, started, by="target_id")

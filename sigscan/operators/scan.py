@@ -137,11 +137,12 @@ def feed_order(rules: RuleSet) -> list[str]:
     return sorted(r.feed_path for r in rules.thresholds.collect())
 
 
-def judge(hits: DataFrame, rules: RuleSet, cap: int) -> DataFrame:
+def judge(hits: DataFrame, rules: RuleSet, cap: int, own_feed: str | None = None) -> DataFrame:
     """The results of ``scan`` from digests and needle hits, however these were found.
 
     ``hits`` has md5 and sha256 (null where nothing was examined), ``_ev`` (needle hits),
-    size_bytes, _no_content and _read_error; its other columns are the object's key.
+    size_bytes, _no_content and _read_error; its other columns are the object's key. With
+    ``own_feed``, the name of such a column, each object is judged by the feed it holds only.
     """
     feeds = sorted(rules.thresholds.collect(), key=lambda r: r.feed_path)
     feed_no = {r.feed_path: i for i, r in enumerate(feeds)}
@@ -168,6 +169,8 @@ def judge(hits: DataFrame, rules: RuleSet, cap: int) -> DataFrame:
             for r in feeds
         ]
     )
+    if own_feed is not None:
+        feed_rows = F.filter(feed_rows, lambda f: f["path"] == F.col(own_feed))
     per_feed = hits.withColumn("_feed", F.explode(feed_rows))
     f_no = F.col("_feed.no")
     evidence = F.array_sort(

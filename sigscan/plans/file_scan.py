@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigscan.functions import oversize_message
+from sigscan.operators import blocks, matching, tree
 from sigscan.operators import scan as scan_ops
-from sigscan.operators import tree
+from sigscan.operators.joins import broadcast_if_bounded
 from sigscan.sources import filesystem
 from sigscan.sources.rules import RuleSet
 
@@ -27,6 +28,7 @@ RESULT_COLUMNS = [
     "heuristic_score",
     "heuristic_threshold",
     "match_count",
+    "matches",
     "message",
 ]
 
@@ -35,7 +37,8 @@ def scan_requests(requests: DataFrame, rules: RuleSet) -> DataFrame:
     """Scan every valid request (target_id, target, feed_path, cap_bytes, valid).
 
     ``rules`` holds the rules of every feed a request may name; each file is judged
-    by its request's feed only.
+    by its request's feed only, and ``matches`` lists its evidence in order. Files are read
+    in the request's chunks, so none is held whole.
     """
     valid = requests.filter("valid")
     resolved = filesystem.resolve_paths(valid.select("target_id", "target")).checkpoint()
@@ -45,20 +48,25 @@ def scan_requests(requests: DataFrame, rules: RuleSet) -> DataFrame:
     not_files = items.filter(F.col("kind") != "file").select(
         "target_id", "path", F.col("kind").alias("status"), "size_bytes", "message"
     )
-    caps = valid.select("target_id", "cap_bytes", "feed_path")
-    read = filesystem.read_files(items.filter(F.col("kind") == "file").join(caps.drop("feed_path"), "target_id"))
-    grown = F.col("content").isNull() & F.col("read_error").isNull()
-    too_big = read.filter(grown).select(
+    chunk = F.col("chunk_bytes") if "chunk_bytes" in valid.columns else F.lit(tree.DEFAULT_CHUNK_KIB * 1024).alias("chunk_bytes")
+    files = items.filter(F.col("kind") == "file").select("target_id", "path", "size_bytes")
+    files = files.join(broadcast_if_bounded(valid.select("target_id", "cap_bytes", chunk)), "target_id")
+    compiled = matching.compile_needles(rules.needle_rules, scan_ops.feed_order(rules))
+    hits = matching.with_needle_hits(filesystem.read_segments(files, max(compiled.longest - 1, 0)), "content", compiled)
+    # Files are read once; what they hold is kept before it is judged.
+    read = blocks.whole_files(hits.withColumn("grown", F.coalesce("grown", F.lit(False))), ["target_id", "path", "grown"])
+    read = read.filter(F.col("grown") | (F.col("_read_error").isNotNull()) | F.col("sha256").isNotNull()).checkpoint()
+    asked = valid.select("target_id", "cap_bytes", F.col("feed_path").alias("_asked"))
+    found = read.join(broadcast_if_bounded(asked), "target_id")
+    too_big = found.filter("grown").select(
         "target_id",
         "path",
         F.lit("skipped").alias("status"),
         "size_bytes",
         oversize_message(F.col("cap_bytes")).alias("message"),
     )
-    to_scan = read.filter(~grown).join(caps.select("target_id", F.col("feed_path").alias("request_feed")), "target_id")
-    scanned = scan_ops.scan(to_scan.drop("cap_bytes"), rules, cap=2**62)
-    mine = scanned.filter(F.col("feed_path") == F.col("request_feed"))
-    judged = mine.select(*RESULT_COLUMNS)
+    judged = scan_ops.judge(found.filter("NOT grown").drop("grown", "cap_bytes"), rules, 2**62, "_asked")
+    judged = judged.withColumn("matches", scan_ops.matches_of(F.col("evidence"))).select(*RESULT_COLUMNS)
     rest = not_files.unionByName(too_big)
     for c in RESULT_COLUMNS:
         if c not in rest.columns:

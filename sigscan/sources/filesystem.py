@@ -13,17 +13,18 @@ import stat
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigscan.operators import tree
+from sigscan.operators.blocks import FileDigest
 
 RESOLVED_SCHEMA = "target_id long, target string, kind string, message string, size_bytes long, list_error string"
 CHILD_SCHEMA = (
     "target_id long, walk_key array<string>, full_path string, name string, entry_type string, "
     "link_target_type string, size_bytes long, list_error string"
 )
-READ_SCHEMA = "target_id long, path string, content binary, size_bytes long, read_error string, cap_bytes long"
 
 
 def _os_error(exc: OSError) -> str:
@@ -151,29 +152,39 @@ def list_paths(dir_targets: DataFrame) -> DataFrame:
     return out
 
 
-def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["target_id", "path", "content", "size_bytes", "read_error", "cap_bytes"]
-    for pdf in batches:
-        rows = []
-        for target_id, path, size, cap in zip(pdf["target_id"], pdf["path"], pdf["size_bytes"], pdf["cap_bytes"]):
-            try:
-                with open(path, "rb") as fh:
-                    data = fh.read(int(cap) + 1)
-                if len(data) > cap:
-                    # Grew past the cap since it was listed: report its size, not its bytes.
-                    rows.append((target_id, path, None, os.path.getsize(path), None, cap))
-                else:
-                    rows.append((target_id, path, data, len(data), None, cap))
-            except OSError as exc:
-                rows.append((target_id, path, None, None if pd.isna(size) else int(size), _os_error(exc), cap))
-        yield pd.DataFrame.from_records(rows, columns=cols).astype({"size_bytes": "Int64"})
+SEGMENT_SCHEMA = "target_id bigint, path string, content binary, md5 string, sha256 string, size_bytes bigint, problem string, grown boolean"
 
 
-def read_files(items: DataFrame) -> DataFrame:
-    """Bytes of each file item (target_id, path, size_bytes, cap_bytes), read on executors.
+def read_segments(items: DataFrame, overlap: int) -> DataFrame:
+    """The content of each file item in overlapping segments, and one last row per file.
 
-    At most ``cap_bytes`` + 1 bytes are read, so a file that grew past its cap since
-    it was listed comes back without content and with its size; a file that cannot
-    be opened comes back with ``read_error``.
+    ``items``: target_id, path, size_bytes, cap_bytes and chunk_bytes. Files are read where
+    the rows are, ``chunk_bytes`` at a time, so memory doesn't grow with a file. Segments and
+    last rows are those of ``blocks.segments``. A file that grew past its cap since it was
+    listed is ``grown``: its last row has its size and no digests.
     """
-    return items.select("target_id", "path", "size_bytes", "cap_bytes").mapInPandas(_read, READ_SCHEMA)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [f.split()[0] for f in SEGMENT_SCHEMA.split(", ")]
+        kinds = [pa.int64(), pa.string(), pa.binary(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.bool_()]
+
+        def row(*values) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=names)
+
+        for item in (r for batch in batches for r in batch.to_pylist()):
+            key, file, cap = (item["target_id"], item["path"]), FileDigest(item["path"]), item["cap_bytes"]
+            try:
+                with open(item["path"], "rb") as content:
+                    while file.size <= cap and (data := content.read(item["chunk_bytes"])):
+                        yield row(*key, file.add(file.next, data, None, overlap), None, None, None, None, None)
+                    size = file.size if file.size <= cap else os.path.getsize(item["path"])
+            except OSError as exc:
+                yield row(*key, None, None, None, item["size_bytes"], _os_error(exc), False)
+                continue
+            if size > cap:
+                yield row(*key, None, None, None, size, None, True)
+            else:
+                yield row(*key, *file.result()[1:], False)
+
+    columns = ["target_id", "path", "size_bytes", "cap_bytes", "chunk_bytes"]
+    return items.select(*columns).mapInArrow(read, SEGMENT_SCHEMA)

@@ -1,6 +1,7 @@
 """Listings, walk order and file-system scans on trees built here."""
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import functions as F
@@ -161,7 +162,9 @@ def test_scan_real_files(spark, scratch):
     out = file_scan.scan_requests(requests, sample_rules(spark)).collect()
     by = {(r.target_id, os.path.relpath(r.path, root) if r.target_id == 1 else r.path): r for r in out}
     assert by[(1, "clean.txt")].status == "clean"
-    assert by[(1, "a/b/c/deep.bin")].status == "infected"
+    deep = by[(1, "a/b/c/deep.bin")]
+    assert deep.status == "infected" and [m.name for m in deep.matches] == ["known-sha", "known-md5", "tail"]
+    assert deep.sha256 == hashlib.sha256(MARKED).hexdigest() and deep.size_bytes == len(MARKED)
     for name in (".hid", "_under", "a:b", "g[1].txt", ".git/f", "empty"):
         assert by[(1, name)].status == "clean", name
     assert by[(1, "file-link")].message == tree.LINKED_FILE
@@ -171,3 +174,21 @@ def test_scan_real_files(spark, scratch):
     assert by[(2, os.path.join(root, "nope"))].message == tree.TARGET_MISSING
     assert by[(3, os.path.join(root, "dir-link"))].message == tree.TARGET_LINK
     assert len([k for k in by if k[0] == 1]) == 12
+
+    # In chunks of three bytes, with a file that is larger than its listing said.
+    with open(os.path.join(root, "clean.txt"), "ab") as f:
+        f.write(b"!" * 100)
+    small = requests.withColumns({"chunk_bytes": F.lit(3).cast("long"), "cap_bytes": F.lit(50).cast("long")})
+    again = {os.path.relpath(r.path, root): r for r in file_scan.scan_requests(small, sample_rules(spark)).collect() if r.target_id == 1}
+    assert [m.name for m in again["a/b/c/deep.bin"].matches] == ["known-sha", "known-md5", "tail"]
+    assert again["clean.txt"].status == "skipped"
+
+
+def test_file_that_grew_or_went_since_it_was_listed(spark, scratch):
+    with open(f"{scratch}/grown", "wb") as f:
+        f.write(b"x" * 20)
+    items = [(1, f"{scratch}/{name}", 5, 10, 4) for name in ("grown", "gone")]
+    df = spark.createDataFrame(items, "target_id long, path string, size_bytes long, cap_bytes long, chunk_bytes long")
+    last = {os.path.basename(r.path): r for r in filesystem.read_segments(df, 2).collect() if r.grown is not None}
+    assert (last["grown"].grown, last["grown"].size_bytes, last["grown"].sha256) == (True, 20, None)
+    assert last["gone"].problem and last["gone"].size_bytes == 5
