@@ -331,7 +331,7 @@ def scan_pages_html(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_conversation_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversation turns whose text is infected or suspicious under the core rules (worst verdict per turn)."""
-    turns = table(spark, tables_dir, "conversations").dropDuplicates()
+    turns = table(spark, tables_dir, "conversations")
     r = scan_ops.scan(
         objects.text_objects(turns, "text", ["conv_id", "turn"]), core_rule_set(spark, tables_dir), CAP
     )
@@ -341,7 +341,8 @@ def scan_conversation_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_per_feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan the current objects once against every valid feed and give each feed's counters."""
     d = table_scan.scan_deliveries(_objects(spark, tables_dir), all_feed_rule_set(spark, tables_dir), CAP)
-    current = table_scan.current_results(d, ["path", "feed_path"])
+    verdicts = d.select("path", "feed_path", "status", *scan_stream.VERSION_COLUMNS)
+    current = table_scan.current_results(verdicts, ["path", "feed_path"])
     return scan_ops.summary(current, ["feed_path"])
 
 

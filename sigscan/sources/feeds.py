@@ -611,8 +611,3 @@ def feed_version_diff(rule_feeds: DataFrame) -> DataFrame:
         "old_threat_level",
         "new_threat_level",
     ).filter(F.col("change").isNotNull())
-
-
-def require_valid_feeds(rule_feeds: DataFrame, feed_paths: list[str]) -> None:
-    """Raise ``FeedError`` unless every named feed has a valid current delivery."""
-    ValidFeeds(rule_feeds, feed_paths).require(feed_paths)

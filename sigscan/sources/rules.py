@@ -193,8 +193,3 @@ def rule_table(rules: RuleSet) -> DataFrame:
         .join(rules.thresholds, "feed_path")
         .drop("feed_path")
     )
-
-
-def load_core_rules(rule_feeds: DataFrame, digest_rules: DataFrame, feed_path: str = CORE_FEED) -> DataFrame:
-    """The core feed and its bulk digest list as one rule table (see ``rule_table``)."""
-    return rule_table(load_core_rule_set(rule_feeds, digest_rules, feed_path))
