@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigscan.operators import analytics, history, lifecycle, tree
+from sigscan.operators import analytics, containment, history, lifecycle, tree
 from sigscan.operators import scan as scan_ops
 from sigscan.plans import file_scan, reports, share_scan, table_scan
 from sigscan.session import checkpoint_root, table
@@ -437,6 +437,38 @@ def infection_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.infection_periods(_deliveries(spark, tables_dir))
 
 
+def _judged_contents(spark: SparkSession, tables_dir: str) -> table_scan.JudgedContents:
+    return table_scan.JudgedContents(_objects(spark, tables_dir), core_rule_set(spark, tables_dir), CAP)
+
+
+def _variants(judged: table_scan.JudgedContents) -> DataFrame:
+    infected = F.col("status") == "infected"
+    return containment.infected_variants(judged.read(judged.verdicts.filter(infected)), judged.read(judged.verdicts.filter(~infected)))
+
+
+def infected_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uninfected contents that hold most of an infected one: edited or embedded copies that the rules miss."""
+    return _variants(_judged_contents(spark, tables_dir))
+
+
+def propose_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A byte pattern for each content that only its digest gives away, absent from all harmless contents.
+
+    The patterns are also written as rule feeds, below the checkpoint folder.
+    """
+    judged = _judged_contents(spark, tables_dir)
+    variants = _variants(judged).select("sha256").checkpoint()
+    by_digest = F.arrays_overlap("types", F.array(F.lit("md5"), F.lit("sha256"))) & ~F.array_contains("types", "pattern")
+    uninfected = judged.verdicts.filter("status != 'infected'")
+    proposed = containment.propose_patterns(
+        judged.read(judged.verdicts.filter(by_digest)),
+        judged.read(uninfected.join(variants, "sha256", "left_anti")),
+        judged.read(uninfected.join(variants, "sha256", "left_semi")),
+    ).checkpoint()
+    feed_files.write_feed_files(feed_files.pattern_feeds(proposed), _output_dir(spark, f"proposed-feeds/{uuid.uuid4().hex}"))
+    return proposed
+
+
 # ---------------------------------------------------------------- stored results
 
 

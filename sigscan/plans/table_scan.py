@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sigscan.functions import byte_length, clean_host
 from sigscan.operators import matching
 from sigscan.operators import scan as scan_ops
-from sigscan.sources.objects import version_order
+from sigscan.sources.objects import has_positions, row_place, rows_at, version_order
 from sigscan.sources.rules import RuleSet
 
 DELIVERY_KEYS = ["object_id", "path", "host", "mtime", "ingested_at"]
@@ -79,6 +79,30 @@ def scan_table(
     return current_results(scan_deliveries(scan_objects, rules, cap, method))
 
 
+class JudgedContents:
+    """The distinct contents of an object table, each with its verdict.
+
+    ``verdicts`` has ``sha256, status, size_bytes`` and ``types``, the kinds of rules that
+    hit. Content is matched where it is read, and read again only for the contents asked for.
+    """
+
+    def __init__(self, scan_objects: DataFrame, rules: RuleSet, cap: int = scan_ops.DEFAULT_CAP):
+        self._objects, self._placed = scan_objects, has_positions(scan_objects)
+        place = row_place() if self._placed else [F.lit("").alias("_file"), F.lit(0).alias("_row")]
+        rows = scan_objects.select("content", *place).filter(byte_length("content") <= cap)
+        types = F.array_distinct(F.transform("evidence", lambda e: e["type"])).alias("types")
+        judged = scan_ops.scan(rows, rules, cap).select("sha256", "_file", "_row", "status", "size_bytes", types)
+        self.verdicts = judged.groupBy("sha256").agg(F.min_by(F.struct("_file", "_row", "status", "size_bytes", "types"), F.struct("_file", "_row")).alias("r")).select("sha256", "r.*").checkpoint()
+
+    def read(self, verdicts: DataFrame) -> DataFrame:
+        """``sha256, content`` of some of the rows of ``verdicts``, one row per content."""
+        digest = F.sha2("content", 256).alias("sha256")
+        if self._placed:
+            return rows_at(self._objects.select("content"), verdicts.select("_file", "_row")).select(digest, "content")
+        rows = self._objects.filter(F.col("content").isNotNull()).select(digest, "content")
+        return rows.join(verdicts.select("sha256"), "sha256", "left_semi").dropDuplicates(["sha256"])
+
+
 def results_table(results: DataFrame) -> DataFrame:
     """The stored results schema: one row per path, no content, no evidence detail."""
     return results.select(*RESULT_COLUMNS)

@@ -67,7 +67,7 @@ MARKED_ROWS = 1 << 12
 MARKS_MAX = 250_000
 
 
-def _has_positions(df: DataFrame) -> bool:
+def has_positions(df: DataFrame) -> bool:
     """Whether ``df`` reads files whose rows are numbered."""
     try:
         df.select("_metadata.file_path", "_metadata.row_index")
@@ -76,6 +76,11 @@ def _has_positions(df: DataFrame) -> bool:
     return True
 
 
+def row_place() -> list[Column]:
+    """File and row number of each row of a table that is read from files."""
+    return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
 def current_rows(scan_objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The row of each path's current version, and ``path, versions``.
 
@@ -86,22 +91,29 @@ def current_rows(scan_objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     keys = ["path", "object_id", "mtime", "ingested_at"]
     versions = F.count_distinct("object_id").alias("versions")
-    if not _has_positions(scan_objects):
+    if not has_positions(scan_objects):
         chosen = scan_objects.select(*keys).groupBy("path").agg(F.max_by("object_id", version_order()).alias("object_id"), versions)
         rows = scan_objects.select(*OBJECT_COLUMNS).dropDuplicates(["path", "object_id"])
         return rows.join(chosen.drop("versions"), ["path", "object_id"], "left_semi"), chosen.select("path", "versions")
-    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
     order = F.struct(version_order(), "_file", "_row")
     chosen = (
-        scan_objects.select(*keys, *place).groupBy("path").agg(F.max_by(F.struct("_file", "_row"), order).alias("at"), versions).checkpoint()
+        scan_objects.select(*keys, *row_place()).groupBy("path").agg(F.max_by(F.struct("_file", "_row"), order).alias("at"), versions).checkpoint()
     )
-    bits = chosen.select("at.*").groupBy("_file", F.floor(F.col("_row") / 64).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(_row % 64)))").alias("bits"))
+    return rows_at(scan_objects.select(*OBJECT_COLUMNS), chosen.select("at.*")).select(*OBJECT_COLUMNS), chosen.select("path", "versions")
+
+
+def rows_at(scan_objects: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows at ``places`` (``_file, _row``) of a table that is read from files.
+
+    The places become marks of one bit a row; the tasks that read the table drop all others.
+    """
+    bits = places.groupBy("_file", F.floor(F.col("_row") / 64).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(_row % 64)))").alias("bits"))
     mark = F.floor(F.col("word") * 64 / MARKED_ROWS).alias("_mark")
     marks = bits.groupBy("_file", mark).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
-    rows = scan_objects.select(*OBJECT_COLUMNS, *place).withColumn("_mark", F.floor(F.col("_row") / MARKED_ROWS))
+    rows = scan_objects.select(*scan_objects.columns, *row_place()).withColumn("_mark", F.floor(F.col("_row") / MARKED_ROWS))
     marked = rows.join(broadcast_if_bounded(marks.checkpoint(), MARKS_MAX), ["_file", "_mark"])
-    current = marked.filter(F.expr("shiftright(_words[_row div 64], int(_row % 64)) & 1 = 1"))
-    return current.select(*OBJECT_COLUMNS), chosen.select("path", "versions")
+    chosen = marked.filter(F.expr("shiftright(_words[_row div 64], int(_row % 64)) & 1 = 1"))
+    return chosen.select(*scan_objects.columns)
 
 
 def latest_object_versions(scan_objects: DataFrame) -> DataFrame:
