@@ -2,12 +2,14 @@
 
 Terms that occur in most documents or in very few say little about likeness, so only those
 in a band of inverse document frequency count: the lexicon. A text's distinct lexicon terms
-are hashed once for each of ``SUBSETS`` random subsets of the lexicon. An edit changes only
-the hashes of subsets that hold a term it touched, so the share of equal hashes measures
-likeness.
+are hashed once for each of several random subsets of the lexicon. An edit changes only the
+hashes of subsets that hold a term it touched, so the share of equal hashes measures likeness.
 
-A text is described by all its words if less than a third of them are in the lexicon. So
-two texts described by the same lexicon terms share a fifth of their words at least.
+The subsets come in levels, each a quarter as dense as the one before, so that a text of any
+length has a level at which it is compared by a few terms at a time.
+
+Every text is described twice, by its lexicon terms and by all its words. Two texts are
+compared by their words if either has less than a third of them in the lexicon.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from sigscan.llm.tables import documents, small_or_shuffled, stored
 # A term is in the lexicon if at least the fourth root of the number of documents have it
 # (an inverse document frequency of three quarters of the highest), and at most half of them.
 RAREST_POWER, COMMONEST = 0.25, 0.5
-SUBSETS = 64
+# A subset of the first level holds one in SUBSETS of the lexicon's terms.
+LEVELS, SUBSETS = 5, 32
 
 
 def words(text: Column) -> Column:
@@ -39,21 +42,37 @@ def lexicon(df: DataFrame, text_column: str = "text") -> DataFrame:
     return stored(counts.where(F.col("count").between(max(2, total**RAREST_POWER), COMMONEST * total)).select("term"))
 
 
+def subsets_with(term: Column) -> Column:
+    """The numbers of the subsets that hold a term, given by its hash: one at most of each level."""
+
+    def of_level(level: int) -> Column:
+        number = F.shiftrightunsigned(term, 5 * level).bitwiseAND(SUBSETS - 1) + level * SUBSETS
+        return F.when(F.shiftrightunsigned(term, 40).bitwiseAND(4**level - 1) == 0, number.cast("int"))
+
+    return F.array_compact(F.array(*map(of_level, range(LEVELS))))
+
+
 def fingerprints(df: DataFrame, terms: DataFrame, marks: dict[str, str]) -> DataFrame:
     """``df`` with fingerprints in place of texts; ``marks`` names one for each text column.
 
-    A fingerprint has for each subset of the lexicon a hash of the text's terms in it, 0 if
-    there are none. The other columns must tell the rows apart. A null text counts as empty.
+    A fingerprint has for each subset of the lexicon a hash of the text's terms in it, then
+    for each the hash of its words, 0 if there are none. The first number is 1 if few words
+    are terms. A null text counts as empty, repeated rows stay, and other columns may have
+    any name.
     """
+    place = {c: f"c{i}" for i, c in enumerate(df.columns)}
     others = [c for c in df.columns if c not in marks]
+    keys = ["row_no", *[place[c] for c in others]]
 
     def tagged(n: int, text: str) -> Column:
-        hashes = term_hashes(F.coalesce(F.col(text), F.lit("")))
+        hashes = term_hashes(F.coalesce(F.col(place[text]), F.lit("")))
         return F.transform(hashes, lambda t: F.struct(F.lit(n).alias("text_no"), t.alias("term")))
 
+    rows = df.toDF(*place.values()).withColumn("row_no", F.monotonically_increasing_id())
     terms_of_all = F.concat(*[tagged(n, text) for n, text in enumerate(marks)])
-    found = df.select(*others, F.explode_outer(terms_of_all).alias("x")).select(*others, "x.*")
+    found = rows.select(*keys, F.explode_outer(terms_of_all).alias("x")).select(*keys, "x.*")
     found = found.join(small_or_shuffled(terms).withColumn("known", F.lit(True)), "term", "left")
+    found = found.withColumn("subset", F.explode_outer(subsets_with(F.col("term"))))
     # Exclusive or of the hashes: the order of terms doesn't matter.
     sums = []
     for n in range(len(marks)):
@@ -61,24 +80,37 @@ def fingerprints(df: DataFrame, terms: DataFrame, marks: dict[str, str]) -> Data
         known = mine & F.col("known")
         sums += [F.bit_xor(F.when(known, F.col("term"))).alias(f"known_{n}"), F.bit_xor(F.when(mine, F.col("term"))).alias(f"all_{n}")]
         sums += [F.count_if(known).alias(f"n_known_{n}"), F.count_if(mine).alias(f"n_all_{n}")]
-    by_subset = found.groupBy(*others, F.col("term").bitwiseAND(SUBSETS - 1).alias("subset")).agg(*sums)
+    by_subset = found.groupBy(*keys, "subset").agg(*sums)
 
     def hashes(kind: str, n: int) -> Column:
         one = F.struct("subset", F.hash(f"{kind}_{n}"))
         by = F.map_from_entries(F.collect_list(F.when(F.col(f"{kind}_{n}").isNotNull(), one)))
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), lambda k: F.coalesce(F.try_element_at(by, k), F.lit(0)))
+        return F.transform(F.sequence(F.lit(0), F.lit(LEVELS * SUBSETS - 1)), lambda k: F.coalesce(F.try_element_at(by, k), F.lit(0)))
 
     def described(n: int) -> Column:
-        return F.when(3 * F.sum(f"n_known_{n}") < F.sum(f"n_all_{n}"), hashes("all", n)).otherwise(hashes("known", n))
+        # Each term is in one subset of the first level.
+        known, words = (F.sum(F.when(F.col("subset") < SUBSETS, F.col(f"n_{kind}_{n}"))) for kind in ("known", "all"))
+        few = F.coalesce((3 * known < words).cast("int"), F.lit(0))
+        return F.concat(F.array(few), hashes("known", n), hashes("all", n))
 
-    return by_subset.groupBy(*others).agg(*[described(n).alias(name) for n, name in enumerate(marks.values())])
+    out = by_subset.groupBy(*keys).agg(*[described(n).alias(f"m{n}") for n in range(len(marks))])
+    return out.drop("row_no").toDF(*others, *marks.values())
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among subsets that either text has terms in; 1 for two without any."""
-    either = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != 0) | (y != 0)), lambda z: z))
-    equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x == y) & (x != 0)), lambda z: z))
-    return F.when(either == 0, 1.0).otherwise(equal / either)
+    """Share of equal hashes among subsets that either text has terms in; 1 for two without any.
+
+    Of the first level and all those with terms in half their subsets, the highest share counts.
+    """
+    first = F.when((a[0] == 1) | (b[0] == 1), LEVELS * SUBSETS + 2).otherwise(2)
+
+    def share(level: Column) -> Column:
+        pairs = F.arrays_zip(*[F.slice(x, first + level * SUBSETS, F.lit(SUBSETS)).alias(n) for x, n in ((a, "a"), (b, "b"))])
+        used = F.filter(pairs, lambda p: (p["a"] != 0) | (p["b"] != 0))
+        equal = F.size(F.filter(used, lambda p: p["a"] == p["b"]))
+        return F.when((level == 0) | (2 * F.size(used) >= SUBSETS), F.try_divide(equal, F.size(used)))
+
+    return F.coalesce(F.array_max(F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), share)), F.lit(1.0))
 
 
 def as_text(hashes: Column) -> Column:
@@ -119,7 +151,6 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumn("next_text", F.coalesce(next_down("text"), F.lit(""))).withColumn("edited", edited)
     rows = rows.select(
         "part",
-        F.monotonically_increasing_id().alias("row_no"),
         "guest",
         "id",
         F.length("text").cast("long").alias("n_chars"),

@@ -281,6 +281,26 @@ def test_one_common_term_is_no_fingerprint(spark):
     assert len(got) == 301 and not any(got[300])
 
 
+def test_fingerprints_of_long_texts_with_half_their_words_replaced(spark):
+    """Made-up texts of 40 to 6,000 words from one vocabulary; columns named like the operator's own."""
+    pick = random.Random(3)
+    rows = []
+    for i in range(60):
+        words = [f"w{pick.randint(0, 40_000)}" for _ in range((40, 600, 6000)[i % 3])]
+        new = [f"w{pick.randint(0, 40_000)}" for _ in words[::2]]
+        rows.append((i, i, i, " ".join(words), " ".join(words[: len(words) // 2] + new)))
+    df = spark.createDataFrame([*rows, rows[0]], "term int, x int, subset int, text string, edited string")
+    found = fingerprints.fingerprints(df, fingerprints.lexicon(df), {"text": "marks", "edited": "edited_marks"})
+    assert found.columns == ["term", "x", "subset", "marks", "edited_marks"]
+    other = found.select((F.col("term") - 3).alias("term"), F.col("marks").alias("others"))
+    near = found.select("*", fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("near"))
+    got = near.join(other, "term", "left").select("term", "near", fingerprints.likeness(F.col("marks"), F.col("others")).alias("far")).collect()
+    assert len(got) == 61 and sum(r.term == 0 for r in got) == 2
+    for size in range(3):
+        mine = [r for r in got if r.term % 3 == size and r.term < 57]
+        assert sum(r.near > r.far for r in mine) > 0.9 * len(mine)
+
+
 def test_likelihoods(docs, rows):
     learn = F.col("doc_id") % 3 != 0
     tokens = {i: [*WORD.findall(lowered(t)), None] for i, t in rows}
