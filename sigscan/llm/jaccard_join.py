@@ -16,16 +16,17 @@ texts; the others are *lone*. They count as differences to any partner, so a set
 than a quarter of them has none, and only the rest of the differences can touch segments.
 
 *Verification.* Texts that share a signature are compared by their whole sets, first each
-with one hub of its group. Only texts not yet known to be connected are then paired, and
-of them only those whose outlines, a few bytes that travel with each signature, leave room
-for a link. So a group of thousands of copies costs thousands of comparisons, not millions,
-and texts that are alike but not enough are told apart before they become pairs.
+with one hub of its group. Only signatures that still join texts not known to be connected
+are looked at again. Their texts are paired, but for those whose outlines, a few bytes that
+travel with each signature, leave no room for a link. Two texts with many signatures in common
+become a pair at the lowest of them. So a group of thousands of copies costs thousands of
+comparisons, not millions, and texts that are alike but not enough are told apart early.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from math import exp, sqrt
 
@@ -47,7 +48,10 @@ FALSE_MATCH_COST, COMMON = 100, 0.25
 
 # Buckets of the outline by which unlike texts are told apart before their sets are read,
 # and of the shorter one that goes with each signature.
-OUTLINE, BRIEF = 2048, 256
+OUTLINE, BRIEF = 2048, 512
+
+# How many of a text's lowest signatures go with each, to tell where a pair was met before.
+LOWEST = 8
 
 # Spread, in standard deviations, of a set's empty segments that a band allows for.
 SAFETY = 2.5
@@ -148,55 +152,93 @@ def may_link(n: np.ndarray, lone: np.ndarray, k: int, its_lone: int) -> np.ndarr
     return (4 * np.minimum(n, k) >= 3 * np.maximum(n, k)) & (7 * (lone + its_lone) <= n + k)
 
 
-def _pairs_in_groups(rows: DataFrame, kind: str, hubs: bool) -> DataFrame:
-    """Pairs of nodes with a common signature, from ``signature, node, n, lone, component, brief``.
+def _by_signature(rows: DataFrame, found: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+    """What ``found`` gives for ``rows`` in order of ``signature, node``.
 
-    With ``hubs`` each node meets the first of its group; else it meets every earlier one
-    of another component that it can link with, going by their brief outlines.
+    It is called with a table of whole groups of equal signatures and the edges of these groups.
     """
 
-    def pairs(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        signature, n, lone = (group.column(c).to_numpy() for c in ("signature", "n", "lone"))
-        component = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
-        starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
-        ends = np.append(starts[1:], len(signature))
-        brief = None if hubs else np.frombuffer(b"".join(group.column("brief").to_pylist()), np.uint64).reshape(len(n), -1)
-        mixed_up = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
-        for a, b in zip(starts[mixed_up].tolist(), ends[mixed_up].tolist()):
-            for i in range(a, a + 1 if hubs else b - 1):
-                others = np.arange(i + 1, b)
-                good = others[(component[i + 1 : b] != component[i]) & may_link(n[i + 1 : b], lone[i + 1 : b], n[i], lone[i])]
-                if brief is not None:
-                    apart = np.bitwise_count(brief[good] ^ brief[i]).sum(axis=1, dtype=np.int64)
-                    good = good[apart <= (n[good] + n[i]) // 7 - lone[good] - lone[i]]
-                if len(good):
-                    yield np.full(len(good), i), good
-
-    def found(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        some = list(pairs(group))
-        if some:
-            a, b = (np.concatenate(x) for x in zip(*some))
-            node = group.column("node").combine_chunks()
-            both = pa.table({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))})
-            yield from both.group_by(["a", "b"]).aggregate([([], "count_all")]).rename_columns(["a", "b", "times"]).to_batches()
+    def called(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        if len(table):
+            signature = table.column("signature").to_numpy()
+            yield from found(table, np.concatenate([[0], np.flatnonzero(signature[1:] != signature[:-1]) + 1, [len(table)]]))
 
-    def paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             signature = batch.column("signature").to_numpy()
             cut = int(np.searchsorted(signature, signature[-1])) if len(signature) else 0
             held.append(batch.slice(0, cut))
             if cut:  # the last group may go on in the next batch
-                yield from found(pa.Table.from_batches(held))
+                yield from called(held)
                 held = []
             held.append(batch.slice(cut))
         if held:
-            table = pa.Table.from_batches(held)
-            if len(table):
-                yield from found(table)
+            yield from called(held)
+
+    return rows.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(grouped, columns)
+
+
+def _hub_pairs(index: DataFrame, kind: str) -> DataFrame:
+    """Each node (``b``) with the first of each group (``a``) that it can link with, and how often."""
+
+    def found(group: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+        n, lone = (group.column(c).to_numpy() for c in ("n", "lone"))
+        hub = np.repeat(edges[:-1], np.diff(edges))
+        other = np.flatnonzero((hub != np.arange(len(n))) & may_link(n, lone, n[hub], lone[hub]))
+        node = group.column("node").combine_chunks()
+        both = pa.table({"a": node.take(pa.array(hub[other])), "b": node.take(pa.array(other))})
+        yield from both.group_by(["a", "b"]).aggregate([([], "count_all")]).rename_columns(["a", "b", "times"]).to_batches()
+
+    return _by_signature(index, found, f"a {kind}, b {kind}, times bigint")
+
+
+def _between_components(index: DataFrame, kind: str) -> DataFrame:
+    """``signature, node`` of the groups of ``index`` that hold nodes of several components."""
+
+    def found(group: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+        component = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        several = np.minimum.reduceat(component, edges[:-1]) != np.maximum.reduceat(component, edges[:-1])
+        yield from group.select(["signature", "node"]).filter(pa.array(np.repeat(several, np.diff(edges)))).to_batches()
+
+    return _by_signature(index, found, f"signature bigint, node {kind}")
+
+
+def _pairs_between(nodes: DataFrame, kind: str) -> DataFrame:
+    """Pairs of nodes of different components with a common signature that can link by their brief outlines.
+
+    ``nodes``: ``node, n, lone, component, brief, signatures``, the last in ascending order.
+    A pair is left out where a lower signature of both is known, as it was met there.
+    """
+
+    def pairs(group: pa.Table, edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        signature, n, lone = (group.column(c).to_numpy() for c in ("signature", "n", "lone"))
+        component = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        brief = np.frombuffer(b"".join(group.column("brief").to_pylist()), np.uint64).reshape(len(n), -1)
+        lowest = np.frombuffer(b"".join(group.column("lowest").to_pylist()), ">i8").astype(np.int64).reshape(len(n), -1)
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            for i in range(a, b - 1):
+                others = np.arange(i + 1, b)
+                good = others[(component[i + 1 : b] != component[i]) & may_link(n[i + 1 : b], lone[i + 1 : b], n[i], lone[i])]
+                apart = np.bitwise_count(brief[good] ^ brief[i]).sum(axis=1, dtype=np.int64)
+                good = good[apart <= (n[good] + n[i]) // 7 - lone[good] - lone[i]]
+                before = lowest[i][lowest[i] < signature[i]]
+                good = good[~(lowest[good][:, :, None] == before).any(axis=(1, 2))]
+                if len(good):
+                    yield np.full(len(good), i), good
+
+    def found(group: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+        some = list(pairs(group, edges))
+        if some:
+            a, b = (np.concatenate(x) for x in zip(*some))
+            node = group.column("node").combine_chunks()
+            yield from pa.table({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))}).to_batches()
 
-    ordered = rows.repartition("signature").sortWithinPartitions("signature", "node")
-    return ordered.mapInArrow(paired, f"a {kind}, b {kind}, times bigint")
+    # As bytes, eight for each; the last is repeated where there are fewer.
+    lowest = [F.unhex(F.lpad(F.hex(F.element_at("signatures", F.least(F.lit(k + 1), F.size("signatures")))), 16, "0")) for k in range(LOWEST)]
+    rows = nodes.withColumn("lowest", F.concat(*lowest)).select(F.explode("signatures").alias("signature"), "node", "n", "lone", "component", "brief", "lowest")
+    return _by_signature(rows, found, f"a {kind}, b {kind}").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -269,15 +311,16 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
                     "same": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     "set": pa.array(found := [shared(s) for s in sets], pa.binary()),
                     "outline": pa.array([s and outline(np.frombuffer(s, np.uint64)) for s in found], pa.binary()),
+                    "brief": pa.array([s and outline(np.frombuffer(s, np.uint64), BRIEF) for s in found], pa.binary()),
                 }
             )
 
-    all_sets = stored(rows.mapInArrow(summarised, f"id {kind}, n_shingles bigint, same binary, set binary, outline binary"))
+    all_sets = stored(rows.mapInArrow(summarised, f"id {kind}, n_shingles bigint, same binary, set binary, outline binary, brief binary"))
     # Equal sets are one node: the smallest identifier among them.
     groups = stored(all_sets.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("node"), F.count("*").alias("size")).where("size > 1"))
     nodes = all_sets.select("id", "same").join(groups, "same", "left").select("id", F.coalesce("node", "id").alias("node"))
     copies = small_or_shuffled(stored(nodes.where("id != node").select("id").distinct()))
-    sets = stored(all_sets.where("set IS NOT NULL AND id IS NOT NULL").join(copies, "id", "left_anti").select("id", F.col("n_shingles").alias("n"), "set", "outline").dropDuplicates(["id"]))
+    sets = stored(all_sets.where("set IS NOT NULL AND id IS NOT NULL").join(copies, "id", "left_anti").select("id", F.col("n_shingles").alias("n"), "set", "outline", "brief").dropDuplicates(["id"]))
 
     def indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "set", 1 << 23):
@@ -287,18 +330,18 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
             lone = n - np.array([len(s) for s in sets])
             out = {"signature": np.concatenate(found), "node": batch.column("id").take(pa.array(row)), "n": n[row], "lone": lone[row]}
             if "component" in batch.schema.names:
-                brief = pa.array([outline(s, BRIEF) for s in sets], pa.binary())
-                out |= {"component": batch.column("component").take(pa.array(row)), "brief": brief.take(pa.array(row))}
+                out = {"signature": out["signature"], "node": out["node"], "component": batch.column("component").take(pa.array(row))}
             yield pa.RecordBatch.from_pydict(out)
 
-    index = f"signature bigint, node {kind}, n bigint, lone bigint"
-    hubs = _pairs_in_groups(sets.select("id", "n", "set").mapInArrow(indexed, index).withColumn("component", F.col("node")), kind, hubs=True)
+    hubs = _hub_pairs(sets.select("id", "n", "set").mapInArrow(indexed, f"signature bigint, node {kind}, n bigint, lone bigint"), kind)
     hubs = hubs.groupBy("b", "a").agg(F.sum("times").alias("times")).groupBy("b").agg(F.max_by("a", "times").alias("a")).select("a", "b")
     links = stored(_verified(hubs, sets))
     labels = small_or_shuffled(components(links))
-    labelled = sets.join(labels, sets["id"] == labels["node"], "left").select("id", "n", "set", F.coalesce("component", "id").alias("component"))
-    split = labelled.mapInArrow(indexed, f"{index}, component {kind}, brief binary")
-    rest = stored(_possible(_pairs_in_groups(split, kind, hubs=False).select("a", "b").distinct(), sets))
+    labelled = sets.join(labels, sets["id"] == labels["node"], "left").select("id", "n", "set", "brief", F.coalesce("component", "id").alias("component"))
+    split = _between_components(labelled.select("id", "n", "set", "component").mapInArrow(indexed, f"signature bigint, node {kind}, component {kind}"), kind)
+    split = split.groupBy("node").agg(F.sort_array(F.collect_list("signature")).alias("signatures"))
+    about = labelled.select(F.col("id").alias("node"), "n", F.expr("n - octet_length(set) div 8").alias("lone"), "component", "brief")
+    rest = stored(_possible(_pairs_between(split.join(about, "node"), kind), sets))
     links = links.unionByName(_verified(rest, sets))
     found = components(links)
     return (
