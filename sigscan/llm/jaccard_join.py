@@ -233,7 +233,8 @@ def _pairs_between(nodes: DataFrame, kind: str) -> DataFrame:
         if some:
             a, b = (np.concatenate(x) for x in zip(*some))
             node = group.column("node").combine_chunks()
-            yield from pa.table({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))}).to_batches()
+            both = pa.table({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))})
+            yield from both.group_by(["a", "b"]).aggregate([]).to_batches()
 
     # As bytes, eight for each; the last is repeated where there are fewer.
     lowest = [F.unhex(F.lpad(F.hex(F.element_at("signatures", F.least(F.lit(k + 1), F.size("signatures")))), 16, "0")) for k in range(LOWEST)]
