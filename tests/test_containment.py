@@ -56,6 +56,13 @@ def test_containment_is_exact(spark):
         assert (row.infected_sha256, row.containment) == (best[1], -best[0])
 
 
+def test_each_piece_of_a_content_is_one_row(spark):
+    content = random.Random(4).randbytes(400_000) * 3  # longer than what is compared at a time
+    rows = containment.pieces(table(spark, [content]), 16)
+    assert rows.count() == 400_000
+    assert rows.agg({"at": "max"}).first()[0] == 399_999
+
+
 def test_patterns_are_absent_from_harmless_contents(spark):
     known, others = invented()
     known.append(others[-1] if len(others[-1]) >= 24 else others[-2])  # nothing of it is new
