@@ -1,7 +1,9 @@
 """Every matcher form agrees with Python's ``in`` on random bytes, and segment size never matters."""
 
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 from helpers import objects, rule_set
 from sigscan.operators import matching
 from sigscan.plans import table_scan
@@ -115,3 +117,14 @@ def test_fold_expression_matches_python(spark):
     for s, r in zip(samples, rows):
         assert bytes(r.f) == s.translate(FOLD)
         assert r.u == s.decode("utf-8", "replace")
+
+
+def test_hits_are_handed_on_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(matching, "HANDED_HITS", 100)
+    rules = tuple(matching.NeedleRule(0, "pattern", i, f"r{i}", "low", b"x" * (i + 1), None, None) for i in range(30))
+    shard = SimpleNamespace(value=matching.CompiledNeedles(rules).payload())
+    rows = pa.RecordBatch.from_pydict({"k": list(range(50)), "content": [b"x" * (i % 40) if i % 7 else None for i in range(50)]})
+    out = list(matching._automaton_mapper([("bounded", shard)], "content", None)(iter([rows])))
+    got = [(r["k"], None if r["_ev"] is None else [e["rule_index"] for e in r["_ev"]]) for batch in out for r in batch.to_pylist()]
+    assert got == [(i, None if i % 7 == 0 else list(range(min(i % 40, 30)))) for i in range(50)]
+    assert max(sum(len(x or ()) for x in batch.column("_ev").to_pylist()) for batch in out) < 130
