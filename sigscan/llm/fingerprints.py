@@ -14,6 +14,8 @@ compared by their words if either has less than a third of them in the lexicon.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ RAREST_POWER, COMMONEST = 0.25, 0.5
 LEVELS, SUBSETS = 5, 32
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once a row, also if ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def words(text: Column) -> Column:
     """The words of a text in lower case; the first and last may be empty."""
     return F.split(F.lower(text), r"[ \t-\r]+")
@@ -85,7 +92,8 @@ def fingerprints(df: DataFrame, terms: DataFrame, marks: dict[str, str]) -> Data
     def hashes(kind: str, n: int) -> Column:
         one = F.struct("subset", F.hash(f"{kind}_{n}"))
         by = F.map_from_entries(F.collect_list(F.when(F.col(f"{kind}_{n}").isNotNull(), one)))
-        return F.transform(F.sequence(F.lit(0), F.lit(LEVELS * SUBSETS - 1)), lambda k: F.coalesce(F.try_element_at(by, k), F.lit(0)))
+        subsets = F.sequence(F.lit(0), F.lit(LEVELS * SUBSETS - 1))
+        return once(by, lambda found: F.transform(subsets, lambda k: F.coalesce(F.try_element_at(found, k), F.lit(0))))
 
     def described(n: int) -> Column:
         # Each term is in one subset of the first level.
@@ -106,9 +114,12 @@ def likeness(a: Column, b: Column) -> Column:
 
     def share(level: Column) -> Column:
         pairs = F.arrays_zip(*[F.slice(x, first + level * SUBSETS, F.lit(SUBSETS)).alias(n) for x, n in ((a, "a"), (b, "b"))])
-        used = F.filter(pairs, lambda p: (p["a"] != 0) | (p["b"] != 0))
-        equal = F.size(F.filter(used, lambda p: p["a"] == p["b"]))
-        return F.when((level == 0) | (2 * F.size(used) >= SUBSETS), F.try_divide(equal, F.size(used)))
+
+        def equal(used: Column) -> Column:
+            share = F.try_divide(F.size(F.filter(used, lambda p: p["a"] == p["b"])), F.size(used))
+            return F.when((level == 0) | (2 * F.size(used) >= SUBSETS), share)
+
+        return once(F.filter(pairs, lambda p: (p["a"] != 0) | (p["b"] != 0)), equal)
 
     return F.coalesce(F.array_max(F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), share)), F.lit(1.0))
 

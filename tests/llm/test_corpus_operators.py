@@ -272,6 +272,12 @@ def test_fingerprints(spark, data_dir):
     assert sum(r.near_edited for r in rows) > 2 * sum(r.near_next for r in rows)
 
 
+def test_a_value_is_computed_once_a_row(spark):
+    three = F.sequence(F.lit(1), F.lit(3))
+    drawn = fingerprints.once(F.rand(1), lambda x: F.transform(three, lambda k: x))
+    assert [len(set(r.drawn)) for r in spark.range(5).select(drawn.alias("drawn")).collect()] == [1] * 5
+
+
 def test_one_common_term_is_no_fingerprint(spark):
     """Made-up texts: each has a common mark and else words that few others have."""
     rows = [(i, " ".join(["|"] * (i % 3 == 0) + [f"w{i // 2 * 9 + k}" for k in range(9)])) for i in range(300)]
