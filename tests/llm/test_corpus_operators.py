@@ -329,3 +329,19 @@ def test_network_learns_from_every_text(spark):
     language_model.train(network, spark.createDataFrame(texts, "row_no bigint, places binary").repartition(3), 0)
     changed = (network.p["embed"] != before).any(axis=1)
     assert changed[1:].all() and np.isfinite(network.p["embed"]).all()
+
+
+def test_training_leaves_no_weights_in_memory(spark, monkeypatch):
+    made, broadcast = [], spark.sparkContext.broadcast
+
+    def noted(value):
+        made.append(broadcast(value))
+        return made[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    places = [(i, bytearray(np.full(6, 1, np.int32).tobytes())) for i in range(8)]
+    language_model.train(language_model.GatedNetwork(np.ones(3)), spark.createDataFrame(places, "row_no bigint, places binary"), 0)
+    assert made
+    for weights in made:
+        with pytest.raises(Exception, match="destroyed"):
+            weights.unpersist()
