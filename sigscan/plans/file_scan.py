@@ -52,7 +52,8 @@ def scan_requests(requests: DataFrame, rules: RuleSet) -> DataFrame:
     files = items.filter(F.col("kind") == "file").select("target_id", "path", "size_bytes")
     files = files.join(broadcast_if_bounded(valid.select("target_id", "cap_bytes", chunk)), "target_id")
     compiled = matching.compile_needles(rules.needle_rules, scan_ops.feed_order(rules))
-    hits = matching.with_needle_hits(filesystem.read_segments(files, max(compiled.longest - 1, 0)), "content", compiled)
+    segments = filesystem.segments(max(compiled.longest - 1, 0))
+    hits = matching.needle_hits_of_made(files, segments, filesystem.SEGMENT_SCHEMA, "content", compiled)
     # Files are read once; what they hold is kept before it is judged.
     read = blocks.whole_files(hits.withColumn("grown", F.coalesce("grown", F.lit(False))), ["target_id", "path", "grown"])
     read = read.filter(F.col("grown") | (F.col("_read_error").isNotNull()) | F.col("sha256").isNotNull()).checkpoint()

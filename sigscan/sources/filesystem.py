@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import stat
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -155,13 +155,14 @@ def list_paths(dir_targets: DataFrame) -> DataFrame:
 SEGMENT_SCHEMA = "target_id bigint, path string, content binary, md5 string, sha256 string, size_bytes bigint, problem string, grown boolean"
 
 
-def read_segments(items: DataFrame, overlap: int) -> DataFrame:
-    """The content of each file item in overlapping segments, and one last row per file.
+def segments(overlap: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes the content of each file item in overlapping segments, and one last row per file.
 
-    ``items``: target_id, path, size_bytes, cap_bytes and chunk_bytes. Files are read where
-    the rows are, ``chunk_bytes`` at a time, so memory doesn't grow with a file. Segments and
-    last rows are those of ``blocks.segments``. A file that grew past its cap since it was
-    listed is ``grown``: its last row has its size and no digests.
+    For ``mapInArrow`` on items: target_id, path, size_bytes, cap_bytes and chunk_bytes; rows
+    are as in ``SEGMENT_SCHEMA``. Files are read where the rows are, ``chunk_bytes`` at a
+    time, so memory doesn't grow with a file. Segments and last rows are those of
+    ``blocks.segments``. A file that grew past its cap since it was listed is ``grown``: its
+    last row has its size and no digests.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,5 +187,10 @@ def read_segments(items: DataFrame, overlap: int) -> DataFrame:
             else:
                 yield row(*key, *file.result()[1:], False)
 
+    return read
+
+
+def read_segments(items: DataFrame, overlap: int) -> DataFrame:
+    """The ``segments`` of each file item."""
     columns = ["target_id", "path", "size_bytes", "cap_bytes", "chunk_bytes"]
-    return items.select(*columns).mapInArrow(read, SEGMENT_SCHEMA)
+    return items.select(*columns).mapInArrow(segments(overlap), SEGMENT_SCHEMA)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ from sigscan.sources.rules import RuleSet
 FEED = "test-feed"
 
 
+def formatted(df):
+    """What ``explain("formatted")`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def rule_set(spark, hashes=(), patterns=(), heuristics=(), threshold=5):
     """hashes: (algorithm, digest, name, level); patterns: (needle, name, level);
     heuristics: (needle, score, case_sensitive, name, level). Needles are bytes."""

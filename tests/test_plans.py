@@ -1,12 +1,10 @@
 """Plan shapes the scan relies on at scale, read from ``explain('formatted')``."""
 
-import contextlib
-import io
 import re
 
 from pyspark.sql import functions as F
 
-from helpers import MARKED, sample_rules
+from helpers import MARKED, formatted, sample_rules
 from sigscan.plans import table_scan
 from sigscan.sources import objects
 
@@ -16,13 +14,6 @@ SCHEMA = (
 )
 
 
-def formatted(df):
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
-
-
 def exchange_inputs(plan):
     """The Input column lists of every Exchange node in a formatted plan."""
     found = []
