@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -345,3 +346,15 @@ def test_training_leaves_no_weights_in_memory(spark, monkeypatch):
     for weights in made:
         with pytest.raises(Exception, match="destroyed"):
             weights.unpersist()
+
+
+def test_training_brings_weights_back_in_parts(spark):
+    network = language_model.GatedNetwork(np.ones(60_000))
+    size = sum(v.nbytes for v in network.p.values())
+    texts = spark.createDataFrame([(i, bytearray(np.full(6, i, np.int32).tobytes())) for i in range(8)], "row_no bigint, places binary")
+    tracemalloc.start()
+    try:
+        language_model.train(network, texts, 0)
+        assert tracemalloc.get_traced_memory()[1] < 0.75 * size
+    finally:
+        tracemalloc.stop()
