op6_fingerprints: keep other columns out of the groups of terms

Symptom: The last stage ran out of memory and spilled when one task held many documents.
Evidence: Each document has about 80 groups of terms, and every group carried all of the document's other columns, hashes of its text included. On 0.10 GB the largest task held 848 MB.
Fix: The other columns travel with one entry a document. Groups keep the row number and the column by which rows are dealt over tasks, and one sum a text in place of two counts.
Effect: at 0.6 GB of input CPU 1415 -> 1121 s, shuffle 0.81 -> 0.81 GB, spill 0.41 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 98 -> 68 s, peak JVM execution memory of a task 1361 -> 1025 MB; at 6 GB of input CPU 10573 -> 9942 s, shuffle 7.71 -> 7.71 GB, spill 12.30 -> 0.97 GB, read 12.13 -> 12.13 GB, longest task 168 -> 135 s, peak JVM execution memory of a task 2202 -> 1605 MB; with hot keys, at 0.6 GB of input CPU 604 -> 772 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 1016 -> 681 MB.

@@ -59,35 +59,40 @@ def subsets_with(term: Column) -> Column:
     return F.array_compact(F.array(*map(of_level, range(LEVELS))))
 
 
-def fingerprints(df: DataFrame, terms: DataFrame, marks: dict[str, str]) -> DataFrame:
+def fingerprints(df: DataFrame, terms: DataFrame, marks: dict[str, str], dealt_by: str | None = None) -> DataFrame:
     """``df`` with fingerprints in place of texts; ``marks`` names one for each text column.
 
     A fingerprint has for each subset of the lexicon a hash of the text's terms in it, then
     for each the hash of its words, 0 if there are none. The first number is 1 if few words
     are terms. A null text counts as empty, repeated rows stay, and other columns may have
-    any name.
+    any name. Rows already dealt over tasks by a column, ``dealt_by``, aren't shuffled.
     """
     place = {c: f"c{i}" for i, c in enumerate(df.columns)}
     others = [c for c in df.columns if c not in marks]
-    keys = ["row_no", *[place[c] for c in others]]
+    keys = ["row_no", *[place[c] for c in others if c == dealt_by]]
 
     def tagged(n: int, text: str) -> Column:
         hashes = term_hashes(F.coalesce(F.col(place[text]), F.lit("")))
         return F.transform(hashes, lambda t: F.struct(F.lit(n).alias("text_no"), t.alias("term")))
 
     rows = df.toDF(*place.values()).withColumn("row_no", F.monotonically_increasing_id())
-    terms_of_all = F.concat(*[tagged(n, text) for n, text in enumerate(marks)])
-    found = rows.select(*keys, F.explode_outer(terms_of_all).alias("x")).select(*keys, "x.*")
+    # A row has many groups of terms, so its other columns go with one entry that belongs to no text.
+    # That has a term of its own, as equal ones would meet in one task of a shuffle join.
+    own = F.array(F.struct(F.lit(None).cast("int").alias("text_no"), F.xxhash64("row_no").alias("term")))
+    terms_of_all = F.concat(own, *[tagged(n, text) for n, text in enumerate(marks)])
+    rest = F.struct("row_no", *[place[c] for c in others]).alias("rest")
+    found = rows.select(*keys, rest, F.explode(terms_of_all).alias("x")).select(*keys, F.when(F.col("x.text_no").isNull(), F.col("rest")).alias("rest"), "x.*")
     found = found.join(small_or_shuffled(terms).withColumn("known", F.lit(True)), "term", "left")
-    found = found.withColumn("subset", F.explode_outer(subsets_with(F.col("term"))))
+    found = found.withColumn("subset", F.explode(subsets_with(F.col("term"))))
     # Exclusive or of the hashes: the order of terms doesn't matter.
     sums = []
     for n in range(len(marks)):
         mine = F.col("text_no") == n
         known = mine & F.col("known")
         sums += [F.bit_xor(F.when(known, F.col("term"))).alias(f"known_{n}"), F.bit_xor(F.when(mine, F.col("term"))).alias(f"all_{n}")]
-        sums += [F.count_if(known).alias(f"n_known_{n}"), F.count_if(mine).alias(f"n_all_{n}")]
-    by_subset = found.groupBy(*keys, "subset").agg(*sums)
+        # Below 0 if less than a third are known.
+        sums.append(F.sum(F.when(mine, F.when(F.col("known"), 2).otherwise(-1))).alias(f"margin_{n}"))
+    by_subset = found.groupBy(*keys, "rest", "subset").agg(*sums)
 
     def hashes(kind: str, n: int) -> Column:
         one = F.struct("subset", F.hash(f"{kind}_{n}"))
@@ -97,12 +102,14 @@ def fingerprints(df: DataFrame, terms: DataFrame, marks: dict[str, str]) -> Data
 
     def described(n: int) -> Column:
         # Each term is in one subset of the first level.
-        known, words = (F.sum(F.when(F.col("subset") < SUBSETS, F.col(f"n_{kind}_{n}"))) for kind in ("known", "all"))
-        few = F.coalesce((3 * known < words).cast("int"), F.lit(0))
+        margin = F.sum(F.when(F.col("subset") < SUBSETS, F.col(f"margin_{n}")))
+        few = F.coalesce((margin < 0).cast("int"), F.lit(0))
         return F.concat(F.array(few), hashes("known", n), hashes("all", n))
 
-    out = by_subset.groupBy(*keys).agg(*[described(n).alias(f"m{n}") for n in range(len(marks))])
-    return out.drop("row_no").toDF(*others, *marks.values())
+    texts = [described(n).alias(f"m{n}") for n in range(len(marks))]
+    out = by_subset.groupBy(*keys).agg(F.any_value("rest", F.lit(True)).alias("rest"), *texts)
+    kept = [F.col(place[c] if c == dealt_by else f"rest.{place[c]}") for c in others]
+    return out.select(*kept, *[f"m{n}" for n in range(len(marks))]).toDF(*others, *marks.values())
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -170,7 +177,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "edited",
     )
     # Still dealt by range, so neither the terms nor the fingerprints are shuffled.
-    rows = fingerprints(rows, terms, {"text": "marks", "edited": "edited_marks"})
+    rows = fingerprints(rows, terms, {"text": "marks", "edited": "edited_marks"}, dealt_by="part")
     rows = rows.withColumn("next_marks", F.coalesce(next_down("marks"), "marks")).where("guest = 0")
     return rows.select(
         F.col("id").alias("doc_id"),

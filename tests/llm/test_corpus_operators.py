@@ -259,6 +259,20 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert right >= 0.93 * total
 
 
+def test_groups_of_terms_hold_no_other_columns(spark):
+    """Made-up texts, with a repeated row, null columns and texts without words."""
+    rows = [(i, i % 3, f"note {i}" if i % 4 else None, f"word{i % 7} word{i % 11} word{i}") for i in range(60)]
+    rows += [rows[5], (60, None, "empty", ""), (None, 1, None, None)]
+    df = spark.createDataFrame(rows, "id bigint, part int, note string, text string")
+    terms = fingerprints.lexicon(df)
+    found = fingerprints.fingerprints(df.repartition(4, "part"), terms, {"text": "marks"}, dealt_by="part")
+    keys = re.findall(r"keys=\[([^\]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert len(keys) == 4 and all({re.sub("#.*", "", k) for k in x.split(", ")} <= {"row_no", "c1", "rest", "subset"} for x in keys)
+    assert Counter((r.id, r.part, r.note) for r in found.collect()) == Counter(r[:3] for r in rows)
+    plain = fingerprints.fingerprints(df, terms, {"text": "marks"})
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+
+
 def test_fingerprints(spark, data_dir):
     rows = fingerprints.edited_fingerprints(spark, f"{data_dir}/sf0.001").collect()
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
