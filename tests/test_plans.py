@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from helpers import MARKED, formatted, sample_rules
+from sigscan import jobs
 from sigscan.plans import table_scan
 from sigscan.sources import objects
 
@@ -75,3 +76,9 @@ def test_content_of_old_versions_stays_where_it_is_read(spark, scratch):
     assert latest == {r[1]: (r[0], sum(x[1] == r[1] for x in rows), "h") for r in rows[-9:]}
     in_memory = spark.createDataFrame(table.collect(), table.schema)
     assert sorted(objects.read_objects(in_memory).collect()) == sorted(objects.read_objects(table).collect())
+
+
+def test_matches_of_one_kind_shuffle_no_digests_of_deliveries(spark, data_dir):
+    plan = formatted(jobs.match_sha256(spark, f"{data_dir}/sf0.001"))
+    by_path = [s for s in re.split(r"\n\(\d+\) ", plan) if s.startswith("SortAggregate") and re.search(r"Keys \[1\]: \[path#", s)]
+    assert by_path and not any(re.search(r"\b(md5|sha256|message)#", s) for s in by_path)
